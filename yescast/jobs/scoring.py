@@ -63,10 +63,13 @@ def run(spark: SparkSession, config: ScoringConfig) -> DataFrame:
 
 
 def score_uploads(uploads: DataFrame, features: DataFrame, scorer: Scorer, output: str) -> DataFrame:
-    """Write each readable upload's ranking to ``output/results``, and the others' reasons to ``output/rejected``."""
+    """Write each readable upload's ranking to ``output/results``.
+
+    ``output/receipts`` lists every upload with its file name and its verdict: 'ok', or why it is unreadable.
+    """
     keys = upload_format.field_values(KEY).alias("keys")
     parsed = cut_lineage(upload_format.parse(uploads).select("upload_id", "file_name", "verdict", keys))
-    write_csv(parsed.where(F.col("verdict") != upload_format.READABLE).drop("keys"), f"{output}/rejected")
+    write_csv(parsed.drop("keys"), f"{output}/receipts")
     scored = score_listed(parsed.select("upload_id", F.explode("keys").alias(KEY)), features, scorer)
     return publish_ranking(scored, output, ["upload_id"], [F.desc("predicted_rate"), F.asc(KEY)])
 
@@ -112,5 +115,5 @@ def publish_ranking(scored: DataFrame, output: str, groups: Sequence[str], order
     """Write each group's rows in order as CSV, and return all rows with their ``rank_no``."""
     # A range sort reads its input twice, and scoring is too dear to repeat.
     ordered = sort_rows(cut_lineage(scored), groups, order)
-    write_ranked_csv(ordered, f"{output}/results", groups, order, RESULT_COLUMNS)
+    write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS)
     return number_rows(ordered, groups)

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from yescast.functions.sql_text import quoted
+from yescast.functions.sql_text import is_floating, quoted
 from yescast.models.inputs import InputLayout, learn_layout
 from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, exact_split
@@ -22,10 +23,12 @@ FAR_OUT = 1e300
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 250_000
 
+_OWN_COLUMNS = ("key", "label", "side", "fold", "features")
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with ``label``, ``packed`` inputs and the learner's ``features``, and how many of them there are."""
+    """Rows with ``label``, the feature columns and the learner's vector ``features``, and their number."""
 
     rows: DataFrame
     n: int
@@ -47,12 +50,13 @@ class TrainingSet:
     ) -> TrainingSet:
         rows = training_rows(dataset, recipe)
         layout = learn_layout(rows, recipe)
-        encoded = rows.select(
-            F.col(quoted(recipe.key)).alias("key"),
-            F.col(quoted(recipe.label)).cast("int").alias("label"),
-            layout.pack(rows.schema).alias("packed"),
+        features = [rows.schema[name] for name in layout.sources(rows.schema)]
+        if taken := [field.name for field in features if field.name.lower() in _OWN_COLUMNS]:
+            raise ValueError(f"These feature names are needed for other columns: {', '.join(taken)}")
+        labelled = rows.selectExpr(
+            f"{quoted(recipe.key)} AS key", f"int({quoted(recipe.label)}) AS label", *map(_within_reach, features)
         )
-        split = exact_split(encoded, "label", "key", test_share, seed)
+        split = exact_split(labelled, "label", "key", test_share, seed)
         sizes = count_examples(split, "side")
         n_partitions = _partitions(split, sum(n for n, _ in sizes.values()))
         # Spark ML ships a fit's lineage with each of its many tasks, so the vectors are made before the cut.
@@ -62,7 +66,7 @@ class TrainingSet:
 
     def fingerprint(self) -> str:
         """A digest of the rows and their sides that does not depend on their order."""
-        digest = self.rows.selectExpr("sum(CAST(xxhash64(key, label, packed, side) AS decimal(38)))").first()[0]
+        digest = self.rows.drop("features").selectExpr("sum(CAST(xxhash64(*) AS decimal(38)))").first()[0]
         return f"{self.train.n}/{self.test.n}/{digest}"
 
 
@@ -77,13 +81,19 @@ def _with_features(rows: DataFrame, layout: InputLayout) -> DataFrame:
 
     Spark ML takes no missing values. Offered both copies, it learns at each split which way they should go.
     """
-
-    def filled(missing: float):
-        return lambda value: F.least(F.greatest(F.coalesce(value, F.lit(missing)), F.lit(-FAR_OUT)), F.lit(FAR_OUT))
-
-    measures = F.slice("packed", 1, len(layout.measures))
-    features = F.concat(F.transform(layout.expand("packed"), filled(-FAR_OUT)), F.transform(measures, filled(FAR_OUT)))
-    return rows.withColumn("features", array_to_vector(features))
+    elements = layout.elements(rows.schema)
+    measures = layout.measures.values()
+    lowest = [f"coalesce({sql}, {-FAR_OUT})" if no in measures else sql for no, sql in enumerate(elements)]
+    highest = [f"coalesce({elements[no]}, {FAR_OUT})" for no in measures]
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(lowest + highest)})")))
+
+
+def _within_reach(field: StructField) -> str:
+    """A feature column with its infinities, which Spark ML refuses, moved in to where no split can tell."""
+    name = quoted(field.name)
+    if not is_floating(field):
+        return name
+    return f"if(abs({name}) > {FAR_OUT}, sign({name}) * {FAR_OUT}, {name}) AS {name}"
 
 
 def _partitions(rows: DataFrame, n_rows: int) -> int:

@@ -1,11 +1,8 @@
-"""A model's ordered inputs: the agreement between training and scoring.
-
-Rows travel *packed*: each measure, then for each flag or category the number of the one indicator that is set.
-That is a few times smaller than the full vector, which is expanded only where it is needed.
-"""
+"""A model's ordered inputs: the agreement between training and scoring."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
@@ -14,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructField, StructType
 
 from yescast.functions.sql_text import category_text, present_value, quoted, text_literal
 from yescast.operators.categories import OTHER, bucket, bucket_name, most_frequent, value_counts
@@ -25,7 +22,7 @@ from yescast.schema import CATEGORIES, FLAGS, MEASURES, TABLE_SCHEMAS
 MAX_INDICATORS_PER_FEATURE = 999
 MAX_INPUTS = 5000
 
-NO_INDICATOR = -1
+_WHOLE_NUMBER = re.compile("0|-?[1-9][0-9]*")
 
 
 class ModelInput(NamedTuple):
@@ -96,6 +93,11 @@ class InputLayout:
                 numbers.setdefault(item.feature, {})[item.value] = input_no
         return numbers
 
+    @cached_property
+    def others(self) -> dict[str, int]:
+        """Per category that has one, the input number of the bucket for all values the model does not know."""
+        return {item.feature: no for no, item in enumerate(self.inputs) if item.is_bucket and item.value == OTHER}
+
     def vocabulary(self, feature: str) -> list[str]:
         """The buckets of a category that the model knows."""
         return [item.value for item in self.inputs if item.feature == feature and item.is_bucket]
@@ -104,35 +106,42 @@ class InputLayout:
         """A row's bucket by this model's vocabulary."""
         return bucket(F.col(quoted(feature)), self.vocabulary(feature))
 
-    def pack(self, schema: StructType) -> Column:
-        """The packed inputs of rows with this schema. A feature that the rows lack gives zeros."""
-        fields = {field.name: field for field in schema}
-        measures = (present_value(fields[name]) if name in fields else "0" for name in self.measures)
-        chosen = (self._chosen(fields[name]) if name in fields else NO_INDICATOR for name in self.indicators)
-        return F.expr("array({})".format(", ".join(f"double({part})" for part in (*measures, *chosen))))
-
-    def expand(self, packed: str) -> Column:
-        """The full vector, in input order, of a column of packed inputs; a missing measure is null."""
-        place = {name: at for at, name in enumerate([*self.measures, *self.indicators])}
-
-        def element(input_no: int, item: ModelInput) -> str:
-            if item.feature is None:
-                return "0D"
-            source = f"{packed}[{place[item.feature]}]"
-            return source if item.value is None else f"double({source} = {input_no})"
-
-        return F.expr("array({})".format(", ".join(element(*pair) for pair in enumerate(self.inputs))))
-
-    def with_vector(self, rows: DataFrame, name: str = "inputs") -> DataFrame:
-        """Add each row's full input vector: bucketed, one-hot encoded and aligned to this layout."""
-        return rows.withColumn(name, self.pack(rows.schema)).withColumn(name, self.expand(name))
-
-    def _chosen(self, field: StructField) -> str:
-        """The input number of the indicator that a row sets for one flag or category."""
-        numbers, text = self.indicators[field.name], category_text(field)
-        entries = ", ".join(f"{text_literal(value)}, {input_no}" for value, input_no in numbers.items())
-        unknown = numbers[OTHER] if OTHER in self.vocabulary(field.name) else NO_INDICATOR
-        return f"if({text} IS NULL, {NO_INDICATOR}, coalesce(try_element_at(map({entries}), {text}), {unknown}))"
+    def sources(self, schema: StructType) -> dict[str, str]:
+        """SQL for each column of these rows that the model reads. Integers and text are categories as they are."""
+        return {
+            field.name: category_text(field) if self._is_read_as_text(field) else present_value(field)
+            for field in schema
+            if field.name in self.measures or field.name in self.indicators
+        }
+
+    def elements(self, schema: StructType) -> list[str]:
+        """SQL for each input in order. A missing measure is null; an input that these rows cannot feed is 0."""
+        sources = self.sources(schema)
+
+        def element(item: ModelInput) -> str:
+            source = sources.get(item.feature)
+            if source is None or item.value is None:
+                return source or "0"
+            if item.is_bucket and item.value == OTHER:
+                named = ", ".join(text_literal(value) for value in self.vocabulary(item.feature) if value != OTHER)
+                return f"(string({source}) IN ({named})) <=> false" if named else f"{source} IS NOT NULL"
+            if isinstance(schema[item.feature].dataType, IntegralType):
+                return f"{source} <=> {item.value}" if _WHOLE_NUMBER.fullmatch(item.value) else "0"
+            return f"{source} <=> {text_literal(item.value)}"
+
+        return [f"double({element(item)})" for item in self.inputs]
+
+    def vector(self, rows: DataFrame) -> Column:
+        """The inputs of each of these rows as an array: bucketed, one-hot encoded and in this layout's order."""
+        return F.expr(f"array({', '.join(self.elements(rows.schema))})")
+
+    def align(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns, then the inputs as columns of their own, by name and in order."""
+        named = zip(self.elements(rows.schema), self.names, strict=True)
+        return rows.select(*keep, *(F.expr(element).alias(name) for element, name in named))
+
+    def _is_read_as_text(self, field: StructField) -> bool:
+        return field.name in self.indicators and not isinstance(field.dataType, IntegralType)
 
 
 def learn_layout(rows: DataFrame, recipe: FeatureRecipe) -> InputLayout:

@@ -6,15 +6,17 @@ and applied to Arrow batches with array operations; no Python code runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yescast.functions.rates import sigmoid
+from yescast.functions.sql_text import quoted
 from yescast.models.inputs import InputLayout
 from yescast.operators.calibration import Knots
 from yescast.schema import CLASSIFIER
@@ -36,9 +38,6 @@ LEAF = -1
 # Bounds a broadcast model at 290 MB.
 MAX_NODES = 10_000_000
 
-# What a task needs of a model: the number of inputs, where the measures go, the base margin and the trees.
-Payload = tuple[int, list[int], float, tuple[np.ndarray, ...]]
-
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel:
@@ -64,25 +63,36 @@ class BoostedModel:
         """The model as it was after so many trees."""
         return replace(self, trees=self.trees[:n_trees])
 
-    def payload(self) -> Payload:
-        return len(self.layout.inputs), list(self.layout.measures.values()), self.base_margin, self.trees
+    def payload(self) -> dict:
+        """What a task needs of the model, in plain types that executors can unpickle without this package."""
+        layout = self.layout
+        return {
+            "n_inputs": len(layout.inputs),
+            "measures": layout.measures,
+            "indicators": layout.indicators,
+            "others": layout.others,
+            "base_margin": self.base_margin,
+            "trees": self.trees,
+        }
 
     def score(self, rows: DataFrame) -> Column:
         """The uncalibrated acceptance rate of each of these feature rows."""
-        return self.score_packed(rows.sparkSession, self.layout.pack(rows.schema))
-
-    def score_packed(self, spark: SparkSession, packed: Column) -> Column:
-        """The uncalibrated acceptance rate of inputs that are packed already."""
         if not self.trees:
             return sigmoid(F.lit(self.base_margin))
-        shared = spark.sparkContext.broadcast(self.payload())
+        shared = rows.sparkSession.sparkContext.broadcast(self.payload())
 
         @F.arrow_udf("double")
-        def margin(inputs: pa.Array) -> pa.Array:
-            *_, margins = growing_margins(shared.value, inputs)
+        def margin(features: pa.Array) -> pa.Array:
+            *_, margins = growing_margins(shared.value, pa.RecordBatch.from_struct_array(features))
             return pa.array(margins)
 
-        return sigmoid(margin(packed))
+        return sigmoid(margin(F.expr(f"struct({', '.join(feature_columns(rows, [self]))})")))
+
+
+def feature_columns(rows: DataFrame, models: Iterable[BoostedModel]) -> list[str]:
+    """SQL for the named columns that ``growing_margins`` needs of these rows for all of these models."""
+    sources = {name: sql for model in models for name, sql in model.layout.sources(rows.schema).items()}
+    return [f"{sql} AS {quoted(name)}" for name, sql in sources.items()] or ["0 AS _nothing"]
 
 
 def leaf(value: float) -> tuple:
@@ -90,25 +100,28 @@ def leaf(value: float) -> tuple:
     return LEAF, 0.0, LEAF, LEAF, False, value
 
 
-def growing_margins(payload: Payload, packed: pa.Array) -> Iterator[np.ndarray]:
+def growing_margins(payload: dict, features: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The margins of a batch after 0, 1, 2, ... trees. It is one array, updated in place."""
-    n_inputs, measure_numbers, base_margin, trees = payload
-    inputs = _unpack(packed, n_inputs, measure_numbers)
-    margins = np.full(len(packed), float(base_margin))
+    inputs = _input_matrix(payload, features)
+    margins = np.full(len(features), float(payload["base_margin"]))
     yield margins
-    for tree in trees:
+    for tree in payload["trees"]:
         reached = _select_leaves(tree, inputs) if len(tree) <= 256 else _descend(tree, inputs)
         margins += tree["leaf_value"].take(reached)
         yield margins
 
 
-def _unpack(packed: pa.Array, n_inputs: int, measure_numbers: list[int]) -> np.ndarray:
-    """A matrix with one row per input and one column per data row. A spare last row takes 'no indicator'."""
-    inputs = np.zeros((n_inputs + 1, len(packed)))
-    if len(packed):
-        parts = packed.flatten().to_numpy(zero_copy_only=False).reshape(len(packed), -1).T
-        inputs[measure_numbers] = parts[: len(measure_numbers)]
-        inputs[parts[len(measure_numbers) :].astype(np.intp), np.arange(len(packed))] = 1.0
+def _input_matrix(payload: dict, features: pa.RecordBatch) -> np.ndarray:
+    """``InputLayout.vector`` as one row per input; built here, only a few raw columns have to reach the task."""
+    no_input = payload["n_inputs"]
+    inputs = np.zeros((no_input + 1, len(features)))
+    for name, column in zip(features.column_names, features.columns, strict=True):
+        if name in payload["measures"]:
+            inputs[payload["measures"][name]] = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+        if numbers := payload["indicators"].get(name):
+            known = pc.index_in(column.cast(pa.string()), pa.array(numbers.keys()))
+            chosen = pa.array(numbers.values()).take(known).fill_null(payload["others"].get(name, no_input))
+            inputs[pc.if_else(column.is_valid(), chosen, no_input).to_numpy(), np.arange(len(features))] = 1.0
     return inputs
 
 

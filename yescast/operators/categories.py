@@ -73,9 +73,8 @@ def estimate_top_values(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """
     require_columns(rows, sizes)
     texts = {name: category_text(rows.schema[name]) for name in sizes}
-    # One place more than needed, because null competes for one.
     sketched = rows.selectExpr(
-        *(f"approx_top_k({texts[name]}, {size + 1}, {_SKETCH_COUNTERS})" for name, size in sizes.items()),
+        *(f"approx_top_k({text}, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})" for text in texts.values()),
         f"array({', '.join(f'count({text})' for text in texts.values())})",
     )
     *sketches, n_present = sketched.first()

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yescast.runtime import cut_lineage
+from yescast.runtime import cut_lineage, small_table
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -28,22 +28,29 @@ def sort_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -
     """
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*groups, *order, "_origin")
     ordered = ranged.drop("_origin").sortWithinPartitions(*groups, *order)
-    return cut_lineage(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    positions = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return cut_lineage(ordered.withColumns(positions))
 
 
 def number_rows(ordered: DataFrame, groups: Sequence[str], name: str = "rank_no") -> DataFrame:
-    """Number the result of ``sort_rows`` from 1 within each group."""
-    slices = ordered.groupBy(*groups, "_slice").agg(F.max("_place").alias("_last"), F.count("*").alias("_n"))
-    so_far = Window.partitionBy(*groups).orderBy("_slice")
-    shifts = slices.select(
-        F.struct(*groups, "_slice").alias("_run"), (F.sum("_n").over(so_far) - F.col("_last")).alias("_shift")
-    )
-    return (
-        ordered.withColumn("_run", F.struct(*groups, "_slice"))
-        .join(shifts, "_run")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_run", "_slice", "_place", "_shift")
-    )
+    """Number the result of ``sort_rows`` from 1 within each group.
+
+    A group's places run without gaps inside a slice, so its numbers there are those places plus one shift.
+    """
+    runs = ordered.groupBy(*groups, "_slice").agg(F.max("_place").alias("_last"), F.count("*").alias("_n"))
+    if groups:
+        so_far = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice"))
+        run = F.struct(*groups, "_slice").alias("_run")
+        shifted = ordered.select("*", run).join(runs.select(run, (so_far - F.col("_last")).alias("_shift")), "_run")
+    else:
+        # With one run per partition they are few enough to add up here, which avoids a window without groups.
+        n_so_far, shifts = 0, []
+        for slice_no, last, n in sorted(runs.collect()):
+            n_so_far += n
+            shifts.append((slice_no, n_so_far - last))
+        by_slice = small_table(ordered.sparkSession, shifts, "_slice int, _shift bigint")
+        shifted = ordered.join(F.broadcast(by_slice), "_slice")
+    return shifted.withColumn(name, F.expr("_place + _shift")).drop("_run", "_slice", "_place", "_shift")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank_no") -> DataFrame:

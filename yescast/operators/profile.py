@@ -76,15 +76,20 @@ def _profiled_fields(rows: DataFrame, groups: Sequence[str]) -> list[StructField
 
 def _value_counts(rows: DataFrame, groups: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
     """Count every value of every column. Cells keep their type, each in the slot for that type."""
-    slot_types = list(dict.fromkeys(field.dataType for field in fields))
+    types = dict.fromkeys(field.dataType for field in fields)
+    slots = [StructField(f"slot_{number}", data_type) for number, data_type in enumerate(types)]
     cells = []
     for column_no, field in enumerate(fields):
-        value = present_value(field)
-        cells += [str(column_no), f"{value} IS NULL", is_empty(field)]
-        cells += [value if field.dataType == slot_type else "NULL" for slot_type in slot_types]
-    names = ["column_no", "is_missing", "is_empty", *(f"slot_{slot}" for slot in range(len(slot_types)))]
+        cells.append(str(column_no))
+        cells += [present_value(field) if field.dataType == slot.dataType else "NULL" for slot in slots]
+    names = ["column_no", *(slot.name for slot in slots)]
     stacked = rows.select(*groups, F.expr(f"stack({len(fields)}, {', '.join(cells)})").alias(*names))
-    return stacked.groupBy(*groups, *names).count()
+    counts = stacked.groupBy(*groups, *names).count()
+    return counts.selectExpr(
+        "*",
+        " AND ".join(f"{slot.name} IS NULL" for slot in slots) + " AS is_missing",
+        " AND ".join(map(is_empty, slots)) + " AS is_empty",
+    )
 
 
 def _unique_estimate(value: str) -> str:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yescast.functions.metrics import CLASSIFIER_OBJECTIVES, REGRESSOR_OBJECTIVES, find_objective, metrics, tallies
+from yescast.functions.metrics import (
+    CLASSIFIER_OBJECTIVES,
+    REGRESSOR_OBJECTIVES,
+    Objective,
+    find_objective,
+    metrics,
+    tallies,
+)
 from yescast.functions.rates import tier
 from yescast.functions.values import nan_to_null
 from yescast.models.store import ModelStore
-from yescast.models.trees import BoostedModel
 from yescast.models.validation import Stages, validate
 from yescast.operators import curves
 from yescast.operators.calibration import fit_isotonic, fit_sigmoid
@@ -18,7 +26,7 @@ from yescast.operators.lookup import attach
 from yescast.operators.ordering import with_rank
 from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.operators.selection import QualityGate, select_models
-from yescast.runtime import fresh_folder
+from yescast.runtime import fresh_folder, spread
 from yescast.schema import CLASSIFIER
 from yescast.sources.tables import load_table, store, table_path
 
@@ -52,9 +60,9 @@ def regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def objective_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's score under every objective that its model type allows, with the direction."""
 
-    def scored(objectives) -> str:
-        rows = (f"struct('{o.name}' AS objective, '{o.direction}' AS direction, {o.metric} AS score)" for o in objectives)
-        return f"array({', '.join(rows)})"
+    def scored(objectives: Iterable[Objective]) -> str:
+        row = "struct('{0.name}' AS objective, '{0.direction}' AS direction, {0.metric} AS score)"
+        return f"array({', '.join(map(row.format, objectives))})"
 
     names = (objective.metric for objective in CLASSIFIER_OBJECTIVES + REGRESSOR_OBJECTIVES)
     scores = curves.ranking_tallies(_labelled(spark, data_dir), CANDIDATE).select(*CANDIDATE, *metrics(*names))
@@ -142,16 +150,18 @@ def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's quality on the labelled invitations."""
-    models = (stored := ModelStore(spark, data_dir)).load(*stored.listed)
-    scores = _validate_on_invitations(spark, data_dir, {model: len(model.trees) for model in models})
+    stored = ModelStore(spark, data_dir)
+    models = stored.load(*stored.listed)
+    scores = _validate_on_invitations(spark, data_dir, [Stages(model, len(model.trees)) for model in models])
     model_id = F.lit([model.model_id for model in models])[F.col("model_no")].cast("bigint").alias("model_id")
     return scores.select(model_id, "n", "precision", "recall", "rmse", "log_loss", "average_precision")
 
 
 def staged_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's quality on the invitations after each of its trees, and where it is best cut."""
-    (served,) = (stored := ModelStore(spark, data_dir)).load(stored.served())
-    curve = _validate_on_invitations(spark, data_dir, {served: 1})
+    stored = ModelStore(spark, data_dir)
+    (served,) = stored.load(stored.served())
+    curve = _validate_on_invitations(spark, data_dir, [Stages(served, 1)])
     model = Window.partitionBy("model_no")
     shortfall = F.max("average_precision").over(model) - F.col("average_precision")
     best_size = F.min(F.when(F.col("shortfall") <= CUT_TOLERANCE, F.col("n_trees"))).over(model)
@@ -168,10 +178,6 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).groupBy(*CANDIDATE).agg(*tallies())
 
 
-def _validate_on_invitations(spark: SparkSession, data_dir: str, first_sizes: dict[BoostedModel, int]) -> DataFrame:
-    """Validate each model from the given size on. Models with equal inputs share one packed column."""
+def _validate_on_invitations(spark: SparkSession, data_dir: str, stages: list[Stages]) -> DataFrame:
     rows = training_rows(load_table(spark, data_dir, "invitations"), FeatureRecipe())
-    columns = {model.layout: f"packed_{model_no}" for model_no, model in enumerate(first_sizes)}
-    packed = rows.withColumns({name: layout.pack(rows.schema) for layout, name in columns.items()})
-    stages = [Stages(model, first, columns[model.layout]) for model, first in first_sizes.items()]
-    return validate(packed.withColumnRenamed("is_accept", "label"), rows.count(), stages)
+    return validate(spread(rows.withColumnRenamed("is_accept", "label")), rows.count(), stages)

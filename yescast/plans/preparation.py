@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yescast.models.inputs import learn_layout
 from yescast.operators.categories import estimate_top_values, top_values, value_shares
@@ -62,8 +63,8 @@ def training_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row as a label and a vector of its measures and indicators."""
     rows = _training_rows(spark, data_dir)
-    encoded = learn_layout(rows, RECIPE).with_vector(rows)
-    return encoded.selectExpr(RECIPE.key, f"double({RECIPE.label}) AS label", "inputs")
+    inputs = learn_layout(rows, RECIPE).vector(rows)
+    return rows.select(RECIPE.key, F.col(RECIPE.label).cast("double").alias("label"), inputs.alias("inputs"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

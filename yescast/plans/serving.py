@@ -41,7 +41,7 @@ def serving_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creator's input vector for the served model, in that model's order."""
     features = load_table(spark, data_dir, "creator_features")
-    return _served_layout(spark, data_dir).with_vector(features).select("channel_id", "inputs")
+    return features.select("channel_id", _served_layout(spark, data_dir).vector(features).alias("inputs"))
 
 
 def serving_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
+    def mounted(self) -> str | None:
+        """The operating system's path for this, or None if it lies in HDFS or an object store."""
+        uri = self._resolve()[1].toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         """The visible entries of a folder in name order; none if it does not exist."""
         system, path = self._resolve()

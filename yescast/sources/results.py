@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    # On mounted folders Hadoop would put a checksum file beside each of the many small results.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from yescast.sources.files import SharedPath
+
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(rows: DataFrame, folder: str, groups: Sequence[str] = ()) -> None:
     """Write CSV files with a header into a new folder, with a subfolder ``name=value`` per group."""
-    rows.write.options(**_CSV_OPTIONS).partitionBy(*groups).csv(folder)
+    rows.write.options(header=True, **_CSV_OPTIONS).partitionBy(*groups).csv(folder)
 
 
-def write_ranked_csv(
-    ordered: DataFrame, folder: str, groups: Sequence[str], order: Sequence[Column], columns: Sequence[str]
-) -> None:
-    """Write rows that ``ordering.sort_rows`` arranged, without shuffling them again.
+def write_ranked_csv(ordered: DataFrame, folder: str, groups: Sequence[str], columns: Sequence[str]) -> None:
+    """``write_csv`` for rows that ``ordering.sort_rows`` arranged, in their order and without a shuffle.
 
     A group that spans partitions has several files, which continue each other in name order.
     """
-    write_csv(ordered.sortWithinPartitions(*groups, *order).select(*groups, *columns), folder, groups)
+    target = SharedPath(ordered.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    if groups and target.mounted():
+        _write_to_mount(ordered, target.mounted(), groups, columns)
+        (target / "_SUCCESS").create(b"")
+    else:
+        write_csv(ordered.sortWithinPartitions(*groups, "_place").select(*groups, *columns), folder, groups)
+
+
+def _write_to_mount(ordered: DataFrame, root: str, groups: Sequence[str], columns: Sequence[str]) -> None:
+    """Let the tasks write the files themselves.
+
+    On a mounted folder Hadoop may start three processes for every file, which for thousands of small lists
+    takes ten times as long as scoring them. A file's name and content follow from the checkpointed rows and
+    it appears by a rename, so a task that runs twice leaves the same result.
+    """
+    header = ",".join(columns)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*(c.to_numpy(False) for c in batch.columns)))
+        for name, group in groupby(records, itemgetter(0)):
+            path = Path(root, name)
+            path.parent.mkdir(parents=True, exist_ok=True)
+            draft = path.with_name(f"_draft_{uuid.uuid4().hex}")
+            with draft.open("x", encoding="utf-8", newline="") as file:
+                file.write(f"{header}\n")
+                file.writelines(f"{line}\n" for _, line in group)
+            draft.replace(path)
+        yield from ()
+
+    folders = [F.concat_ws("=", F.lit(name), F.url_encode(F.col(name).cast("string"))) for name in groups]
+    file_name = F.concat_ws("/", *folders, F.concat(F.lit("part-"), F.lpad("_slice", 8, "0"), F.lit(".csv")))
+    lines = ordered.select(file_name.alias("name"), F.to_csv(F.struct(*columns), _CSV_OPTIONS).alias("line"))
+    lines.mapInArrow(write, "name string").collect()

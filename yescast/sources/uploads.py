@@ -11,6 +11,8 @@ apart with string functions. That needs neither a shuffle nor Python.
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def parse(uploads: DataFrame) -> DataFrame:
     records = F.when(F.col("verdict") == READABLE, F.slice(table, 2, F.size(table)))
     return (
         uploads.withColumn("text", _decode(F.col("file_bytes")))
-        .withColumn("lines", F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_NEXT_RECORD)))
-        .withColumn("table", F.transform(F.filter(lines, lambda line: line.rlike(r"[^ \t]")), _fields))
+        .withColumn("lines", _lines(text))
+        .withColumn("table", F.transform(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != ""), _fields))
         .withColumn("verdict", verdict)
         # A generator stops later filters from being pushed down, where each would parse the file again.
         .select(*kept, F.inline(F.array(F.struct("verdict", header.alias("header"), records.alias("records")))))
@@ -103,9 +105,16 @@ def all_fields(parsed: DataFrame) -> DataFrame:
 
 
 def _decode(file_bytes: Column) -> Column:
-    text = F.try_validate_utf8(file_bytes.cast("string"))
-    text = F.regexp_replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r\n?", "\n")
-    return F.replace(text, F.lit("="), F.lit(","))
+    start = F.when(F.startswith(file_bytes, F.lit(codecs.BOM_UTF8)), len(codecs.BOM_UTF8) + 1).otherwise(1)
+    text = F.try_validate_utf8(F.substr(file_bytes, start).cast("string"))
+    for found, meant in (("\r\n", "\n"), ("\r", "\n"), ("=", ",")):
+        text = F.replace(text, F.lit(found), F.lit(meant))
+    return text
+
+
+def _lines(text: Column) -> Column:
+    quote_aware = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_NEXT_RECORD))
+    return F.when(text.contains('"'), quote_aware).otherwise(F.split(text, "\n"))
 
 
 def _fields(line: Column) -> Column:

@@ -44,7 +44,7 @@ def upload_scores_table(spark: SparkSession, folder: str) -> MergedTable:
 def start_scoring_uploads(
     uploads: DataFrame, features: DataFrame, scorer: Scorer, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score each arriving upload once. Each batch's CSV results and rejections appear under ``folder/files``."""
+    """Score each arriving upload once. Each batch's CSV results and receipts appear under ``folder/files``."""
     spark = features.sparkSession
     table = upload_scores_table(spark, folder)
 
