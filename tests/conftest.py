@@ -32,8 +32,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_partitions(spark) -> Iterator[None]:
-    """Keep small data spread over partitions and joined by shuffles, as large data would be."""
+def many_partitions(spark, monkeypatch) -> Iterator[None]:
+    """Keep small data spread over partitions and slices and joined by shuffles, as large data would be."""
+    monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", 35)
+    monkeypatch.setattr("yescast.operators.lookup.MAX_BROADCAST_BYTES", 0)
     spread = {
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,

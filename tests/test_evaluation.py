@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, query, settings
+from tests.support import assert_same_rows, query
 from yescast.functions.metrics import METRIC_NAMES, find_objective, metrics
 from yescast.functions.rates import tier
 from yescast.operators import calibration, curves
@@ -114,14 +114,10 @@ def test_stored_predictions(spark, request, kind, folder):
     check(plan(spark, data_dir), stored_predictions(data_dir))
 
 
-def test_isotonic_steps_survive_several_levels_of_merging(spark, labelled, cases):
-    with settings(spark, {"spark.sql.shuffle.partitions": 70, "spark.sql.adaptive.coalescePartitions.enabled": True}):
-        check_isotonic(calibration.fit_isotonic(labelled, ["name"]), cases)
-
-
-def test_no_slice_of_a_curve_holds_much_of_the_table(labelled):
-    counts, _ = curves.counts_by_score(labelled, ["name"])
-    assert counts.groupBy("name", "slice_no").count().agg(F.max("count")).first()[0] < labelled.count() / 25
+def test_the_awkward_predictions_lie_in_hundreds_of_small_slices(labelled):
+    counts, n_slices = curves.counts_by_score(labelled, ["name"])
+    assert n_slices > 256
+    assert counts.groupBy("name", "slice_no").count().agg(F.max("count")).first()[0] < 2 * curves.ROWS_PER_SLICE
 
 
 @pytest.mark.parametrize(

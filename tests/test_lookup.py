@@ -60,7 +60,9 @@ def test_the_partition_of_a_hot_key_is_split(spark, how):
         assert "skew=true" in executed_plan(joined)
 
 
-@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_only_a_counted_side_is_broadcast(spark, many_partitions, max_rows, is_broadcast):
-    joined = spark.range(100).join(broadcast_if_small(spark.range(10), 10, max_rows), "id").agg(F.sum("id"))
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, monkeypatch, width, is_broadcast):
+    monkeypatch.setattr("yescast.operators.lookup.MAX_BROADCAST_BYTES", 5000)
+    side = broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * width)))
+    joined = spark.range(100).join(side, "id").agg(F.sum("id"))
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast and joined.first()[0] == 45

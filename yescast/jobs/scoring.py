@@ -90,7 +90,7 @@ def score_listed(listed: DataFrame, features: DataFrame, scorer: Scorer) -> Data
 
     Only listed channels are scored, each feature row once, and only the rates go through the final join.
     """
-    return scorer.rate(keep_listed(features, KEY, listed)).join(listed, KEY)
+    return scorer.rate(keep_listed(features, KEY, listed, measure=True)).join(listed, KEY)
 
 
 def channel_rates(features: DataFrame, scorer: Scorer) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yescast.functions.sql_text import double_array
 from yescast.operators.columns import stack
 from yescast.operators.curves import counts_by_score
-from yescast.operators.lookup import broadcast_if_small
+from yescast.operators.lookup import attach, is_small
 from yescast.operators.ordering import with_cuts_passed
 from yescast.runtime import collect_bounded, cut_lineage
 
@@ -27,7 +27,6 @@ _SLICES_PER_MERGE = 256
 
 _MAX_NEWTON_PASSES = 200
 _NEWTON_TOLERANCE = 1e-10
-_MAX_BROADCAST_FITS = 100_000
 
 
 def fit_isotonic(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -84,13 +83,12 @@ def fit_sigmoid(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
     groups take their Newton steps together: each pass is one scan that shuffles six sums per group.
     """
     points = labelled.select(F.struct(*groups).alias("group"), "is_accept", "prediction")
-    fits, settled = _first_guess(points), []
+    fits, settled = cut_lineage(_first_guess(points)), []
+    join_hint = "broadcast" if is_small(fits) else "merge"
     for _ in range(_MAX_NEWTON_PASSES):
-        progress = Observation()
-        fits = cut_lineage(fits.observe(progress, F.expr("count_if(NOT is_settled) AS n_open")))
         settled.append(fits.where("is_settled"))
-        n_open = progress.get["n_open"]
-        if not n_open:
+        open_fits = fits.where("NOT is_settled")
+        if open_fits.isEmpty():
             return stack(settled).selectExpr(
                 "group.*",
                 "n",
@@ -98,8 +96,7 @@ def fit_sigmoid(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
                 "guess.level - guess.slope * centre AS intercept",
                 "best.loss / n AS log_loss",
             )
-        open_fits = broadcast_if_small(fits.where("NOT is_settled"), n_open, _MAX_BROADCAST_FITS)
-        fits = _newton_step(points.join(open_fits, "group"))
+        fits = cut_lineage(_newton_step(attach(points, open_fits.hint(join_hint), "group", "inner")))
     raise ArithmeticError(f"A sigmoid calibration did not converge in {_MAX_NEWTON_PASSES} passes")
 
 

@@ -11,7 +11,7 @@ from yescast.functions.sql_text import category_text, text_literal
 from yescast.operators.columns import require_columns
 from yescast.operators.lookup import MAX_LITERALS, attach
 from yescast.operators.ordering import first_per_group, with_rank, with_running_by_counter
-from yescast.runtime import small_table
+from yescast.runtime import in_few_tasks, small_table
 
 OTHER = "Other"
 
@@ -73,7 +73,7 @@ def estimate_top_values(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """
     require_columns(rows, sizes)
     texts = {name: category_text(rows.schema[name]) for name in sizes}
-    sketched = rows.selectExpr(
+    sketched = in_few_tasks(rows).selectExpr(
         *(f"approx_top_k({text}, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})" for text in texts.values()),
         f"array({', '.join(f'count({text})' for text in texts.values())})",
     )

@@ -5,27 +5,33 @@ The operators take labelled predictions: rows of ``is_accept`` and ``prediction`
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yescast.functions.metrics import Objective, metrics, tallies
 from yescast.functions.sql_text import double_array
 from yescast.functions.values import is_finite
-from yescast.operators.lookup import broadcast_if_small
+from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.operators.ordering import with_cuts_passed, with_running
-from yescast.runtime import cut_lineage
+from yescast.operators.sampling import random_sample
+from yescast.runtime import in_few_tasks
 
 # Scores this close to the best count as equally good.
 THRESHOLD_TOLERANCE = 1e-12
 
-_SLICES_PER_PARTITION = 4
-_SKETCH_ACCURACY = 10_000
+ROWS_PER_SLICE = 50_000
 
-# An estimate cuts the accepted rows of a group into this many parts; the cuts take 8 KB per group.
+# These bound the sample that the slices' borders come from at a million numbers.
+_MAX_SLICES = 50_000
+_SAMPLE_PER_SLICE = 20
+
+# An estimate cuts the accepted rows of a group into so many parts, each right to a quarter of its size.
 _ESTIMATE_PARTS = 1000
-_MAX_BROADCAST_CUTS = 2000
+_ESTIMATE_ACCURACY = 8 * _ESTIMATE_PARTS
 
 
 def usable(predictions: DataFrame) -> DataFrame:
@@ -36,24 +42,27 @@ def usable(predictions: DataFrame) -> DataFrame:
 def counts_by_score(labelled: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, int]:
     """``accepts`` and ``declines`` per group and distinct prediction, in slices; and the number of slices.
 
-    ``slice_no`` rises with the prediction. The slices are quantiles of all rows, so no group's slice is
-    larger than an even share of the table, and tied predictions have shrunk to one row before they meet.
+    ``slice_no`` counts from the highest predictions down. The slices are quantiles of all rows, so no group
+    has much more than ``ROWS_PER_SLICE`` in one; tied predictions have shrunk to one row before they meet.
     """
-    n_slices = _SLICES_PER_PARTITION * int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quantiles = labelled.select(F.expr(_quantiles("prediction", n_slices))).first()[0]
-    cuts = sorted(set((quantiles or [])[1:-1]))
+    n_rows, cuts = labelled.count(), []
+    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), _MAX_SLICES)
+    if n_slices > 1:
+        sample = random_sample(labelled.selectExpr("-prediction"), _SAMPLE_PER_SLICE * n_slices, n_rows=n_rows)
+        cuts = np.unique(np.sort(sample.toArrow()[0])[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE])
     counts = labelled.groupBy(*groups, "prediction").agg(
-        F.expr("sum(is_accept) AS accepts"), F.expr("sum(1 - is_accept) AS declines")
+        F.expr("sum(is_accept) AS accepts"),
+        F.expr("sum(1 - is_accept) AS declines"),
+        F.expr(f"{double_array(cuts)} AS cuts"),
     )
-    counts = counts.withColumn("cuts", F.expr(double_array(cuts)))
-    return with_cuts_passed(counts, "slice_no", "prediction", "cuts", len(cuts)).drop("cuts"), len(cuts) + 1
+    return with_cuts_passed(counts, "slice_no", "-prediction", "cuts", len(cuts)).drop("cuts"), len(cuts) + 1
 
 
 def threshold_counts(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct prediction: the ``tp`` and ``fp`` at or above it, and the group's ``n_accepts``."""
     counts, _ = counts_by_score(labelled, groups)
     folds = {"tp": (F.sum, F.col("accepts")), "fp": (F.sum, F.col("declines"))}
-    return with_running(counts, groups, -F.col("slice_no"), F.desc("prediction"), folds, totals={"n_accepts": "tp"})
+    return with_running(counts, groups, "slice_no", F.desc("prediction"), folds, totals={"n_accepts": "tp"})
 
 
 def ranking_tallies(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -72,23 +81,28 @@ def ranking_tallies(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def best_thresholds(labelled: DataFrame, groups: Sequence[str], objectives: Sequence[Objective]) -> DataFrame:
     """Per group and F-score objective, the greatest threshold that scores best, with tp, fp, fn and score."""
-    names = [objective.metric for objective in objectives]
     curve = threshold_counts(labelled, groups).select(
-        F.struct(*groups).alias("group"), F.col("prediction").alias("threshold"), "tp", "fp", *metrics("fn", *names)
+        "*", F.col("prediction").alias("threshold"), *metrics("fn", *(objective.metric for objective in objectives))
     )
-    highest = curve.groupBy("group").agg(*(F.max(name).alias(f"highest_{name}") for name in names))
-    choices = (
-        f"struct('{objective.name}' AS objective, "
-        f"max(struct(threshold, tp, fp, fn, {objective.metric} AS score)) FILTER (WHERE {_is_best(objective)}) AS best)"
-        for objective in objectives
+
+    def is_near_best(score: str, *within: str) -> Column:
+        return F.max(score).over(Window.partitionBy(*groups, *within)) - F.col(score) <= THRESHOLD_TOLERANCE
+
+    # Only what is near the best of its own slice can be near the best of all, and of equal scores only one.
+    contenders = {o.name: F.when(is_near_best(o.metric, "slice_no"), F.col(o.metric)) for o in objectives}
+    finalists = (
+        curve.withColumns({**contenders, "point": F.struct("threshold", "tp", "fp", "fn")})
+        .unpivot([*groups, "point"], list(contenders), "objective", "score")
+        .where("score IS NOT NULL")
+        .groupBy(*groups, "objective", "score")
+        .agg(F.max("point").alias("point"))
     )
     return (
-        curve.join(highest, "group")
-        .where(" OR ".join(map(_is_best, objectives)))
-        .groupBy("group")
-        .agg(F.expr(f"array({', '.join(choices)}) AS choices"))
-        .select("group.*", F.inline("choices"))
-        .select(*groups, "objective", "best.*")
+        finalists.withColumn("is_near_best", is_near_best("score", "objective"))
+        .where("is_near_best")
+        .groupBy(*groups, "objective")
+        .agg(F.max(F.struct("point", "score")).alias("best"))
+        .select(*groups, "objective", "best.point.*", "best.score")
     )
 
 
@@ -100,9 +114,10 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     recall and get the mean of the best and the worst precision they can have. That keeps the error under 0.01.
     """
     labelled = labelled.select(F.struct(*groups).alias("group"), "is_accept", "prediction")
-    sketch = F.expr(_quantiles("if(is_accept = 1, prediction, NULL)", _ESTIMATE_PARTS))
-    cuts = cut_lineage(labelled.groupBy("group").agg(sketch.alias("cuts")))
-    rows = labelled.join(broadcast_if_small(cuts, cuts.count(), _MAX_BROADCAST_CUTS), "group")
+    shares = double_array(np.linspace(0, 1, _ESTIMATE_PARTS + 1))
+    sketch = F.expr(f"percentile_approx(prediction, {shares}, {_ESTIMATE_ACCURACY}) AS cuts")
+    cuts = in_few_tasks(labelled.where("is_accept = 1")).groupBy("group").agg(sketch)
+    rows = attach(labelled, broadcast_if_small(cuts), "group")
     bins = (
         with_cuts_passed(rows, "passed", "prediction", "cuts", _ESTIMATE_PARTS + 1)
         .groupBy("group", "passed", F.expr("get(cuts, passed - 1) <=> prediction AS on_cut"))
@@ -121,13 +136,3 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
         .select("group.*", "n", "n_accepts", *metrics("average_precision"))
         .withColumnRenamed("average_precision", "average_precision_estimate")
     )
-
-
-def _quantiles(value: str, n_parts: int) -> str:
-    """An aggregate: the least value, the borders of ``n_parts`` parts of about equal size, and the greatest."""
-    shares = double_array(part / n_parts for part in range(n_parts + 1))
-    return f"percentile_approx({value}, {shares}, {max(_SKETCH_ACCURACY, 4 * n_parts)})"
-
-
-def _is_best(objective: Objective) -> str:
-    return f"highest_{objective.metric} - {objective.metric} <= {THRESHOLD_TOLERANCE}"

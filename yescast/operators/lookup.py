@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yescast.functions.sql_text import quoted
-from yescast.runtime import small_table
+from yescast.runtime import cut_lineage, small_table
 
 # Longer lists of values are joined instead of being written into the plan.
 MAX_LITERALS = 1000
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, among which one key may be very frequent, to an aggregate with one row per key.
@@ -28,10 +31,12 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     return rows.join(keyed, F.col(quoted(key)).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
-def keep_listed(rows: DataFrame, key: str, listed: DataFrame | Collection) -> DataFrame:
+def keep_listed(rows: DataFrame, key: str, listed: DataFrame | Collection, *, measure: bool = False) -> DataFrame:
     """The rows whose key is on a list: a collection of values, or the same column of another table.
 
-    A short collection becomes a filter of the scan. An empty one keeps nothing.
+    A short collection becomes a filter of the scan, and an empty one keeps nothing. With ``measure``, a
+    table's keys are computed at once, so that few of them never cause a shuffle of ``rows``; that pays where
+    Spark cannot estimate the table's size.
     """
     column = F.col(quoted(key))
     if not isinstance(listed, DataFrame):
@@ -39,7 +44,8 @@ def keep_listed(rows: DataFrame, key: str, listed: DataFrame | Collection) -> Da
             return rows.where(column.isin(list(listed)) if listed else F.lit(False))
         schema = f"{quoted(key)} {rows.schema[key].dataType.simpleString()}"
         listed = small_table(rows.sparkSession, zip(listed), schema)
-    return attach(rows.where(column.isNotNull()), listed.select(column).distinct(), key, "left_semi")
+    keys = listed.select(column).distinct()
+    return attach(rows.where(column.isNotNull()), broadcast_if_small(keys) if measure else keys, key, "left_semi")
 
 
 def merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -51,6 +57,13 @@ def merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key).selectExpr(*map(quoted, columns))
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
-    """Mark rows for a broadcast join if their counted number allows it; else they are joined by a shuffle."""
-    return F.broadcast(rows) if n_rows <= max_rows else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows may be broadcast, by measuring them: their length as text, and some room for each."""
+    n_bytes = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})").first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join now. It is broadcast if it proves small, and joined by a shuffle if not."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yescast.operators.lookup import broadcast_if_small
 from yescast.runtime import cut_lineage, small_table
 
 Fold = tuple[Callable[[str], Column], Column]
@@ -41,7 +42,8 @@ def number_rows(ordered: DataFrame, groups: Sequence[str], name: str = "rank_no"
     if groups:
         so_far = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice"))
         run = F.struct(*groups, "_slice").alias("_run")
-        shifted = ordered.select("*", run).join(runs.select(run, (so_far - F.col("_last")).alias("_shift")), "_run")
+        by_run = broadcast_if_small(runs.select(run, (so_far - F.col("_last")).alias("_shift")))
+        shifted = ordered.select("*", run).join(by_run, "_run")
     else:
         # With one run per partition they are few enough to add up here, which avoids a window without groups.
         n_so_far, shifts = 0, []
@@ -70,47 +72,47 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Colu
 def with_running(
     rows: DataFrame,
     groups: Sequence[str],
-    slice_no: Column,
+    slice_no: str,
     order: Column,
     folds: Mapping[str, Fold],
     *,
     inclusive: bool = True,
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running aggregates along ``order`` within each group.
+    """Add running aggregates along ``order`` within each group; the result is partitioned by group and slice.
 
-    ``slice_no`` must never fall along the order. ``folds`` maps each new column to ``F.sum``, ``F.max`` or
-    ``F.min`` and the value to fold; unless ``inclusive``, a row sees only the rows before it. ``totals`` maps
-    further columns to a fold whose value over the whole group they get.
+    The column ``slice_no`` must never fall along the order. ``folds`` maps each new column to ``F.sum``,
+    ``F.max`` or ``F.min`` and the value to fold; unless ``inclusive``, a row sees only the rows before it.
+    ``totals`` maps further columns to a fold whose value over the whole group they get.
     """
     totals = totals or {}
-    sliced = rows.withColumns({"_slice": slice_no, **{name: value for name, (_, value) in folds.items()}})
+    rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    folded = {name: fold(name) for name, (fold, _) in folds.items()}
 
     # Each slice opens with one extra row that carries the fold of all slices before it.
-    group = Window.partitionBy(*groups).orderBy("_slice")
+    group = Window.partitionBy(*groups).orderBy(slice_no)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slices = sliced.groupBy(*groups, "_slice").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+    slices = rows.groupBy(*groups, slice_no).agg(*(aggregate.alias(name) for name, aggregate in folded.items()))
     openers = slices.select(
         *groups,
-        "_slice",
+        slice_no,
         F.lit(True).alias("_opener"),
-        *(fold(name).over(earlier).alias(name) for name, (fold, _) in folds.items()),
-        *(folds[name][0](name).over(whole).alias(total) for total, name in totals.items()),
+        *(aggregate.over(earlier).alias(name) for name, aggregate in folded.items()),
+        *(folded[name].over(whole).alias(total) for total, name in totals.items()),
     )
 
     so_far = (
-        Window.partitionBy(*groups, "_slice")
+        Window.partitionBy(*groups, slice_no)
         .orderBy(F.desc_nulls_last("_opener"), order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    running = {name: fold(name).over(so_far) for name, (fold, _) in folds.items()}
-    running |= {total: F.first(total).over(so_far) for total in totals}
+    running = folded | {total: F.first(total) for total in totals}
     return (
-        sliced.unionByName(openers, allowMissingColumns=True)
-        .withColumns(running)
-        .where(F.col("_opener").isNull())
-        .drop("_slice", "_opener")
+        rows.unionByName(openers, allowMissingColumns=True)
+        .withColumns({name: aggregate.over(so_far) for name, aggregate in running.items()})
+        .where("_opener IS NULL")
+        .drop("_opener")
     )
 
 
@@ -118,8 +120,8 @@ def with_running_by_counter(
     rows: DataFrame, groups: Sequence[str], counter: str, folds: Mapping[str, Fold], *, inclusive: bool = True
 ) -> DataFrame:
     """``with_running`` along an integer that is unique in its group, which bounds a slice at 65,536 rows."""
-    slice_no = F.shiftright(counter, _COUNTER_SLICE_BITS)
-    return with_running(rows, groups, slice_no, F.col(counter), folds, inclusive=inclusive)
+    sliced = rows.withColumn("_slice", F.shiftright(counter, _COUNTER_SLICE_BITS))
+    return with_running(sliced, groups, "_slice", F.col(counter), folds, inclusive=inclusive).drop("_slice")
 
 
 def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 from yescast.functions.formats import rounded_share
 from yescast.functions.sql_text import is_empty, present_value, text_literal
 from yescast.operators.columns import require_unique_columns, stack
+from yescast.runtime import in_few_tasks
 
 # A column is flagged when more than this share of it is empty.
 MOSTLY_EMPTY_PERCENT = 95
@@ -65,6 +66,7 @@ def emptiness(rows: DataFrame, groups: Sequence[str] = (), *, estimate_unique: b
         if estimate_unique:
             parts.append(f"{_unique_estimate(present_value(field))} AS n_unique_estimate")
         figures.append(f"struct({', '.join(parts)})")
+    rows = in_few_tasks(rows) if estimate_unique and not rows.isStreaming else rows
     wide = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.expr(f"array({', '.join(figures)}) AS figures"))
     return wide.select(*groups, "n", F.inline("figures")).withColumn("is_mostly_empty", is_mostly_empty())
 

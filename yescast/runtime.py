@@ -86,6 +86,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Before a sketch: scan in a couple of tasks per core, because one task must merge a sketch from each."""
+    spark = rows.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.coalesce(2 * cores)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a result that is meant to be small; fail rather than cut it off or run out of memory."""
     fetched = rows.limit(max_rows + 1).collect()
