@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_tables import write_empty_tables, write_rough_tables
-from tests.support import settings
+from tests.support import treated_as_large
 from yescast.runtime import session_builder
 
+# The tests run thousands of tiny jobs, each with generated code of its own and a few helper processes.
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("yescast-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,17 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_partitions(spark, monkeypatch) -> Iterator[None]:
-    """Keep small data spread over partitions and slices and joined by shuffles, as large data would be."""
-    monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", 35)
-    monkeypatch.setattr("yescast.operators.lookup.MAX_BROADCAST_BYTES", 0)
-    spread = {
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.files.maxPartitionBytes": 16_000,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
-    }
-    with settings(spark, spread):
+def many_partitions(spark) -> Iterator[None]:
+    with treated_as_large(spark):
         yield
 
 

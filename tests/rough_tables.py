@@ -48,7 +48,7 @@ def write_rough_tables(source: Path, target: Path, seed: int = 7) -> None:
     tables = {name: pq.read_table(source / f"{name}.parquet") for name in (*GROWING_TABLES, *MODEL_TABLES)}
     rows = {name: table.to_pylist() for name, table in tables.items()}
     busy_channel = next(row["channel_id"] for row in rows["creator_features"] if row["channel_id"])
-    for row in rows["creator_features"][:6]:
+    for row in rows["creator_features"][:40]:
         row["channel_id"] = busy_channel
 
     for name, (intact, hot, repeats) in GROWING_TABLES.items():

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -69,6 +70,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Keep small data spread over partitions and slices and joined by shuffles, as large data would be."""
+    spread = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.files.maxPartitionBytes": 16_000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+    }
+    with settings(spark, spread), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("yescast.operators.curves.ROWS_PER_SLICE", 35)
+        patch.setattr("yescast.operators.lookup.MAX_BROADCAST_BYTES", 0)
+        patch.setattr("yescast.operators.ordering.MAX_BROADCAST_RUNS", 10)
+        yield
+
+
 def _sort_key(value):
     if isinstance(value, tuple | list):
         return 1, tuple(map(_sort_key, value))

@@ -18,8 +18,9 @@ from yescast.functions.rates import tier
 from yescast.operators import calibration, curves
 from yescast.operators.selection import QualityGate, select_models
 from yescast.operators.trials import parameter_importances
-from yescast.plans import evaluation, history
-from yescast.plans.shared_sql import LABELLED
+from yescast.plans import evaluation, history, scoring, shared_sql
+from yescast.plans.scoring_sql import SCORE_ALL_CREATORS_SQL
+from yescast.plans.shared_sql import LABELLED, SERVED, TRAINING_ROWS
 from yescast.runtime import small_table
 from yescast.schema import PARAMETERS, TABLE_SCHEMAS
 
@@ -114,6 +115,17 @@ def test_stored_predictions(spark, request, kind, folder):
     check(plan(spark, data_dir), stored_predictions(data_dir))
 
 
+@pytest.mark.parametrize("folder", ["rough_dir", "empty_dir"])
+def test_the_recalibrated_model_follows_the_steps_of_todays_invitations(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    decided = f"WITH RECURSIVE {TRAINING_ROWS}, {SERVED}, {shared_sql.scores('training_rows', 'served')} FROM scores"
+    steps = brute_force.isotonic_steps(query(data_dir, f"SELECT is_accept, rate FROM ({decided})"))
+    knots = sorted({(score, accepts / n) for low, high, n, accepts in steps for score in (low, high)})
+    creators = query(data_dir, f"SELECT channel_id, predicted_rate FROM ({SCORE_ALL_CREATORS_SQL})")
+    expected = [(channel, rate, np.interp(rate, *zip(*knots))) for channel, rate in creators]
+    assert_same_rows(scoring.recalibrate_served_model(spark, data_dir).drop("segment"), expected)
+
+
 def test_the_awkward_predictions_lie_in_hundreds_of_small_slices(labelled):
     counts, n_slices = curves.counts_by_score(labelled, ["name"])
     assert n_slices > 256

@@ -15,8 +15,10 @@ from yescast.cli import main
 from yescast.config import load_config
 from yescast.jobs import scoring
 from yescast.jobs.feature_tables import BuildConfig
-from yescast.jobs.training import TrainingConfig
-from yescast.models.scorer import ISOTONIC, Calibration, Scorer
+from yescast.jobs.training import TrainingConfig, train
+from yescast.models.boosting import Hyperparameters
+from yescast.models.scorer import CALIBRATED_CLASSIFIER, ISOTONIC, Calibration, Scorer
+from yescast.models.search import SearchSettings
 from yescast.operators.calibration import fit_isotonic
 from yescast.operators.ordering import sort_rows
 from yescast.plans.lists_sql import VALIDATE_UPLOADS_SQL
@@ -75,6 +77,20 @@ def test_train_then_score_raw_files_with_the_published_model(spark, tiny_dir, tm
         assert receipts["bad.csv"][1] == "no_channel_id"
 
 
+@pytest.mark.parametrize("method", [ISOTONIC, CALIBRATED_CLASSIFIER])
+def test_a_calibration_published_with_a_weighted_model_restores_the_rates(spark, tiny_dir, tmp_path, method):
+    config = TrainingConfig(
+        dataset=Source("LOCAL", f"{tiny_dir}/invitations.parquet"),
+        publish_to=str(tmp_path),
+        search=SearchSettings(n_trials=1, tree_limit=2, baseline=Hyperparameters(scale_pos_weight=10)),
+        calibration=method,
+    )
+    published = tmp_path / train(spark, config).first().artifact_name
+    rated = Scorer.load(spark, str(published), Calibration(method)).rate(config.dataset.load(spark), ["is_accept"])
+    share, raw, calibrated = rated.select(*map(F.avg, ("is_accept", "raw_rate", "predicted_rate"))).first()
+    assert raw > share + 0.25 and calibrated == pytest.approx(share, abs=0.05)
+
+
 def test_a_run_in_which_no_model_passes_reports_publishes_nothing_and_fails(spark, tiny_dir, tmp_path, capsys):
     assert run("train", tmp_path, training_toml(tiny_dir, tmp_path, "gate = { precision = 1 }")) == 1
     assert "precision" in capsys.readouterr().out and not (tmp_path / "models").exists()

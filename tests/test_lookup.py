@@ -46,6 +46,15 @@ def test_merge_multiplies_and_keeps_both_versions_of_a_shared_column(spark):
     assert_same_rows(merged, [(v, "a", *rest) for v in (1, 2) for rest in ((8, "x"), (9, "y"))])
 
 
+def test_a_key_that_is_hot_on_both_sides_is_multiplied_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("yescast.operators.lookup.TILE_ROWS", 20)
+    left = [("hot", n % 7) for n in range(300)] + [("cold", 1), ("lone", 2), *[(None, 3)] * 50, ("few here", 4)]
+    right = [("hot", n % 3) for n in range(100)] + [("cold", 5), *[(None, 6), ("few here", 7), ("unlisted", 8)] * 50]
+    merged = merge(small_table(spark, left, "key string, a int"), small_table(spark, right, "key string, b int"), "key")
+    assert_same_rows(merged, [(key, a, b) for key, a in left for other, b in right if key and key == other])
+    assert max(size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 3
+
+
 def test_stack_matches_columns_by_name(spark):
     parts = [spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS c, 4 AS a")]
     assert_same_rows(stack(parts), [(1, 2, None), (4, None, 3)])

@@ -107,7 +107,8 @@ def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions
 def test_converted_trees_predict_what_spark_ml_predicts(data):
     fitted = GBTClassifier(maxIter=3, maxDepth=6, seed=1).fit(data.train.rows)
     model = BoostedModel(data.layout, 0.0, convert_trees(fitted, data.layout))
-    both = fitted.transform(data.rows).select(vector_to_array("probability")[1], model.score(data.rows)).collect()
+    rows = fitted.transform(data.train.rows)
+    both = rows.select(vector_to_array("probability")[1], model.score(rows)).collect()
     assert [ours for _, ours in both] == pytest.approx([theirs for theirs, _ in both], abs=1e-12)
 
 

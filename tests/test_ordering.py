@@ -29,8 +29,10 @@ def rows(spark):
     return small_table(spark, made, "team string, turn int, value double")
 
 
+@pytest.mark.parametrize("max_runs", [0, 100])
 @pytest.mark.parametrize("groups", [[], ["team"]])
-def test_ranks_equal_a_window(rows, groups):
+def test_ranks_equal_a_window(rows, monkeypatch, groups, max_runs):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_RUNS", max_runs)
     order = [F.desc_nulls_last("value"), F.asc("turn")]
     expected = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     assert_same_rows(ordering.with_rank(rows, groups, order), expected.collect())

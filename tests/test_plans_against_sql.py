@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, treated_as_large
 
 MODULES = ("warehouse", "preparation", "lists", "serving", "scoring", "evaluation", "history", "streams")
 
 
-def stated_queries() -> list:
-    pairs = []
+def stated_queries() -> Iterator[tuple[str, tuple[Callable, str]]]:
     for module in MODULES:
         statements = vars(import_module(f"yescast.plans.{module}_sql"))
-        for name, function in vars(import_module(f"yescast.plans.{module}")).items():
+        for name, plan in vars(import_module(f"yescast.plans.{module}")).items():
             if sql := statements.get(f"{name.upper()}_SQL"):
-                pairs.append(pytest.param(function, sql, id=name))
-    return pairs
+                yield name, (plan, sql)
 
 
-pytestmark = pytest.mark.parametrize(("plan", "sql"), stated_queries())
+STATED = dict(stated_queries())
 
 
-def test_plain_tables(spark, small_dir, plan, sql):
-    assert_matches_sql(plan(spark, small_dir), small_dir, sql)
+@pytest.fixture(scope="module", params=["small_dir", "rough_dir", "empty_dir"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one set of tables. They run a few at a time, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
+    def compare(plan: Callable, sql: str) -> None:
+        assert_matches_sql(plan(spark, data_dir), data_dir, sql)
 
-def test_rough_tables(spark, many_partitions, rough_dir, plan, sql):
-    assert_matches_sql(plan(spark, rough_dir), rough_dir, sql)
+    with treated_as_large(spark) if request.param == "rough_dir" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *STATED[name]) for name in dict.fromkeys(selected)}
 
 
-def test_empty_tables(spark, empty_dir, plan, sql):
-    assert_matches_sql(plan(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yescast.functions.rates import tier
 from yescast.models.scorer import Calibration, Scorer
-from yescast.operators.lookup import keep_listed
+from yescast.operators.lookup import keep_listed, pair_up
 from yescast.operators.ordering import number_rows, sort_rows
 from yescast.runtime import cut_lineage
 from yescast.sources import uploads as upload_format
@@ -81,16 +81,18 @@ def score_lists(entries: DataFrame, features: DataFrame, scorer: Scorer, output:
 
 def score_creators(features: DataFrame, scorer: Scorer, output: str) -> DataFrame:
     """Write one ranking of all feature rows that name a channel to ``output/results``."""
-    scored = scorer.rate(features.where(F.col(KEY).isNotNull()))
+    scored = cut_lineage(scorer.rate(features.where(F.col(KEY).isNotNull())))
     return publish_ranking(scored, output, [], [F.desc("predicted_rate"), F.asc(KEY)])
 
 
-def score_listed(listed: DataFrame, features: DataFrame, scorer: Scorer) -> DataFrame:
+def score_listed(listed: DataFrame, features: DataFrame, scorer: Scorer, carry: Sequence[str] = ()) -> DataFrame:
     """Each pair of a listed row and a feature row of its channel, with raw_rate, predicted_rate and segment.
 
-    Only listed channels are scored, each feature row once, and only the rates go through the final join.
+    Only listed channels are scored, each feature row once. Of the feature rows, only the rates and the
+    ``carry`` columns go through the final join.
     """
-    return scorer.rate(keep_listed(features, KEY, listed, measure=True)).join(listed, KEY)
+    rated = scorer.rate(keep_listed(features, KEY, listed, measure=True), [KEY, *carry])
+    return pair_up(cut_lineage(rated), listed, KEY)
 
 
 def channel_rates(features: DataFrame, scorer: Scorer) -> DataFrame:
@@ -112,8 +114,10 @@ def publish_list_ranking(scored: DataFrame, output: str) -> DataFrame:
 
 
 def publish_ranking(scored: DataFrame, output: str, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Write each group's rows in order as CSV, and return all rows with their ``rank_no``."""
-    # A range sort reads its input twice, and scoring is too dear to repeat.
-    ordered = sort_rows(cut_lineage(scored), groups, order)
+    """Write each group's rows in order as CSV, and return all rows with their ``rank_no``.
+
+    The sort reads ``scored`` twice, so the scores in it should come from a checkpoint.
+    """
+    ordered = sort_rows(scored, groups, order)
     write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS)
     return number_rows(ordered, groups)

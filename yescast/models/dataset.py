@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -14,21 +13,17 @@ from yescast.functions.sql_text import is_floating, quoted
 from yescast.models.inputs import InputLayout, learn_layout
 from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, exact_split
-from yescast.runtime import cut_lineage
+from yescast.runtime import cut_lineage, side_by_side
 
 # Stands in for a missing measure in the learner's vectors, beyond every real value.
 FAR_OUT = 1e300
 
-# The learner runs a job per tree level, so partitions must be worth a task, and it caches them, so they must fit.
-_MIN_PARTITION_ROWS = 20_000
-_MAX_PARTITION_ROWS = 250_000
-
 _OWN_COLUMNS = ("key", "label", "side", "fold", "features")
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with ``label``, the feature columns and the learner's vector ``features``, and their number."""
+    """Rows with a ``label`` and the feature columns, and their number."""
 
     rows: DataFrame
     n: int
@@ -37,12 +32,17 @@ class Examples:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """All training rows with their ``key`` and ``side``, and the two sides."""
+    """All training rows with ``key``, ``label`` and ``side``, and each side by itself.
+
+    The train side also has the learner's vector ``features``. The ``fingerprint`` tells whether two sets hold
+    the same rows on the same sides.
+    """
 
     layout: InputLayout
     rows: DataFrame
     train: Examples
     test: Examples
+    fingerprint: str
 
     @classmethod
     def build(
@@ -57,23 +57,19 @@ class TrainingSet:
             f"{quoted(recipe.key)} AS key", f"int({quoted(recipe.label)}) AS label", *map(_within_reach, features)
         )
         split = exact_split(labelled, "label", "key", test_share, seed)
-        sizes = count_examples(split, "side")
-        n_partitions = _partitions(split, sum(n for n, _ in sizes.values()))
-        # Spark ML ships a fit's lineage with each of its many tasks, so the vectors are made before the cut.
-        ready = cut_lineage(_with_features(split.repartition(n_partitions), layout))
-        train, test = (Examples(ready.where(F.col("side") == side), *sizes.get(side, (0, 0))) for side in (TRAIN, TEST))
-        return cls(layout, ready, train, test)
 
-    def fingerprint(self) -> str:
-        """A digest of the rows and their sides that does not depend on their order."""
-        digest = self.rows.drop("features").selectExpr("sum(CAST(xxhash64(*) AS decimal(38)))").first()[0]
-        return f"{self.train.n}/{self.test.n}/{digest}"
+        # Spark ML ships a fit's lineage with each of its many tasks, so the vectors are made before the cut.
+        sides = [_with_features(split.where(F.col("side") == TRAIN), layout), split.where(F.col("side") == TEST)]
+        (train, train_digest), (test, test_digest) = side_by_side(dataset.sparkSession, _materialise, sides)
+        return cls(layout, split, train, test, f"{train_digest}/{test_digest}")
 
 
-def count_examples(rows: DataFrame, part: str) -> dict[object, tuple[int, int]]:
-    """The rows and the accepted rows for each value of a column that names a side or a fold."""
-    counts = rows.groupBy(part).agg(F.count("*"), F.sum("label")).collect()
-    return {value: (n, n_accepts) for value, n, n_accepts in counts}
+def _materialise(side: DataFrame) -> tuple[Examples, str]:
+    """A side as checkpointed examples, and a digest of its rows that does not depend on their order."""
+    rows = cut_lineage(side)
+    figures = "count(*)", "count_if(label = 1)", "string(sum(CAST(hash(*) AS decimal(10))))"
+    n, n_accepts, digest = rows.drop("features").selectExpr(*figures).first()
+    return Examples(rows, n, n_accepts), f"{n}:{digest}"
 
 
 def _with_features(rows: DataFrame, layout: InputLayout) -> DataFrame:
@@ -94,8 +90,3 @@ def _within_reach(field: StructField) -> str:
     if not is_floating(field):
         return name
     return f"if(abs({name}) > {FAR_OUT}, sign({name}) * {FAR_OUT}, {name}) AS {name}"
-
-
-def _partitions(rows: DataFrame, n_rows: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))

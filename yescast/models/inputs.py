@@ -133,7 +133,7 @@ class InputLayout:
 
     def vector(self, rows: DataFrame) -> Column:
         """The inputs of each of these rows as an array: bucketed, one-hot encoded and in this layout's order."""
-        return F.expr(f"array({', '.join(self.elements(rows.schema))})")
+        return F.expr(f"CAST(array({', '.join(self.elements(rows.schema))}) AS array<double>)")
 
     def align(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns, then the inputs as columns of their own, by name and in order."""

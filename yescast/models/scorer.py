@@ -30,8 +30,7 @@ class Calibration:
     candidate_id: int | None = None
 
     def __post_init__(self) -> None:
-        if self.method not in (ISOTONIC, CALIBRATED_CLASSIFIER):
-            raise ValueError(f"Unknown calibration {self.method!r}; choose {ISOTONIC} or {CALIBRATED_CLASSIFIER}")
+        require_known_calibration(self.method)
         if self.method == ISOTONIC and self.path and self.candidate_id is None:
             raise ValueError("Stored isotonic steps need a candidate_id")
 
@@ -72,6 +71,11 @@ class Scorer:
         return rated.withColumn("segment", tier(F.col("predicted_rate")))
 
 
+def require_known_calibration(method: str) -> None:
+    if method not in (ISOTONIC, CALIBRATED_CLASSIFIER):
+        raise ValueError(f"Unknown calibration {method!r}; choose {ISOTONIC} or {CALIBRATED_CLASSIFIER}")
+
+
 def calibrated_mean(members: Sequence[BoostedModel], scores: Sequence[Column]) -> Column:
     """The mean of the members' scores, each passed through its own sigmoid calibration."""
     pairs = zip(members, scores, strict=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from yescast.models.inputs import InputLayout
 from yescast.models.trees import LEAF, MAX_NODES, NODE, BoostedModel
 from yescast.runtime import collect_bounded, side_by_side, small_table, utc_now
-from yescast.schema import CLASSIFIER, FOLD, TABLE_SCHEMAS
+from yescast.schema import CLASSIFIER, FOLD, REGRESSOR, TABLE_SCHEMAS
 from yescast.sources.files import SharedPath
 from yescast.sources.tables import load_table, table_path
 
@@ -47,20 +47,20 @@ class ModelStore:
             for row in sorted(rows, key=lambda row: (row.saved_at, row.model_id))
         ]
 
-    def classifiers(self) -> list[BoostedModel]:
-        """The classifiers from the oldest to the served one."""
-        found = [model for model in self.listed if model.kind == CLASSIFIER]
-        if not found:
-            raise LookupError(f"No classifier in {self._folder}")
-        return found
+    def of_kind(self, kind: str) -> list[BoostedModel]:
+        """From the oldest to the one saved last; of two saved at once, the higher id counts as later."""
+        return [model for model in self.listed if model.kind == kind]
 
     def served(self) -> BoostedModel:
-        """The classifier saved last, the higher id winning a tie; or the store's only model, of any kind."""
-        return self.listed[0] if len(self.listed) == 1 else self.classifiers()[-1]
+        """The latest classifier, or in a store without any the latest regressor."""
+        models = self.of_kind(CLASSIFIER) or self.of_kind(REGRESSOR)
+        if not models:
+            raise LookupError(f"No model to serve in {self._folder}")
+        return models[-1]
 
     def calibrated_members(self) -> list[BoostedModel]:
         """The members of the stored calibrated classifier."""
-        return [model for model in self.listed if model.kind == FOLD and None not in (model.slope, model.intercept)]
+        return [model for model in self.of_kind(FOLD) if None not in (model.slope, model.intercept)]
 
     def load(self, *models: BoostedModel) -> list[BoostedModel]:
         """These listed models with their trees, from one scan."""

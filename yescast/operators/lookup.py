@@ -1,7 +1,7 @@
 """Joins by key. Keys compare exactly, and null matches nothing.
 
 No join here forces a broadcast of unchecked size. Each is shaped so that adaptive execution can split the
-partitions of a hot key.
+partitions of a hot key, and a key that is hot on both sides is salted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yescast.functions.sql_text import quoted
-from yescast.runtime import cut_lineage, small_table
+from yescast.runtime import cut_lineage, n_cores, small_table
 
 # Longer lists of values are joined instead of being written into the plan.
 MAX_LITERALS = 1000
@@ -20,6 +20,11 @@ MAX_LITERALS = 1000
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+# A key that multiplies rows more than this is joined in tiles, which grow only once there are plenty.
+MAX_FAN_OUT = 32
+TILE_ROWS = 500
+_BLOCKS_PER_CORE = 4
+
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, among which one key may be very frequent, to an aggregate with one row per key.
@@ -48,13 +53,44 @@ def keep_listed(rows: DataFrame, key: str, listed: DataFrame | Collection, *, me
     return attach(rows.where(column.isNotNull()), broadcast_if_small(keys) if measure else keys, key, "left_semi")
 
 
+def pair_up(found: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The inner join of ``rows`` with what was ``found`` for them, which is normally one row per key.
+
+    Spark judges skew by a join's input, and so misses a key whose rows multiply. Both sides of such a key are
+    dealt into blocks, and each combination of two blocks becomes a join key of its own.
+    """
+    column, cores = F.col(quoted(key)), n_cores(found.sparkSession)
+
+    def block_counts(side: DataFrame, name: str, min_rows: int) -> DataFrame:
+        sizes = side.where(column.isNotNull()).groupBy(column).agg(F.count("*").alias("_n")).where(f"_n > {min_rows}")
+        return sizes.select(column, F.expr(f"least(ceil(_n / {TILE_ROWS}), {_BLOCKS_PER_CORE * cores}) AS {name}s"))
+
+    crowded = block_counts(found, "_found_block", MAX_FAN_OUT)
+    if crowded.isEmpty():
+        return found.join(rows, key)
+    crowded = broadcast_if_small(crowded.join(block_counts(rows, "_row_block", 0), key))
+    tile = [key, "_found_block", "_row_block"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The checkpoint fixes the random deal, so that a task which is run again cannot deal differently.
+        dealt = cut_lineage(attach(side, crowded, key, "inner").withColumn(own, F.expr(f"floor(rand() * {own}s)")))
+        copies = dealt.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))")).drop(f"{own}s", f"{other}s")
+        # A fixed number of partitions keeps Spark from merging tiles again for their small input.
+        return copies.repartition(cores, *map(quoted, tile))
+
+    plain = attach(found, crowded, key, "left_anti").join(attach(rows, crowded, key, "left_anti"), key)
+    tiles = tiled(found, "_found_block", "_row_block").hint("merge")
+    tiles = tiles.join(tiled(rows, "_row_block", "_found_block"), tile)
+    return plain.unionByName(tiles.drop("_found_block", "_row_block"))
+
+
 def merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Every pair of rows with an equal key. Other columns that both sides have end in ``_x`` and ``_y``."""
     shared = set(left.columns) & set(right.columns) - {key}
     left = left.withColumnsRenamed({name: f"{name}_x" for name in shared})
     right = right.withColumnsRenamed({name: f"{name}_y" for name in shared})
     columns = left.columns + [name for name in right.columns if name != key]
-    return left.join(right, key).selectExpr(*map(quoted, columns))
+    return pair_up(right, left, key).selectExpr(*map(quoted, columns))
 
 
 def is_small(rows: DataFrame) -> bool:

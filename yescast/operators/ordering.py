@@ -1,17 +1,17 @@
 """Ranks and running aggregates for groups of any size.
 
 A window sends each group through one task. These operators cut every group into slices along its order, work
-on the slices in parallel, and pass only one summary row per slice through a per-group window.
+on the slices in parallel, and combine only one summary row per slice.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yescast.operators.lookup import broadcast_if_small
 from yescast.runtime import cut_lineage, small_table
 
 Fold = tuple[Callable[[str], Column], Column]
@@ -19,6 +19,9 @@ Fold = tuple[Callable[[str], Column], Column]
 # Up to this rank, Spark drops the rows that cannot make it before it shuffles a window's input.
 _WINDOW_LIMIT = 1000
 
+# Up to this many pairs of group and slice are numbered by a broadcast, which leaves the sorted rows in place.
+MAX_BROADCAST_RUNS = 50_000
+
 _COUNTER_SLICE_BITS = 16
 
 
@@ -38,21 +41,21 @@ def number_rows(ordered: DataFrame, groups: Sequence[str], name: str = "rank_no"
 
     A group's places run without gaps inside a slice, so its numbers there are those places plus one shift.
     """
+    placed = ordered.withColumn("_run", F.struct(*groups, "_slice"))
     runs = ordered.groupBy(*groups, "_slice").agg(F.max("_place").alias("_last"), F.count("*").alias("_n"))
-    if groups:
-        so_far = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice"))
-        run = F.struct(*groups, "_slice").alias("_run")
-        by_run = broadcast_if_small(runs.select(run, (so_far - F.col("_last")).alias("_shift")))
-        shifted = ordered.select("*", run).join(by_run, "_run")
+    fetched = runs.take(MAX_BROADCAST_RUNS + 1)
+    if len(fetched) <= MAX_BROADCAST_RUNS:
+        n_so_far, pairs = Counter(), []
+        for *group, slice_no, last, n in sorted(fetched, key=lambda run: run["_slice"]):
+            n_so_far[tuple(group)] += n
+            pairs.append(((*group, slice_no), n_so_far[tuple(group)] - last))
+        schema = f"_run {placed.schema['_run'].dataType.simpleString()}, _shift bigint"
+        shifts = F.broadcast(small_table(ordered.sparkSession, pairs, schema))
     else:
-        # With one run per partition they are few enough to add up here, which avoids a window without groups.
-        n_so_far, shifts = 0, []
-        for slice_no, last, n in sorted(runs.collect()):
-            n_so_far += n
-            shifts.append((slice_no, n_so_far - last))
-        by_slice = small_table(ordered.sparkSession, shifts, "_slice int, _shift bigint")
-        shifted = ordered.join(F.broadcast(by_slice), "_slice")
-    return shifted.withColumn(name, F.expr("_place + _shift")).drop("_run", "_slice", "_place", "_shift")
+        shift = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_last")
+        shifts = runs.select(F.struct(*groups, "_slice").alias("_run"), shift.alias("_shift"))
+    numbered = placed.join(shifts, "_run").withColumn(name, F.expr("_place + _shift"))
+    return numbered.drop("_run", "_slice", "_place", "_shift")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank_no") -> DataFrame:

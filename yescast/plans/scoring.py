@@ -9,11 +9,14 @@ from yescast.functions.rates import TIER_CEILINGS, hard_label, tier
 from yescast.functions.values import has_status
 from yescast.jobs import scoring
 from yescast.jobs.scoring import KEY
+from yescast.models.fitting import with_isotonic_knots
 from yescast.models.scorer import CALIBRATED_CLASSIFIER, ISOTONIC, Calibration, Scorer
-from yescast.models.store import ModelStore
+from yescast.models.store import ModelStore, publish_models
 from yescast.operators.lookup import attach
 from yescast.operators.ordering import first_per_group
+from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.runtime import cut_lineage, fresh_folder
+from yescast.schema import CLASSIFIER
 from yescast.sources.datasets import LOCAL, Source
 from yescast.sources.tables import load_table, table_path
 
@@ -56,6 +59,19 @@ def score_calibrated_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return Scorer.load(spark, data_dir, Calibration(CALIBRATED_CLASSIFIER)).rate(features)
 
 
+def recalibrate_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the served model with an isotonic calibration refitted on today's invitations, and score with that.
+
+    Acceptance drifts faster than a model needs retraining. One row per feature row that names a channel.
+    """
+    recipe = FeatureRecipe()
+    decided = training_rows(load_table(spark, data_dir, "invitations"), recipe)
+    model = with_isotonic_knots(Scorer.load(spark, data_dir).model, decided, recipe.label)
+    published = publish_models(spark, [model], fresh_folder(spark, "models"), "recalibrated_model")
+    features = load_table(spark, data_dir, "creator_features").where(F.col(KEY).isNotNull())
+    return Scorer.load(spark, published, Calibration(ISOTONIC)).rate(features)
+
+
 def campaign_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each campaign, the twenty of its channels that are most likely to accept."""
     members = load_table(spark, data_dir, "sponsorships").select("campaign_id", KEY).dropna().distinct()
@@ -99,7 +115,7 @@ def list_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How creators move between tiers from each older classifier to the served one, from one scan."""
     store, features = ModelStore(spark, data_dir), load_table(spark, data_dir, "creator_features")
-    models = store.load(*store.classifiers())
+    models = store.load(*store.of_kind(CLASSIFIER))
     rated = features.select(F.array(*(model.score(features) for model in models)).alias("rates"))
     moves = rated.select(
         F.element_at("rates", -1).alias("new_rate"),

@@ -80,6 +80,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy; while executors are still joining, the shuffle setting knows better."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before work that is dear per row: give all cores a share of a scan that is too small to occupy them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -88,9 +93,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Before a sketch: scan in a couple of tasks per core, because one task must merge a sketch from each."""
-    spark = rows.sparkSession
-    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.coalesce(2 * cores)
+    return rows.coalesce(2 * n_cores(rows.sparkSession))
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
