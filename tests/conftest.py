@@ -11,8 +11,8 @@ from tests.rough_tables import write_empty_tables, write_rough_tables
 from tests.support import treated_as_large
 from yescast.runtime import session_builder
 
-# The tests run thousands of tiny jobs, each with generated code of its own and a few helper processes.
-QUICK_START_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+# The tests run thousands of tiny jobs, each with generated code of its own.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+ExitOnOutOfMemoryError"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("yescast-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")

@@ -163,7 +163,14 @@ def test_tier_borders_belong_to_the_lower_tier(spark):
     assert_same_rows(rates.withColumn("segment", tier(F.col("rate"))), expected)
 
 
-@pytest.mark.parametrize("knots", [[(0.5, 0.3)], [(0.2, 0.1), (0.4, 0.25), (0.6, 0.25), (0.8, 0.9)]])
+@pytest.mark.parametrize(
+    "knots",
+    [
+        [(0.5, 0.3)],
+        [(0.2, 0.1), (0.4, 0.25), (0.6, 0.25), (0.8, 0.9)],
+        [(n / 2001, (n / 2001) ** 2) for n in range(1, 2000)],
+    ],
+)
 def test_interpolation_is_linear_between_knots_and_flat_beyond(spark, knots):
     scores = [n / 20 for n in range(21)]
     mapped = calibration.with_interpolation(small_table(spark, zip([*scores, None]), "x double"), "y", "x", knots)

@@ -80,7 +80,7 @@ def test_train_then_score_raw_files_with_the_published_model(spark, tiny_dir, tm
 @pytest.mark.parametrize("method", [ISOTONIC, CALIBRATED_CLASSIFIER])
 def test_a_calibration_published_with_a_weighted_model_restores_the_rates(spark, tiny_dir, tmp_path, method):
     config = TrainingConfig(
-        dataset=Source("LOCAL", f"{tiny_dir}/invitations.parquet"),
+        dataset=Source("REDSHIFT", query=f"SELECT * FROM parquet.`{tiny_dir}/invitations.parquet`"),
         publish_to=str(tmp_path),
         search=SearchSettings(n_trials=1, tree_limit=2, baseline=Hyperparameters(scale_pos_weight=10)),
         calibration=method,

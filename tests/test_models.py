@@ -89,8 +89,9 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, tiny_dir, monkeypatch)
         stored.load(stored.served())
 
 
-@pytest.mark.parametrize("rows_per_slice", [40, 100_000])
-def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions, rows_per_slice):
+@pytest.mark.parametrize("rows_per_slice", [1, 40, 100_000])
+def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions, monkeypatch, rows_per_slice):
+    monkeypatch.setattr("yescast.models.validation.MAX_SLICES", 100)
     models = [random_model(data.layout, [0, 1, 5, 5]), replace(random_model(data.layout, [2, 2]), base_margin=-800.0)]
     rows = data.train.rows.select("label", data.layout.vector(data.rows)).collect()
     expected = []

@@ -11,8 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan
-from yescast.functions.sql_text import double_array
 from yescast.operators import ordering
+from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.medians import with_earlier_median
 from yescast.runtime import small_table
 
@@ -67,10 +67,9 @@ def test_running_aggregates_equal_a_window(rows, inclusive):
     assert_same_rows(running, expected.collect())
 
 
-@pytest.mark.parametrize("cuts", [[], [3], [1, 1, 4], [0, 2, 4, 6], list(range(9))])
+@pytest.mark.parametrize("cuts", [[], [3], [1, 1, 4], [0, 2, 4, 6], list(range(9)), [n / 400 for n in range(3000)]])
 def test_cuts_passed_is_a_binary_search(spark, cuts):
-    values = spark.range(-1, 10).withColumn("cuts", F.expr(double_array(cuts)))
-    found = ordering.with_cuts_passed(values, "passed", "id", "cuts", len(cuts)).select("id", "passed")
+    found = with_cuts_passed(spark.range(-1, 10), "passed", F.col("id"), constant_array(spark, cuts), len(cuts))
     assert_same_rows(found, [(value, bisect.bisect(cuts, value)) for value in range(-1, 10)])
 
 

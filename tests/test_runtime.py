@@ -1,4 +1,4 @@
-"""The shared folder and the guards around small results."""
+"""The shared folder, lost executors, and the guards around small results."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.support import assert_same_rows
+from yescast.plans import evaluation, lists
 from yescast.runtime import CHECKPOINT_SETTING, collect_bounded, fresh_folder, shared_folder, side_by_side
 from yescast.sources.files import SharedPath
 
@@ -29,6 +31,18 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
         shared_folder(session_without_a_folder("yarn"))
 
 
+@pytest.mark.parametrize("plan", [evaluation.assign_tiers, evaluation.precision_recall_curve, lists.join_list_features])
+def test_results_that_rest_on_samples_or_salt_survive_a_lost_executor(spark, many_partitions, rough_dir, plan):
+    result = plan(spark, rough_dir)
+    before = result.collect()
+
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(rdd_id)
+    assert_same_rows(result, before)
+
+
 def test_a_result_that_is_not_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="More than 3 rows"):

@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(expression: str, name: str) -> str:
+    """An expression as the column ``name``.
+
+    An unchanged column gets no alias: each one can double the constraints that the optimizer keeps track of.
+    """
+    return expression if expression == quoted(name) else f"{expression} AS {quoted(name)}"
+
+
 def text_literal(text: str) -> str:
     """Any text, spelled as bytes so that no quote, backslash or ``${...}`` in it is interpreted."""
     return f"string(X'{text.encode().hex()}')"
@@ -55,4 +63,4 @@ def category_text(field: StructField) -> str:
     if isinstance(field.dataType, FractionalType):
         whole = f"try_cast({value} AS bigint)"
         return f"if({value} = {whole}, string({whole}), string({value}))"
-    return f"string({value})"
+    return value if isinstance(field.dataType, StringType) else f"string({value})"

@@ -12,7 +12,7 @@ from yescast.functions.rates import tier
 from yescast.models.scorer import Calibration, Scorer
 from yescast.operators.lookup import keep_listed, pair_up
 from yescast.operators.ordering import number_rows, sort_rows
-from yescast.runtime import cut_lineage
+from yescast.runtime import cut_lineage, together
 from yescast.sources import uploads as upload_format
 from yescast.sources.datasets import Source
 from yescast.sources.results import write_csv, write_ranked_csv
@@ -69,8 +69,11 @@ def score_uploads(uploads: DataFrame, features: DataFrame, scorer: Scorer, outpu
     """
     keys = upload_format.field_values(KEY).alias("keys")
     parsed = cut_lineage(upload_format.parse(uploads).select("upload_id", "file_name", "verdict", keys))
-    write_csv(parsed.drop("keys"), f"{output}/receipts")
-    scored = score_listed(parsed.select("upload_id", F.explode("keys").alias(KEY)), features, scorer)
+    scored, _ = together(
+        features.sparkSession,
+        lambda: score_listed(parsed.select("upload_id", F.explode("keys").alias(KEY)), features, scorer),
+        lambda: write_csv(parsed.drop("keys"), f"{output}/receipts"),
+    )
     return publish_ranking(scored, output, ["upload_id"], [F.desc("predicted_rate"), F.asc(KEY)])
 
 
@@ -119,5 +122,9 @@ def publish_ranking(scored: DataFrame, output: str, groups: Sequence[str], order
     The sort reads ``scored`` twice, so the scores in it should come from a checkpoint.
     """
     ordered = sort_rows(scored, groups, order)
-    write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS)
-    return number_rows(ordered, groups)
+    ranked, _ = together(
+        ordered.sparkSession,
+        lambda: number_rows(ordered, groups),
+        lambda: write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS),
+    )
+    return ranked

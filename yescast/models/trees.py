@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yescast.functions.rates import sigmoid
-from yescast.functions.sql_text import quoted
+from yescast.functions.sql_text import named
 from yescast.models.inputs import InputLayout
 from yescast.operators.calibration import Knots
 from yescast.schema import CLASSIFIER
@@ -92,7 +92,7 @@ class BoostedModel:
 def feature_columns(rows: DataFrame, models: Iterable[BoostedModel]) -> list[str]:
     """SQL for the named columns that ``growing_margins`` needs of these rows for all of these models."""
     sources = {name: sql for model in models for name, sql in model.layout.sources(rows.schema).items()}
-    return [f"{sql} AS {quoted(name)}" for name, sql in sources.items()] or ["0 AS _nothing"]
+    return [named(sql, name) for name, sql in sources.items()] or ["0 AS _nothing"]
 
 
 def leaf(value: float) -> tuple:

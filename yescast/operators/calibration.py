@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yescast.functions.sql_text import double_array
 from yescast.operators.columns import stack
 from yescast.operators.curves import counts_by_score
+from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.lookup import attach, is_small
-from yescast.operators.ordering import with_cuts_passed
 from yescast.runtime import collect_bounded, cut_lineage
 
 Knots = Sequence[tuple[float, float]]
@@ -24,6 +23,7 @@ MAX_KNOTS = 100_000
 
 _STEP_COLUMNS = ("min_prediction", "max_prediction", "n", "n_accepts")
 _SLICES_PER_MERGE = 256
+_POOLING_BATCH_ROWS = 65_536
 
 _MAX_NEWTON_PASSES = 200
 _NEWTON_TOLERANCE = 1e-10
@@ -64,16 +64,21 @@ def with_interpolation(rows: DataFrame, name: str, score: str, knots: Knots) ->
     """Add ``score`` mapped linearly between the knots, flat beyond them and unchanged without any."""
     if not knots:
         return rows.withColumn(name, F.col(score))
-    scores, rates = zip(*knots, strict=True)
-    rows = rows.withColumns({"_scores": F.expr(double_array(scores)), "_rates": F.expr(double_array(rates))})
-    progress = f"({score} - _scores[_at - 1]) / (_scores[_at] - _scores[_at - 1])"
+    scores, rates = (constant_array(rows.sparkSession, values) for values in zip(*knots, strict=True))
+    below, above = F.col("_passed") - 1, F.col("_passed")
+    neighbours = {
+        "_x0": F.get(scores, below),
+        "_x1": F.get(scores, above),
+        "_y0": F.get(rates, below),
+        "_y1": F.get(rates, above),
+    }
     rate = f"""
         CASE WHEN {score} IS NULL THEN NULL
-             WHEN _at = 0 THEN _rates[0]
-             WHEN _at = {len(knots)} THEN _rates[_at - 1]
-             ELSE least(_rates[_at - 1] + {progress} * (_rates[_at] - _rates[_at - 1]), _rates[_at]) END"""
-    placed = with_cuts_passed(rows, "_at", score, "_scores", len(knots))
-    return placed.withColumn(name, F.expr(rate)).drop("_scores", "_rates", "_at")
+             WHEN _x0 IS NULL THEN _y1
+             WHEN _x1 IS NULL THEN _y0
+             ELSE least(_y0 + ({score} - _x0) / (_x1 - _x0) * (_y1 - _y0), _y1) END"""
+    placed = with_cuts_passed(rows, "_passed", F.col(score), scores, len(knots)).withColumns(neighbours)
+    return placed.withColumn(name, F.expr(rate)).drop("_passed", *neighbours)
 
 
 def fit_sigmoid(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -102,13 +107,13 @@ def fit_sigmoid(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _pool_violators(table: pa.Table) -> pa.Table:
     """Merge neighbouring steps until their rates rise strictly, comparing them as exact fractions."""
-    table = table.sort_by("min_prediction")
     steps = []
-    for low, high, n, accepts in zip(*(table[name].to_numpy().tolist() for name in _STEP_COLUMNS), strict=True):
-        while steps and steps[-1][3] * n >= accepts * steps[-1][2]:
-            low, _, n_below, accepts_below = steps.pop()
-            n, accepts = n + n_below, accepts + accepts_below
-        steps.append((low, high, n, accepts))
+    for batch in table.select(_STEP_COLUMNS).sort_by("min_prediction").to_batches(_POOLING_BATCH_ROWS):
+        for low, high, n, accepts in zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True):
+            while steps and steps[-1][3] * n >= accepts * steps[-1][2]:
+                low, _, n_below, accepts_below = steps.pop()
+                n, accepts = n + n_below, accepts + accepts_below
+            steps.append((low, high, n, accepts))
     keys = table.drop_columns(list(_STEP_COLUMNS)).slice(0, len(steps))
     columns = [*keys.columns, *map(pa.array, zip(*steps, strict=True))]
     return pa.table(columns, names=[*keys.column_names, *_STEP_COLUMNS])

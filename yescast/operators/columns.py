@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from yescast.functions.sql_text import present_value, quoted
+from yescast.functions.sql_text import named, present_value
 
 
 def require_unique_columns(rows: DataFrame) -> None:
@@ -27,7 +27,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """The same rows with every NaN as null."""
-    return rows.selectExpr(*(f"{present_value(field)} AS {quoted(field.name)}" for field in rows.schema))
+    return rows.selectExpr(*(named(present_value(field), field.name) for field in rows.schema))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -9,14 +9,15 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yescast.functions.metrics import Objective, metrics, tallies
 from yescast.functions.sql_text import double_array
 from yescast.functions.values import is_finite
+from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.lookup import attach, broadcast_if_small
-from yescast.operators.ordering import with_cuts_passed, with_running
+from yescast.operators.ordering import with_running
 from yescast.operators.sampling import random_sample
 from yescast.runtime import in_few_tasks
 
@@ -50,12 +51,9 @@ def counts_by_score(labelled: DataFrame, groups: Sequence[str]) -> tuple[DataFra
     if n_slices > 1:
         sample = random_sample(labelled.selectExpr("-prediction"), _SAMPLE_PER_SLICE * n_slices, n_rows=n_rows)
         cuts = np.unique(np.sort(sample.toArrow()[0])[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE])
-    counts = labelled.groupBy(*groups, "prediction").agg(
-        F.expr("sum(is_accept) AS accepts"),
-        F.expr("sum(1 - is_accept) AS declines"),
-        F.expr(f"{double_array(cuts)} AS cuts"),
-    )
-    return with_cuts_passed(counts, "slice_no", "-prediction", "cuts", len(cuts)).drop("cuts"), len(cuts) + 1
+    counts = labelled.groupBy(*groups, "prediction").agg(*_label_counts())
+    borders = constant_array(labelled.sparkSession, cuts)
+    return with_cuts_passed(counts, "slice_no", -F.col("prediction"), borders, len(cuts)), len(cuts) + 1
 
 
 def threshold_counts(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -119,9 +117,9 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     cuts = in_few_tasks(labelled.where("is_accept = 1")).groupBy("group").agg(sketch)
     rows = attach(labelled, broadcast_if_small(cuts), "group")
     bins = (
-        with_cuts_passed(rows, "passed", "prediction", "cuts", _ESTIMATE_PARTS + 1)
+        with_cuts_passed(rows, "passed", F.col("prediction"), F.col("cuts"), _ESTIMATE_PARTS + 1)
         .groupBy("group", "passed", F.expr("get(cuts, passed - 1) <=> prediction AS on_cut"))
-        .agg(F.expr("sum(is_accept) AS accepts"), F.expr("sum(1 - is_accept) AS declines"))
+        .agg(*_label_counts())
     )
     from_top = Window.partitionBy("group").orderBy(F.desc("passed"), "on_cut")
     best, worst = "try_divide(tp, tp + fp - declines)", "(tp - accepts + 1) / (tp - accepts + 1 + fp)"
@@ -136,3 +134,7 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
         .select("group.*", "n", "n_accepts", *metrics("average_precision"))
         .withColumnRenamed("average_precision", "average_precision_estimate")
     )
+
+
+def _label_counts() -> list[Column]:
+    return [F.expr("sum(is_accept) AS accepts"), F.expr("sum(1 - is_accept) AS declines")]

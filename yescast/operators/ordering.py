@@ -125,15 +125,3 @@ def with_running_by_counter(
     """``with_running`` along an integer that is unique in its group, which bounds a slice at 65,536 rows."""
     sliced = rows.withColumn("_slice", F.shiftright(counter, _COUNTER_SLICE_BITS))
     return with_running(sliced, groups, "_slice", F.col(counter), folds, inclusive=inclusive).drop("_slice")
-
-
-def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
-    """Add how many elements of the ascending array column ``cuts`` are at most ``value``.
-
-    This is a binary search with one projection per step, which keeps it inside generated code.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn(name, F.expr(f"{name} + if(get({cuts}, {name} + {step - 1}) <= {value}, {step}, 0)"))
-    return rows

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yescast.functions.sql_text import category_text, present_value, quoted
+from yescast.functions.sql_text import category_text, named, present_value, quoted
 from yescast.operators.categories import Sizes, top_values, with_buckets
 from yescast.operators.columns import require_columns, require_unique_columns
 from yescast.schema import CATEGORIES, FLAGS
@@ -56,10 +56,6 @@ def prepare(dataset: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     rows = training_rows(dataset, recipe)
     if recipe.bucket_sizes:
         rows = with_buckets(rows, top_values(rows, recipe.bucket_sizes), recipe.bucket_sizes)
-    return rows.selectExpr(
-        *(
-            f"{(category_text if column.name in recipe.flags else present_value)(column)} AS {quoted(column.name)}"
-            for column in rows.schema
-            if column.name not in recipe.drop
-        )
-    )
+    kept = [column for column in rows.schema if column.name not in recipe.drop]
+    values = (category_text(column) if column.name in recipe.flags else present_value(column) for column in kept)
+    return rows.selectExpr(*(named(value, column.name) for value, column in zip(values, kept, strict=True)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yescast.functions.formats import row_count_line
 from yescast.operators.profile import profile
 from yescast.operators.sampling import SAMPLE_ROWS, random_sample
-from yescast.runtime import cut_lineage
+from yescast.runtime import cut_lineage, together
 
 TAIL_ROWS = 5
 SEPARATOR = "..."
@@ -66,9 +66,14 @@ def summarise_sample(rows: DataFrame, schema: str, table: str, size: int = SAMPL
 
 def summarise_whole(rows: DataFrame, schema: str, table: str, columns: Sequence[str], latest_by: str) -> TableSummary:
     """Summarise some columns over all rows, showing the rows that come last by ``latest_by`` and then by value."""
-    count = row_count(rows, schema, table).first()
-    latest = rows.orderBy(*map(F.desc, [latest_by, *columns])).limit(TAIL_ROWS).select(*columns).collect()
-    return TableSummary(*count, latest[::-1], _column_figures(rows.select(*columns)))
+    latest = rows.orderBy(*map(F.desc, [latest_by, *columns])).limit(TAIL_ROWS).select(*columns)
+    count, tail, figures = together(
+        rows.sparkSession,
+        row_count(rows, schema, table).first,
+        latest.collect,
+        lambda: _column_figures(rows.select(*columns)),
+    )
+    return TableSummary(*count, tail[::-1], figures)
 
 
 def _column_figures(rows: DataFrame) -> list[Row]:

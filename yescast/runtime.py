@@ -121,6 +121,11 @@ def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
         return [call.result() for call in calls]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Take independent steps side by side and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def utc_now() -> datetime:
     """The present moment in the form of the tables' timestamps: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
