@@ -48,6 +48,7 @@ class TrainingSet:
     def build(
         cls, dataset: DataFrame, recipe: FeatureRecipe, test_share: float = TEST_SHARE, seed: int = SEED
     ) -> TrainingSet:
+        """Filter, encode and split a raw dataset. The buckets are learned from the rows of both sides."""
         rows = training_rows(dataset, recipe)
         layout = learn_layout(rows, recipe)
         features = [rows.schema[name] for name in layout.sources(rows.schema)]

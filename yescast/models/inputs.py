@@ -68,10 +68,12 @@ class InputLayout:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> InputLayout:
+        """The layout that a ``model_inputs`` table describes."""
         rows = sorted(collect_bounded(table, MAX_INPUTS, "model inputs"), key=lambda row: row.input_no)
         return cls(tuple(ModelInput(row.input_name, row.feature, row.category_value) for row in rows))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """This layout as a ``model_inputs`` table."""
         rows = ((input_no, *item) for input_no, item in enumerate(self.inputs))
         return small_table(spark, rows, TABLE_SCHEMAS["model_inputs"])
 

@@ -21,6 +21,7 @@ _SKETCH_BITS = 14
 
 
 def is_mostly_empty() -> Column:
+    """Of the counts ``n_empty`` and ``n``, compared in whole numbers so that exactly 95% is not flagged."""
     return F.expr(f"n_empty * 100 > n * {MOSTLY_EMPTY_PERCENT}")
 
 

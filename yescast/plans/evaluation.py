@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yescast.functions.metrics import (
-    CLASSIFIER_OBJECTIVES,
-    REGRESSOR_OBJECTIVES,
-    Objective,
-    find_objective,
-    metrics,
-    tallies,
-)
+from yescast.functions.metrics import CLASSIFIER_OBJECTIVES, REGRESSOR_OBJECTIVES, find_objective, metrics, tallies
 from yescast.functions.rates import tier
 from yescast.functions.values import nan_to_null
 from yescast.models.store import ModelStore
@@ -25,7 +16,7 @@ from yescast.operators.categories import top_values, with_buckets
 from yescast.operators.lookup import attach
 from yescast.operators.ordering import with_rank
 from yescast.operators.preparation import FeatureRecipe, training_rows
-from yescast.operators.selection import QualityGate, select_models
+from yescast.operators.selection import QualityGate, score_objectives, select_models
 from yescast.runtime import fresh_folder, spread
 from yescast.schema import CLASSIFIER
 from yescast.sources.tables import load_table, store, table_path
@@ -59,16 +50,12 @@ def regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objective_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's score under every objective that its model type allows, with the direction."""
-
-    def scored(objectives: Iterable[Objective]) -> str:
-        row = "struct('{0.name}' AS objective, '{0.direction}' AS direction, {0.metric} AS score)"
-        return f"array({', '.join(map(row.format, objectives))})"
-
-    names = (objective.metric for objective in CLASSIFIER_OBJECTIVES + REGRESSOR_OBJECTIVES)
-    scores = curves.ranking_tallies(_labelled(spark, data_dir), CANDIDATE).select(*CANDIDATE, *metrics(*names))
-    by_type = f"if(model_type = '{CLASSIFIER}', {scored(CLASSIFIER_OBJECTIVES)}, {scored(REGRESSOR_OBJECTIVES)})"
-    candidates = load_table(spark, data_dir, "candidate_models")
-    return scores.join(candidates, "candidate_id").selectExpr(*CANDIDATE, f"inline({by_type})")
+    return score_objectives(
+        _labelled(spark, data_dir),
+        load_table(spark, data_dir, "candidate_models"),
+        for_classifiers=[objective.name for objective in CLASSIFIER_OBJECTIVES],
+        for_regressors=[objective.name for objective in REGRESSOR_OBJECTIVES],
+    )
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ def watch_uploads(spark: SparkSession, config: ScoringConfig, interval: str | No
 
 
 def upload_scores_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The ranked rows of all uploads scored so far."""
     return MergedTable(spark, folder, f"upload_id bigint, rank_no bigint, {_SCORE_SCHEMA}")
 
 
@@ -58,6 +59,7 @@ def start_scoring_uploads(
 
 
 def entry_scores_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One row per list entry so far and feature row of its channel."""
     return MergedTable(spark, folder, f"entry_id bigint, list_id bigint, {_SCORE_SCHEMA}")
 
 
@@ -74,6 +76,7 @@ def start_scoring_entries(
 
 
 def daily_tiers_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One row per day and tier; each batch stores what it adds to them."""
     schema = "invite_date date, segment string, n_invitations bigint, expected_accepts double"
     return MergedTable(spark, folder, schema, _add_up_days)
 

@@ -24,6 +24,7 @@ _newest_features = greatest_per_key(["channel_id"], "refreshed_at")
 
 
 def current_features_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One feature row per channel, ready for scoring."""
     return MergedTable(spark, folder, TABLE_SCHEMAS["creator_features"], _newest_features)
 
 
@@ -35,6 +36,7 @@ def start_keeping_features(features: DataFrame, folder: str, interval: str | Non
 
 
 def best_trials_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One row per study; a stored best gives way only to a better trial."""
     schema = "study_id bigint, objective string, n_counted bigint, trial_id bigint, trial_no int, score double"
     return MergedTable(spark, folder, schema, _best_of_studies)
 
@@ -47,6 +49,7 @@ def start_keeping_best_trials(trials: DataFrame, folder: str, interval: str | No
 
 
 def classifier_scores_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One row per candidate, as the stream's state last had it."""
     schema = (
         "candidate_id bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
         "precision double, recall double, f_beta double, passes_gate boolean"
@@ -69,6 +72,7 @@ def start_judging_classifiers(
 
 
 def load_profile_table(spark: SparkSession, folder: str) -> MergedTable:
+    """One row per load date and column, as the stream's state last had it."""
     schema = "load_date date, column_name string, n bigint, n_empty bigint, is_mostly_empty boolean"
     return MergedTable(spark, folder, schema, greatest_per_key(["load_date", "column_name"], BATCH_ID))
 
