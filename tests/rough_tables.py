@@ -81,6 +81,16 @@ def write_empty_tables(source: Path, target: Path) -> None:
         pq.write_table(table if name in MODEL_TABLES else table.slice(0, 0), target / f"{name}.parquet")
 
 
+def write_lone_model_tables(source: Path, target: Path) -> None:
+    """Copy the tables, but of the stored models only one classifier, and that without its calibration."""
+    for name in (*GROWING_TABLES, *MODEL_TABLES):
+        table = pq.read_table(source / f"{name}.parquet")
+        if name == "stored_models":
+            classifier = next(model for model in table.to_pylist() if model["kind"] == "CLASSIFIER")
+            table = pa.Table.from_pylist([classifier | {"knots": []}], table.schema)
+        pq.write_table(table, target / f"{name}.parquet")
+
+
 def _odd_value(field: pa.Field, chance: random.Random):
     if chance.random() < 0.4:
         return None

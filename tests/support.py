@@ -57,18 +57,22 @@ def executed_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+    """Change settings for the length of the block; None unsets one."""
+
+    def apply(wanted: dict[str, object]) -> None:
+        for key, value in wanted.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 @contextmanager
 def treated_as_large(spark: SparkSession) -> Iterator[None]:

@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, query, read_csv_folder
+from tests.rough_tables import write_lone_model_tables
+from tests.support import assert_matches_sql, assert_same_rows, query, read_csv_folder
 from yescast.cli import main
 from yescast.config import load_config
 from yescast.jobs import scoring
@@ -21,6 +22,8 @@ from yescast.models.scorer import CALIBRATED_CLASSIFIER, ISOTONIC, Calibration,
 from yescast.models.search import SearchSettings
 from yescast.operators.calibration import fit_isotonic
 from yescast.operators.ordering import sort_rows
+from yescast.plans import scoring as scoring_plans
+from yescast.plans import scoring_sql
 from yescast.plans.lists_sql import VALIDATE_UPLOADS_SQL
 from yescast.runtime import small_table
 from yescast.sources.catalog import fresh_schema
@@ -172,6 +175,13 @@ def test_both_csv_writers_keep_order_and_awkward_text(spark, many_partitions, tm
         write_ranked_csv(ordered, str(tmp_path / "out"), ["list_id"], ["text", "n"])
 
 
+@pytest.mark.parametrize("name", ["score_lists_isotonic_job", "score_calibrated_classifier", "compare_model_tiers"])
+def test_scoring_with_a_store_that_has_no_calibration_and_no_older_model(spark, tiny_dir, tmp_path, name):
+    write_lone_model_tables(Path(tiny_dir), tmp_path)
+    result = getattr(scoring_plans, name)(spark, str(tmp_path))
+    assert_matches_sql(result, str(tmp_path), getattr(scoring_sql, f"{name.upper()}_SQL"))
+
+
 def test_scoring_loads_a_fitted_isotonic_calibration(spark, tiny_dir, tmp_path):
     features, path = load_table(spark, tiny_dir, "creator_features"), str(tmp_path / "steps")
     raw = Scorer.load(spark, tiny_dir).rate(features)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -22,7 +25,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+    with _local_state_partitions(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -37,3 +41,19 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates()
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with one partition per core if the session is local and sets no number itself.
+
+    Adaptive execution never merges state partitions, so the default would commit 200 stores for every batch.
+    """
+    if not spark.sparkContext.master.startswith("local") or spark.conf.get(_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
