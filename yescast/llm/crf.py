@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from yescast.llm.shards import Words, byte_class, opens_run
+from yescast.llm.shards import Words, byte_class, lockstep, opens_run
 
 # A label depends on its own token and on this many to either side.
 CONTEXT = 2
@@ -100,18 +100,6 @@ def _attributes(words: Words, cue_groups: Sequence[str]) -> tuple[np.ndarray, ..
     )
 
 
-def lockstep(places: np.ndarray) -> list[np.ndarray]:
-    """Take runs of consecutive places as chains, and list for every step the rows that the chains have reached.
-
-    Longer chains come first, so those that go on are always at the front of a step.
-    """
-    starts = np.flatnonzero(opens_run(places - np.arange(len(places))))
-    lengths = np.diff(starts, append=len(places))
-    starts = starts[np.argsort(-lengths)]
-    n_longer = len(starts) - np.cumsum(np.bincount(lengths))[:-1]
-    return [starts[:n] + step for step, n in enumerate(n_longer)]
-
-
 def viterbi(scores: np.ndarray, places: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best labelling of every chain, each taken to stand between two tokens that are outside.
 
