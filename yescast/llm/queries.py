@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from yescast.llm.corpus import load_corpus_table
 from yescast.llm.decontamination import find_overlaps
+from yescast.llm.language_model import fit_and_score
+from yescast.llm.licenses import scan_licenses
 from yescast.llm.mixing import plan_mix
 from yescast.llm.near_duplicates import Similarity, cluster_near_duplicates
 from yescast.llm.personal_data import PATTERNS, find_personal_data, train_tagger
 from yescast.llm.personal_examples import starter_examples
 from yescast.llm.quality import assess_quality
+from yescast.llm.toxicity import learn_insults, score_toxicity
+from yescast.llm.url_filter import UrlRule, judge_urls, page_outcomes
+
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+TOXIC_FROM = 0.3
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +83,42 @@ def rotating_weights(sources: Sequence[str | None]) -> list[int]:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and how many of its words the standard mix takes."""
     return plan_mix(load_corpus_table(spark, data_dir, "documents"), rotating_weights).usage()
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its confirmed licenses, their most restrictive terms, and every notice as JSON."""
+    scanned = scan_licenses(load_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.selectExpr(
+        "doc_id",
+        "bigint(size(notices)) AS n_notices",
+        "array_join(licenses, ',') AS licenses",
+        "terms",
+        "to_json(notices) AS notices",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under models of single words and of trigrams. A fifth is held out."""
+    held_out = _fold(5) == 1
+    scores = fit_and_score(load_corpus_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its verdict by ``URL_RULES``, or else by how much of its host's content the quality rules reject."""
+    pages = load_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages.select("page_id", "url"), page_outcomes(pages), URL_RULES).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity and whether that is too high. The labels of a quarter are held out."""
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(4) == 2
+    scored = score_toxicity(docs.select("doc_id", "text"), learn_insults(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.size("clauses").alias("n_clauses"))
+
+
+def _fold(n_folds: int) -> Column:
+    """A document's fold, which depends on its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
