@@ -6,8 +6,8 @@
 4. Where a bucket's other members still lie in several components, they are compared across components, in tiles
    of bounded size. So no link inside a bucket is lost, and no bucket is capped or held by one task.
 
-A comparison is made on the sketches first. Only pairs that might reach the threshold are written out, and those
-are decided on their full shingle sets.
+Every comparison is made on the sketches first, and what might reach the threshold is decided on the full shingle
+sets. A tile never writes out its pairs: only the members whose texts it needs, and then the components it joins.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,9 +29,13 @@ from yescast.llm.shards import SHARD_BYTES, bounded_slices, per_text, struct_of,
 from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.runtime import cut_lineage
 
-# A tile compares two blocks of about this many members of a bucket.
+# A tile compares two blocks of a bucket. A block has about this many members, or fewer with this many shingles.
 BLOCK_MEMBERS = 128
+BLOCK_SHINGLES = 250_000
+
+_TILE = ("bucket", "low", "high")
 _PAIRS_AT_ONCE = 30_000
+_SHINGLES_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,13 @@ class Similarity:
     def threshold(self) -> float:
         return self.min_percent / 100
 
+    @property
+    def band_width(self) -> int:
+        return band_width(self.threshold, self.max_miss)
+
+    def is_reached(self, n_shared: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
+        return 100 * n_shared >= self.min_percent * (size_sums - n_shared)
+
 
 def cluster_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, block_members: int = BLOCK_MEMBERS
@@ -86,9 +98,9 @@ def _cluster(docs: DataFrame, similarity: Similarity, block_members: int) -> Dat
     sketches = cut_lineage(linkable.drop("digest").join(involved, "doc_id", "left_semi"))
     texts = cut_lineage(docs.join(involved, "doc_id", "left_semi"))
 
-    stars = connected_components(_confirm(_pivot_candidates(members, sketches, similarity), texts, similarity))
-    tiles = _tiles(_with_component(members.drop("pivot"), stars, "doc_id"), sketches, block_members)
-    stars = connected_components(stars.union(_confirm(_tile_candidates(tiles, similarity), texts, similarity)))
+    stars = connected_components(_confirm_pairs(_pivot_candidates(members, sketches, similarity), texts, similarity))
+    suspects = _suspects(_tiles(members.drop("pivot"), stars, sketches, block_members), similarity)
+    stars = connected_components(stars.union(_confirm_in_tiles(suspects, texts, similarity)))
 
     originals = sketched.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     labelled = _with_component(originals.withColumn("pivot", F.coalesce("pivot", "doc_id")), stars, "pivot")
@@ -105,10 +117,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    width = band_width(similarity.threshold, similarity.max_miss)
-
     def bands(registers: pa.Array) -> pa.Array:
-        keys = band_keys(_as_registers(registers), width)
+        keys = band_keys(_as_registers(registers), similarity.band_width)
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(pa.list_(pa.int64()))
 
     return sketches.select("doc_id", F.explode(F.arrow_udf(bands, "array<bigint>")("registers")).alias("bucket"))
@@ -145,72 +155,106 @@ def _pivot_candidates(members: DataFrame, sketches: DataFrame, similarity: Simil
     return pairs.where(test).select("a", "b")
 
 
-def _tiles(members: DataFrame, sketches: DataFrame, block_members: int) -> DataFrame:
+def _confirm_pairs(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates (a, b) whose full shingle sets reach the threshold."""
+
+    def linked(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
+        parts = bounded_slices(pc.binary_length(texts_a).to_numpy(), SHARD_BYTES)
+        return pa.array(np.concatenate([_are_linked(texts_a[part], texts_b[part], similarity) for part in parts]))
+
+    return _with_both_ends(candidates, texts).where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b")
+
+
+def _are_linked(texts_a: pa.Array, texts_b: pa.Array, similarity: Similarity) -> np.ndarray:
+    texts = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
+    sets = ShingleSets.of(texts.dictionary, similarity.shingle_words)
+    pairs = texts.indices.to_numpy().reshape(2, -1).T
+    n_shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.tolist()])
+    return similarity.is_reached(n_shared, sets.sizes[pairs].sum(axis=1))
+
+
+def _tiles(members: DataFrame, stars: DataFrame, sketches: DataFrame, block_members: int) -> DataFrame:
     """The buckets that span several components, as one row per pair of blocks with the members of both.
 
     A bucket's largest component gets blocks of its own, which are never paired with each other. A group of
     copies with a few strangers among them therefore costs linear work.
     """
-    parts = members.groupBy("bucket", "component_id").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("n"), F.expr("max(struct(count, component_id)) AS top"))
-    mixed = buckets.where("n > top.count").selectExpr(
+    room = f"least(1 + n_shingles * {block_members} DIV {BLOCK_SHINGLES}, {block_members}) AS room"
+    members = members.join(_with_component(sketches.selectExpr("doc_id", room), stars, "doc_id"), "doc_id")
+    parts = members.groupBy("bucket", "component_id").agg(F.sum("room").alias("room"))
+    buckets = parts.groupBy("bucket").agg(F.expr("sum(room) AS room"), F.expr("max(struct(room, component_id)) AS top"))
+    mixed = buckets.where("room > top.room").selectExpr(
         "bucket",
         "top.component_id AS largest",
-        f"ceil((n - top.count) / {block_members}) AS n_minor",
-        f"ceil(top.count / {block_members}) AS n_major",
+        f"ceil((room - top.room) / {block_members}) AS n_minor",
+        f"ceil(top.room / {block_members}) AS n_major",
     )
     block = "if(component_id = largest, n_minor + pmod(xxhash64(doc_id), n_major), pmod(xxhash64(doc_id), n_minor))"
     partners = "sequence(0, n_minor + if(component_id = largest, 0, n_major) - 1)"
     dealt = attach(members, mixed, "bucket", "inner").join(sketches, "doc_id")
     dealt = dealt.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-    tile = ["bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+    dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     member = F.struct("doc_id", "component_id", "block", "n_shingles", "registers")
-    return dealt.groupBy(*tile).agg(F.collect_list(member).alias("members")).selectExpr("low = high AS own", "members")
+    return dealt.groupBy(*_TILE).agg(F.collect_list(member).alias("members"))
+
 
+def _suspects(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile, the members whose sketches suggest a link to another component, as (doc_id, component_id)."""
 
-def _tile_candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["members"].value_lengths().to_numpy() ** 2 // 2, _PAIRS_AT_ONCE):
-                yield _compare_in_tiles(batch[part], similarity.threshold)
+                yield _screen_tiles(batch[part], similarity)
 
-    id_type = tiles.schema["members"].dataType.elementType["doc_id"].dataType.simpleString()
-    return tiles.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+    schema = tiles.select(*_TILE, F.inline("members")).select(*_TILE, "doc_id", "component_id").schema
+    return tiles.mapInArrow(screen, schema.toNullable())
 
 
-def _compare_in_tiles(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    *numbers, registers = tiles["members"].flatten().flatten()
-    ids, components, blocks, sizes = (column.to_numpy(zero_copy_only=False) for column in numbers)
-    n_members = tiles["members"].value_lengths().to_numpy()
-    tile_nos, places = unroll(n_members)
+def _screen_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    members, n_members = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
+    components, blocks, sizes = (np.asarray(members.field(name)) for name in ("component_id", "block", "n_shingles"))
+    registers, (tile_nos, places) = _as_registers(members.field("registers")), unroll(n_members)
+    buckets, lows, highs = (tiles[name].to_numpy()[tile_nos] for name in _TILE)
     a, ahead = unroll(n_members[tile_nos] - places - 1)
     b = a + ahead + 1
 
-    belongs_here = tiles["own"].to_numpy(zero_copy_only=False)[tile_nos[a]] | (blocks[a] != blocks[b])
-    undecided = belongs_here & (components[a] != components[b])
-    a, b, registers = a[undecided], b[undecided], _as_registers(registers)
-    promising = may_reach(registers[a], registers[b], sizes[a], sizes[b], threshold)
-    a, b = ids[a[promising]], ids[b[promising]]
-    ends = [pa.array(end, numbers[0].type) for end in (np.maximum(a, b), np.minimum(a, b))]
-    return pa.record_batch(ends, names=["a", "b"])
-
-
-def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates (a, b) whose full shingle sets reach the threshold."""
-
-    def linked(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-        parts = bounded_slices(pc.binary_length(texts_a).to_numpy(), SHARD_BYTES)
-        return pa.array(np.concatenate([_are_linked(texts_a[part], texts_b[part], similarity) for part in parts]))
-
-    return _with_both_ends(candidates, texts).where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b")
-
-
-def _are_linked(texts_a: pa.Array, texts_b: pa.Array, similarity: Similarity) -> np.ndarray:
-    texts = pa.concat_arrays([texts_a, texts_b]).dictionary_encode()
-    sets = ShingleSets.of(texts.dictionary, similarity.shingle_words)
-    pairs = texts.indices.to_numpy().reshape(2, -1).T
-    n_shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.tolist()])
-    return 100 * n_shared >= similarity.min_percent * (sets.sizes[pairs].sum(axis=1) - n_shared)
+    undecided = (components[a] != components[b]) & ((lows == highs)[a] | (blocks[a] != blocks[b]))
+    a, b, keys = a[undecided], b[undecided], band_keys(registers, similarity.band_width)
+    # A pair that shares several buckets is left to the first of them.
+    is_first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == buckets[a]
+    a, b = a[is_first], b[is_first]
+    promising = may_reach(registers[a], registers[b], sizes[a], sizes[b], similarity.threshold)
+    columns = [buckets, lows, highs, members.field("doc_id"), members.field("component_id")]
+    return pa.record_batch(columns, [*_TILE, "doc_id", "component_id"]).take(np.union1d(a[promising], b[promising]))
+
+
+def _confirm_in_tiles(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (a, b) between components, by full shingle sets. Each tile gives just enough to join what it joins."""
+
+    def join_components(tile: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(tile["text"].combine_chunks(), similarity.shingle_words)
+        components, own = np.unique(tile["component_id"], return_inverse=True)
+        linked = similarity.is_reached(_shared_counts(sets), sets.sizes + sets.sizes[:, None]) | (own == own[:, None])
+        labels = own
+        while ((lowered := np.where(linked, labels, len(own)).min(axis=1)) < labels).any():
+            labels = lowered
+        ends = components[np.unique(np.stack([own, labels])[:, own != labels], axis=1)]
+        return pa.table([pa.array(end, tile["component_id"].type) for end in ends], ["a", "b"])
+
+    schema = texts.selectExpr("doc_id AS a", "doc_id AS b").schema.toNullable()
+    return suspects.join(texts, "doc_id").groupBy(*_TILE).applyInArrow(join_components, schema)
+
+
+def _shared_counts(sets: ShingleSets) -> np.ndarray:
+    """The sizes of all intersections, as the product of the sets' incidence matrix with itself."""
+    set_nos, (shingle_nos, shingles) = unroll(sets.sizes)[0], pd.factorize(sets.hashes)
+    counts = np.zeros((len(sets.sizes),) * 2, np.int64)
+    for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        inside = shingle_nos // _SHINGLES_AT_ONCE == start // _SHINGLES_AT_ONCE
+        incidence = np.zeros((len(counts), min(_SHINGLES_AT_ONCE, len(shingles) - start)), np.float32)
+        incidence[set_nos[inside], shingle_nos[inside] - start] = 1
+        counts += (incidence @ incidence.T).astype(np.int64)
+    return counts
 
 
 def _as_bytes(matrix: np.ndarray) -> pa.Array:
