@@ -54,12 +54,14 @@ def test_pairs_exactly_at_the_threshold_meet_in_a_band_and_pass_the_estimate(siz
     assert not may_reach(*sketched_pairs(100, size, size // 3), 0.8).any()
 
 
-def test_components_of_chains_stars_and_a_random_graph(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_of_chains_stars_and_a_random_graph(spark, links_per_task):
     draw = random.Random(0)
     links = [*pairwise(range(150)), *pairwise(draw.sample(range(200, 400), 200)), *((599, n) for n in range(400, 599))]
     links += [(draw.randrange(600, 900), draw.randrange(600, 900)) for _ in range(200)]
     expected = [(node, root) for node, root in smallest_reachable(range(900), links).items() if node != root]
-    assert_same_rows(connected_components(small_table(spark, links, "a bigint, b bigint")), expected)
+    scattered = small_table(spark, links, "a bigint, b bigint").repartition(16)
+    assert_same_rows(connected_components(scattered, links_per_task), expected)
 
 
 def test_groups_match_brute_force(spark, many_partitions):
@@ -71,8 +73,9 @@ def test_groups_match_brute_force(spark, many_partitions):
 
 
 def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_buckets", lambda sketches, _: sketches.selectExpr("doc_id", "0L AS bucket"))
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda registers, _: np.zeros((len(registers), 1), np.int64))
     texts = [prose(100, 9), *drifting_copies(60, 3), *drifting_copies(30, 4)]
+    texts += [numbered("long", 0, 16_004), numbered("long", 0, 20_004), numbered("long", 4001, 20_004)]
     groups = cluster_near_duplicates(documents(spark, texts), block_members=8)
     assert_same_rows(groups, duplicate_groups(dict(enumerate(texts)), 5))
 

@@ -1,21 +1,28 @@
-"""Connected components by joins alone. No component, however large, has to fit into a task."""
+"""Connected components by joins. No component, however large, has to fit into a task."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yescast.operators.lookup import attach
 from yescast.runtime import cut_lineage
 
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links (a, b), the stars (a, b) that tie every node to the smallest of its component, itself left out.
 
-    A node's parent is its smallest lesser neighbour. In each step the link to the parent moves on to the
+    First every task reduces a bounded portion of the links to stars, which leaves the joins much less to do. Then
+    a node's parent is its smallest lesser neighbour. In each step the link to the parent moves on to the
     grandparent, and every other link moves to the parents of its ends. Links never multiply, and chains halve.
     """
-    links = _tidy(links)
+    links = _tidy(_contracted(cut_lineage(links), links_per_task))
     while not _are_stars(links):
         parents = links.groupBy("a").agg(F.min("b").alias("parent"))
         known = attach(attach(links, parents.toDF("a", "above_a"), "a"), parents.toDF("b", "above_b"), "b")
@@ -23,6 +30,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = []
+        for batch in batches:
+            portion.append(batch)
+            if sum(map(len, portion)) >= links_per_task:
+                yield _stars_of(pa.concat_batches(portion))
+                portion = []
+        if portion:
+            yield _stars_of(pa.concat_batches(portion))
+
+    return links.coalesce(1 + links.count() // links_per_task).mapInArrow(contract, links.schema.toNullable())
+
+
+def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(pa.concat_arrays(links.columns), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch([pa.array(end, links["a"].type) for end in (nodes, nodes[roots])], ["a", "b"])
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     return cut_lineage(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
