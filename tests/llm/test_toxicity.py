@@ -74,11 +74,11 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_beside_them(spark
 
 
 def test_repeated_rows_nulls_clashing_columns_and_empty_tables(spark):
-    rows = [(1, "zork"), (1, "zork"), (2, "zork"), (3, None), (4, ""), (None, "zork")]
+    rows = [(1, "zork"), (1, "zork"), (2, "zork blarg"), (3, "blarg"), (4, None), (5, ""), (None, "zork")]
     docs = with_clutter(small_table(spark, rows, "doc_id bigint, text string"), "score", "toxic")
-    known = labels(spark, [(1, 1), (1, 0), (2, 1), (3, 0), (4, None), (None, 1)])
+    known = labels(spark, [(1, 1), (1, 0), (2, 1), (3, 1), (4, None), (None, 1), *((no, 0) for no in range(5, 999))])
     judged = score_toxicity(docs, learn_insults(docs, known)).selectExpr("text", "score > 0.3", "toxic")
-    assert_same_rows(judged, [(text, text == "zork", "toxic") for _, text in rows])
+    assert_same_rows(judged, [(text, bool(text), "toxic") for _, text in rows])
     assert learn_insults(docs, labels(spark, [])) == COMMON_INSULTS
     assert scored(spark, [], learn_insults(documents(spark, []), known)) == []
 
