@@ -35,6 +35,11 @@ FUNCTION_WORDS = """
     le et les du une est pour dans
 """.split()
 
+# A plain word is letters, of which only the first may be a capital, with ordinary punctuation. Symbols, shouting
+# and runs of marks can occur only in the other words, so one pass picks those out and they alone are searched.
+_PLAIN_WORD = r'[("]?+\p{L}[a-z]*+[\p{Ll}\p{Lo}\p{M}\x27-]*+[)"]?+[.,;:!?]?+"?+'
+_NEXT_ODD_WORD = rf"\G\s*+(?:{_PLAIN_WORD}(?:\s++|\z))*+(\S*+)"
+
 MEASURES = (
     "n_words",
     "word_chars",
@@ -154,7 +159,7 @@ def keep_good(docs: DataFrame, *, rules: Sequence[Rule] = RULES, min_probability
 def measure(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
     """The ``MEASURES`` of each text, beside the carried columns. Words are separated by ASCII white space.
 
-    Each step names its arrays, and no lambda refers to one, so that no array is computed once per element.
+    Each step names its arrays, so that none is computed twice.
     """
     carried = [quoted(name) for name in (docs.columns if carry is None else carry) if name.lower() not in MEASURES]
     rows = docs.select(F.struct(*carried).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
@@ -162,20 +167,20 @@ def measure(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
         {
             "words": r"array_remove(split(text, r'\s'), '')",
             "lines": r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
+            "odd_words": f"array_remove(regexp_extract_all(text, r'{_NEXT_ODD_WORD}'), '')",
         },
-        {"n_words": "size(words)", "distinct_words": "array_distinct(words)"},
+        {"n_words": "size(words)", "distinct_words": "array_distinct(words)", "odd": "concat_ws(' ', odd_words)"},
         *_repeat_steps(),
         {
             "word_chars": "length(concat_ws('', words))",
-            "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+            "n_symbols": "regexp_count(odd, '[#*$%&|<>]')",
             "n_lines": "size(lines)",
             "n_dup_lines": "size(lines) - size(array_distinct(lines))",
             "n_distinct_words": "size(distinct_words)",
             "n_function_words": f"size(array_intersect(distinct_words, array{tuple(FUNCTION_WORDS)}))",
-            "n_plain_words": r"""regexp_count(
-                text, r'(?<!\S)[("]?\p{L}[a-z\p{Ll}\p{Lo}\p{M}\x27-]*+[)"]?[.,;:!?]?"?(?!\S)')""",
-            "n_shouted_words": r"regexp_count(text, r'\p{Lu}\p{Lu}\S*+')",
-            "n_mark_runs": r"regexp_count(text, r'[!?#*$%&]{2,}+')",
+            "n_plain_words": "n_words - size(odd_words)",
+            "n_shouted_words": r"regexp_count(odd, r'\p{Lu}\p{Lu}\S*+')",
+            "n_mark_runs": r"regexp_count(odd, r'[!?#*$%&]{2,}+')",
             "n_stutters": "size(array_remove(zip_with(words, slice(words, 2, n_words), (a, b) -> a <=> b), false))",
         },
     ]
@@ -187,27 +192,27 @@ def measure(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
 def _repeat_steps() -> list[dict[str, str]]:
     """Count the words in windows that occur twice.
 
-    Window hashes come from three doublings. If they all differ, so do the windows. Otherwise the windows are
-    sorted, by hash and then by their words, which makes equal ones neighbours.
+    Window hashes come from three doublings. If they all differ, so do the windows. Otherwise hash and place are
+    sorted as one number, and only the windows that share a hash are sorted again by their words.
     """
-    windows = ", ".join(f"slice(words, {shift + 1}, size(hashes))" for shift in range(REPEAT_WINDOW))
+    window = ", ".join(f"words[place + {ahead}]" for ahead in range(REPEAT_WINDOW))
 
     def doubled(parts: str, reach: int) -> str:
         return f"zip_with({parts}, slice({parts}, {reach + 1}, n_words), (a, b) -> xxhash64(a, b))"
 
+    def tied(ordered: str, are_equal: str, both_places: str) -> str:
+        pairs = f"zip_with({ordered}, slice({ordered}, 2, n_words), (a, b) -> if({are_equal}, {both_places}, array()))"
+        return f"array_distinct(flatten({pairs}))"
+
+    keyed = "transform(hashes, (digest, place) -> shiftleft(digest, 32) + place)"
+    suspects = tied("by_hash", "shiftright(a ^ b, 32) = 0", f"array(int(a & {2**31 - 1}), int(b & {2**31 - 1}))")
     return [
         {"twos": doubled("words", 1)},
         {"fours": doubled("twos", 2)},
         {"hashes": f"slice({doubled('fours', 4)}, 1, greatest(n_words - {REPEAT_WINDOW - 1}, 0))"},
-        {
-            "ordered": f"""CASE WHEN size(array_distinct(hashes)) < size(hashes) THEN sort_array(zip_with(
-                arrays_zip(hashes, {windows}), sequence(1, size(hashes)), (content, place) -> struct(content, place)
-            )) END"""
-        },
-        {
-            "repeats": """sort_array(array_distinct(flatten(zip_with(ordered, slice(ordered, 2, n_words),
-                (a, b) -> if(a.content = b.content, array(a.place, b.place), array())))))"""
-        },
+        {"by_hash": f"if(size(array_distinct(hashes)) < size(hashes), sort_array({keyed}), NULL)"},
+        {"by_text": f"sort_array(transform({suspects}, place -> struct(concat_ws(' ', {window}) AS text, place)))"},
+        {"repeats": f"sort_array({tied('by_text', 'a.text = b.text', 'array(a.place, b.place)')})"},
         {
             "n_repeat_words": f"""coalesce(aggregate(
                 zip_with(repeats, slice(repeats, 2, n_words), (place, next) -> least({REPEAT_WINDOW}, next - place)),

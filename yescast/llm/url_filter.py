@@ -123,8 +123,9 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
     A page without words has a null outcome.
     """
-    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
-    visible = pages.select("url", F.regexp_replace("html", hidden, " ").alias("text"))
+    hidden = r"<(?is:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
+    text = F.regexp_replace(F.regexp_replace("html", hidden, " "), r"&#?\w++;", " ")
+    visible = pages.select("url", text.alias("text"))
     return assess_quality(visible, carry=["url"]).selectExpr("url", "if(n_words > 0, quality < 0.5, NULL) AS is_bad")
 
 
