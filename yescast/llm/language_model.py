@@ -13,6 +13,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,16 @@ _HEAVY_SAMPLE = 32
 _OVERVIEW_FILE = "overview.npz"
 
 
+class _Tokens(NamedTuple):
+    """Tokens as a shard receives them. An end token brings the base score of its text's frequent words."""
+
+    grams: np.ndarray
+    doc_ids: np.ndarray
+    training: np.ndarray
+    is_frequent: np.ndarray
+    brought: np.ndarray
+
+
 def fit_and_score(
     docs: DataFrame,
     is_training: Column,
@@ -73,10 +84,10 @@ def fit_and_score(
 
     def build_and_answer(requests: pa.Table) -> pa.Table:
         overview = Overview(**shared.value)
-        grams, training, _, _ = unpacked = _unpack_requests(requests, overview)
-        encoded = build_shard(grams[:, training], overview)
+        tokens = _unpack_requests(requests, overview)
+        encoded = build_shard(tokens.grams[:, tokens.training], overview)
         encoded = _store_trie(encoded, uri, mounted, requests["shard"][0].as_py(), keep)
-        return _answer(requests, unpacked, NgramTrie(encoded), overview)
+        return _answer(requests, tokens, NgramTrie(encoded), overview)
 
     requests = _requests(corpus, shared, block_bytes)
     scores = _totals(requests.groupBy("shard").applyInArrow(build_and_answer, "block bigint, sums binary"), fields)
@@ -114,16 +125,15 @@ def _corpus(docs: DataFrame, is_training: Column) -> DataFrame:
     return one_row_per_id(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text", training))
 
 
-def _by_block(corpus: DataFrame, work: Callable[..., dict], schema: str, block_bytes: int) -> DataFrame:
-    """Apply ``work`` to the tokens of each block of texts: their trigrams, doc_ids and training marks."""
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The tokens of each block of texts: their trigrams, doc_ids and training marks."""
+    for block in row_shards(batches, block_bytes):
+        grams, text_nos = trigrams_of(block["text"])
+        yield grams, np.asarray(block["doc_id"])[text_nos], np.asarray(block["training"])[text_nos]
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_shards(batches, block_bytes):
-            grams, text_nos = trigrams_of(block["text"])
-            doc_ids, training = (block[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "training"))
-            yield pa.record_batch(work(grams, doc_ids[text_nos], training[text_nos]))
 
-    return corpus.mapInArrow(apply, schema)
+def _by_block(corpus: DataFrame, work: Callable[..., dict], schema: str, block_bytes: int) -> DataFrame:
+    return corpus.mapInArrow(lambda rows: (pa.record_batch(work(*own)) for own in _blocks(rows, block_bytes)), schema)
 
 
 def _overview_of(corpus: DataFrame, shard_tokens: int, block_bytes: int, max_frequent_words: int) -> Overview:
@@ -180,50 +190,64 @@ def _heavy_grams(corpus: DataFrame, n_tokens: int, n_shards: int, block_bytes: i
 
 
 def _requests(corpus: DataFrame, shared: Broadcast, block_bytes: int) -> DataFrame:
-    """One row per block of texts and shard, with their tokens. Frequent words travel as ranks, others as hashes."""
-    overviews = []
-
-    def deal(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray) -> dict:
-        if not overviews:
-            overviews.append(Overview(**shared.value))
-        shards = overviews[0].route(grams, doc_ids)
-        ranks = overviews[0].ranks(grams.T.ravel()).reshape(-1, ORDER).T
-        order = np.argsort(shards, kind="stable")
-        firsts = np.flatnonzero(opens_run(shards[order]))
-        tokens = [
-            _pack(np.diff(doc_ids[own], prepend=0), training[own], ranks[:, own] + 1, grams[:, own][ranks[:, own] < 0])
-            for own in np.split(order, firsts[1:])
-        ]
-        return {
+    """One row per block of texts and shard, with their tokens."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overview = Overview(**shared.value)
+        return (_pack_requests(*block, overview) for block in _blocks(batches, block_bytes))
+
+    return corpus.mapInArrow(deal, "shard bigint, block bigint, n_tokens bigint, tokens binary")
+
+
+def _pack_requests(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray, overview: Overview) -> pa.RecordBatch:
+    """Frequent words travel as ranks and others as hashes.
+
+    The base score of the frequent ones is summed up right here. That spares nearly every answer a full double.
+    """
+    shards, ranks = overview.route(grams, doc_ids), overview.ranks(grams.T.ravel()).reshape(-1, ORDER).T + 1
+    terms = np.zeros(len(doc_ids))
+    terms[ranks[0] > 0] = np.log10(overview.word_chances(overview.counts[ranks[0, ranks[0] > 0] - 1]))
+    is_end = grams[0] == END
+    terms[is_end] = np.add.reduceat(terms, np.flatnonzero(np.roll(is_end, 1)))
+
+    def packed(own: np.ndarray) -> bytes:
+        own_ranks, brought = ranks[:, own], terms[own[is_end[own]]].view(np.int64)
+        return _pack(np.diff(doc_ids[own], prepend=0), training[own], own_ranks, grams[:, own][own_ranks == 0], brought)
+
+    order = np.argsort(shards, kind="stable")
+    firsts = np.flatnonzero(opens_run(shards[order]))
+    return pa.record_batch(
+        {
             "shard": shards[order[firsts]].astype(np.int64),
             "block": np.full(len(firsts), doc_ids[0]),
             "n_tokens": np.diff(firsts, append=len(order)),
-            "tokens": tokens,
+            "tokens": list(map(packed, np.split(order, firsts[1:]))),
         }
-
-    return _by_block(corpus, deal, "shard bigint, block bigint, n_tokens bigint, tokens binary", block_bytes)
+    )
 
 
-def _unpack_requests(requests: pa.Table, overview: Overview) -> tuple[np.ndarray, ...]:
-    """The trigram, training mark, doc_id and request number of every token."""
+def _unpack_requests(requests: pa.Table, overview: Overview) -> _Tokens:
     parts = []
     for packed in requests["tokens"].to_pylist():
-        id_steps, training, ranks, rare = _unpack(packed, 4)
-        grams = np.empty(len(ranks), np.uint64)
+        id_steps, training, ranks, rare, sums = _unpack(packed, 5)
+        ranks = ranks.reshape(ORDER, -1)
+        grams, brought = np.empty(ranks.shape, np.uint64), np.zeros(len(training))
         grams[ranks > 0], grams[ranks == 0] = overview.words[ranks[ranks > 0] - 1], rare
-        parts.append((grams.reshape(ORDER, -1), training > 0, np.cumsum(id_steps)))
-    return *map(np.hstack, zip(*parts, strict=True)), unroll(requests["n_tokens"].to_numpy())[0]
+        brought[grams[0] == END] = sums.view(np.float64)
+        parts.append((grams, np.cumsum(id_steps), training > 0, ranks[0] > 0, brought))
+    return _Tokens(*map(np.hstack, zip(*parts, strict=True)))
 
 
-def _answer(requests: pa.Table, unpacked: tuple[np.ndarray, ...], trie: NgramTrie, overview: Overview) -> pa.Table:
+def _answer(requests: pa.Table, tokens: _Tokens, trie: NgramTrie, overview: Overview) -> pa.Table:
     """One row per request, with the sums over each document's tokens in it."""
-    grams, _, doc_ids, request_nos = unpacked
-    counts, steps = trie.look_up(grams)
+    counts, steps = trie.look_up(tokens.grams)
     steps[counts == 0] = quantise(np.log10(overview.word_chances(0)))
+    base = tokens.brought + np.where(tokens.is_frequent, 0, np.log10(overview.word_chances(counts)))
 
-    firsts = np.flatnonzero(opens_run(request_nos, doc_ids))
-    terms = np.ones(len(counts), np.int64), counts == 0, -steps, np.log10(overview.word_chances(counts))
-    sums = np.stack([doc_ids[firsts], *(np.add.reduceat(term, firsts).view(np.int64) for term in terms)])
+    request_nos, _ = unroll(requests["n_tokens"].to_numpy())
+    firsts = np.flatnonzero(opens_run(request_nos, tokens.doc_ids))
+    terms = np.ones(len(counts), np.int64), counts == 0, -steps, base
+    sums = np.stack([tokens.doc_ids[firsts], *(np.add.reduceat(term, firsts).view(np.int64) for term in terms)])
     by_request = np.split(sums, np.flatnonzero(opens_run(request_nos[firsts]))[1:], axis=1)
     packed = [_pack(np.diff(ids, prepend=0), *others) for ids, *others in by_request]
     return pa.table({"block": requests["block"], "sums": packed})
@@ -254,7 +278,7 @@ def _totals(answers: DataFrame, overview_fields: dict) -> DataFrame:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays, with equal bytes of all numbers side by side. That takes a fifth of Spark's rows."""
+    """Compress integer arrays, with equal bytes of all numbers side by side."""
     numbers = np.concatenate([[column.size for column in columns], *columns], axis=None, dtype="<i8", casting="unsafe")
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
