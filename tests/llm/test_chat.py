@@ -55,7 +55,8 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     texts = [*ODD_TEXTS, "<" + "\\" * 300_000 + "|", *("".join(draw.choices(pieces, k=7)) for _ in range(600))]
     rows = [(no // 4, no, draw.choice(["assistant", "assistant", None, text]), text) for no, text in enumerate(texts)]
     text, mask = F.col("formatted"), F.col("loss_mask")
-    read = format_branches(flat(spark, rows)).select("conv_id", read_turns(text), trained_text(text, mask), text).collect()
+    branches = format_branches(flat(spark, rows))
+    read = branches.select("conv_id", read_turns(text), trained_text(text, mask), text).collect()
     assert len(read) == len(rows) // 4
     for conv_id, turns, trained, formatted in read:
         assert turns == [(role or "", text or "") for _, _, role, text in rows[4 * conv_id : 4 * conv_id + 4]]

@@ -37,8 +37,8 @@ def one_after_another(symbols: list[int]) -> float:
 
 
 def test_the_composed_grammar_equals_its_transducers_run_one_after_another(spark):
-    draw = random.Random(0)
-    texts = [[draw.choices(range(7), [9, 2, 2, 3, 1, 1, 0.3], k=draw.randint(0, 25)) for _ in range(3)] for _ in range(500)]
+    draw, odds = random.Random(0), [9, 2, 2, 3, 1, 1, 0.3]
+    texts = [[draw.choices(range(7), odds, k=draw.randint(0, 25)) for _ in range(3)] for _ in range(500)]
     written = [". ".join(" ".join(WORD_OF_SYMBOL[symbol] for symbol in clause) for clause in text) for text in texts]
     for row, text in zip(scored(spark, written, {"idiot": 1.0}), texts, strict=True):
         assert [clause.weight for clause in row.clauses] == pytest.approx([*filter(None, map(one_after_another, text))])

@@ -62,7 +62,8 @@ def format_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFram
     links = cut_lineage(least("parent_id", "score"))
     rooted, jumps = _climb(links)
     leaves = rooted.join(links.select(_parent().alias("node")).distinct(), "node", "left_anti")
-    branches = leaves.selectExpr("node", "node.conv_id", "node.message_id AS leaf_id", "total / depth AS score", "depth")
+    ids = "node.conv_id", "node.message_id AS leaf_id"
+    branches = leaves.selectExpr("node", *ids, "total / depth AS score", "depth")
     order = [F.desc("score"), F.desc("depth"), F.asc("leaf_id")]
     if n_branches is None:
         chosen = with_rank(branches, ["conv_id"], order)

@@ -110,7 +110,8 @@ def viterbi(scores: np.ndarray, places: np.ndarray, transitions: np.ndarray) ->
     in_doubt = np.flatnonzero((scores + gain > scores[:, [OUTSIDE]]).any(axis=1))
     steps, best = lockstep(places[in_doubt]), scores[in_doubt]
     for step, rows in enumerate(steps):
-        best[rows] += (best[rows - 1].T[:, :, None] + transitions[:, None]).max(axis=0) if step else transitions[OUTSIDE]
+        arrivals = best[rows - 1].T[:, :, None] + transitions[:, None] if step else transitions[[OUTSIDE]]
+        best[rows] += arrivals.max(axis=0)
 
     labels, following = np.full(len(scores), OUTSIDE), np.empty(0, int)
     for rows in reversed(steps):
@@ -191,7 +192,8 @@ class Tagger:
         kind_nos, goes_on = np.divmod(labels[inside] - 1, 2)
         opens = opens_run(kind_nos, tokens.places[inside] - np.arange(len(inside))) | (goes_on == 0)
         ranges = tokens.character_ranges(inside[opens], inside[np.roll(opens, -1)])
-        return list(zip(*(column.tolist() for column in ranges), (self.kinds[no] for no in kind_nos[opens]), strict=True))
+        kinds = [self.kinds[no] for no in kind_nos[opens]]
+        return list(zip(*(column.tolist() for column in ranges), kinds, strict=True))
 
 
 def likelihood_gradients(

@@ -63,7 +63,8 @@ def train_tagger(
     """
     complete = "filter(spans, span -> span.kind IS NOT NULL AND span.start < span.end) AS spans"
     rows = examples.selectExpr("text", complete).orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    return Tagger.train(pa.array([row.text for row in rows], pa.string()), [row.spans or [] for row in rows], cue_groups)
+    texts = pa.array([row.text for row in rows], pa.string())
+    return Tagger.train(texts, [row.spans or [] for row in rows], cue_groups)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

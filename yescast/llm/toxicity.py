@@ -185,13 +185,13 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _words(texts: pa.Array) -> Words:
-    """Typographic marks become plain ones of the same length, and an apostrophe counts only inside a word."""
+    """Typographic marks count as plain ones, and an apostrophe counts only inside a word."""
     plain = pc.replace_substring_regex(pc.replace_substring(texts, "’", "'"), "[‘“”„«»—–…¡¿\xa0]", " ")
     return Words.of(pc.replace_substring_regex(plain, r"\B'|'\B", " "), _WORD_BYTES)
 
 
 def _entries_of(vocabulary: pa.Array, entries: pa.Array) -> list[np.ndarray]:
-    """The place among the entries, or -1, of each word's stems from the shortest on, and then of the word itself."""
+    """The place among the entries, or -1, of each word's stems from the shortest on, and last of the word."""
     lengths = pc.utf8_length(vocabulary).to_numpy()
     stems = (pc.if_else(lengths > n, pc.utf8_replace_slice(vocabulary, n, 2**31, "+"), None) for n in STEM_LENGTHS)
     return [pc.index_in(forms, entries).fill_null(-1).to_numpy() for forms in (*stems, vocabulary)]
