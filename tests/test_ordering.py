@@ -29,15 +29,20 @@ def rows(spark):
     return small_table(spark, made, "team string, turn int, value double")
 
 
-@pytest.mark.parametrize("max_runs", [0, 100])
-@pytest.mark.parametrize("groups", [[], ["team"]])
-def test_ranks_equal_a_window(rows, monkeypatch, groups, max_runs):
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_RUNS", max_runs)
+@pytest.mark.parametrize("groups", [[], ["team"], ["team", "value"], ["turn"]])
+def test_ranks_equal_a_window(rows, groups):
     order = [F.desc_nulls_last("value"), F.asc("turn")]
     expected = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     assert_same_rows(ordering.with_rank(rows, groups, order), expected.collect())
 
 
+def test_many_groups_are_numbered_without_a_join_or_a_second_shuffle_and_before_any_filter(spark):
+    ranked = ordering.with_rank(spark.range(300_000).selectExpr("id DIV 3 AS team", "id"), ["team"], [F.desc("id")])
+    some = ranked.where("id % 1000 = 1")
+    assert_same_rows(some, [(at // 3, at, 3 - at % 3) for at in range(1, 300_000, 1000)])
+    assert "Exchange" not in executed_plan(some) and "Join" not in executed_plan(some)
+
+
 def test_a_mass_of_equal_rows_is_spread_and_still_numbered_without_gaps(spark):
     copies = spark.range(0, 16_000, numPartitions=16).selectExpr("'hot' AS team", "0.5D AS value")
     ordered = ordering.sort_rows(copies, ["team"], [F.desc("value")])

@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 from yescast.functions.sql_text import category_text, present_value, quoted, text_literal
 from yescast.operators.categories import OTHER, bucket, bucket_name, most_frequent, value_counts
 from yescast.operators.preparation import FeatureRecipe
-from yescast.runtime import collect_bounded, small_table
+from yescast.runtime import collect_bounded, configured_limit, small_table
 from yescast.schema import CATEGORIES, FLAGS, MEASURES, TABLE_SCHEMAS
 
 MAX_INDICATORS_PER_FEATURE = 999
@@ -56,8 +56,8 @@ class InputLayout:
     inputs: tuple[ModelInput, ...]
 
     def __post_init__(self) -> None:
-        if len(self.inputs) > MAX_INPUTS:
-            raise ValueError(f"More than {MAX_INPUTS:,} model inputs")
+        if len(self.inputs) > (max_inputs := configured_limit("maxInputs", MAX_INPUTS)):
+            raise ValueError(f"More than {max_inputs:,} model inputs")
         if len(set(self.names)) < len(self.inputs):
             raise ValueError("Two model inputs have the same name")
 
@@ -69,7 +69,8 @@ class InputLayout:
     @classmethod
     def from_table(cls, table: DataFrame) -> InputLayout:
         """The layout that a ``model_inputs`` table describes."""
-        rows = sorted(collect_bounded(table, MAX_INPUTS, "model inputs"), key=lambda row: row.input_no)
+        rows = collect_bounded(table, configured_limit("maxInputs", MAX_INPUTS), "model inputs")
+        rows.sort(key=lambda row: row.input_no)
         return cls(tuple(ModelInput(row.input_name, row.feature, row.category_value) for row in rows))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -159,11 +160,12 @@ def learn_layout(rows: DataFrame, recipe: FeatureRecipe) -> InputLayout:
         for field in fields
         if field.name not in flags and isinstance(field.dataType, NumericType | BooleanType)
     ]
-    by_frequency = _values_by_frequency(rows, [*flags, *recipe.bucket_sizes])
+    max_values = configured_limit("maxValuesPerFeature", MAX_INDICATORS_PER_FEATURE)
+    by_frequency = _values_by_frequency(rows, [*flags, *recipe.bucket_sizes], max_values + 1)
     for feature, values in by_frequency.items():
         size = recipe.bucket_sizes.get(feature)
-        is_bounded = size is not None and 0 <= size <= MAX_INDICATORS_PER_FEATURE
-        if len(values) > MAX_INDICATORS_PER_FEATURE and not is_bounded:
+        is_bounded = size is not None and 0 <= size <= max_values
+        if len(values) > max_values and not is_bounded:
             raise ValueError(f"{feature} has too many values to encode; give it a smaller bucket size or drop it")
         if feature in flags:
             order = Decimal if isinstance(rows.schema[feature].dataType, NumericType) else str
@@ -175,10 +177,10 @@ def learn_layout(rows: DataFrame, recipe: FeatureRecipe) -> InputLayout:
     return InputLayout(tuple(inputs))
 
 
-def _values_by_frequency(rows: DataFrame, features: list[str]) -> dict[str, list[str]]:
+def _values_by_frequency(rows: DataFrame, features: list[str], n: int) -> dict[str, list[str]]:
     values = {feature: [] for feature in features}
     if features:
-        ranked = most_frequent(value_counts(rows, features), MAX_INDICATORS_PER_FEATURE + 1).collect()
+        ranked = most_frequent(value_counts(rows, features), n).collect()
         for row in sorted(ranked, key=lambda row: row.rank_no):
             values[row.feature].append(row.category_value)
     return values

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from yescast.operators.columns import stack
 from yescast.operators.curves import counts_by_score
 from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.lookup import attach, is_small
-from yescast.runtime import collect_bounded, cut_lineage
+from yescast.runtime import collect_bounded, configured_limit, cut_lineage
 
 Knots = Sequence[tuple[float, float]]
 
@@ -23,7 +24,6 @@ MAX_KNOTS = 100_000
 
 _STEP_COLUMNS = ("min_prediction", "max_prediction", "n", "n_accepts")
 _SLICES_PER_MERGE = 256
-_POOLING_BATCH_ROWS = 65_536
 
 _MAX_NEWTON_PASSES = 200
 _NEWTON_TOLERANCE = 1e-10
@@ -57,7 +57,8 @@ def fit_isotonic(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 def isotonic_knots(steps: DataFrame) -> Knots:
     """One model's steps as the (score, rate) knots that scoring interpolates between."""
     ends = steps.selectExpr("explode(array_distinct(array(min_prediction, max_prediction)))", "calibrated_rate")
-    return tuple(sorted(map(tuple, collect_bounded(ends, MAX_KNOTS, "calibration knots"))))
+    knots = collect_bounded(ends, configured_limit("maxKnots", MAX_KNOTS), "calibration knots")
+    return tuple(sorted(map(tuple, knots)))
 
 
 def with_interpolation(rows: DataFrame, name: str, score: str, knots: Knots) -> DataFrame:
@@ -106,14 +107,26 @@ def fit_sigmoid(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _pool_violators(table: pa.Table) -> pa.Table:
-    """Merge neighbouring steps until their rates rise strictly, comparing them as exact fractions."""
+    """Merge neighbouring steps until their rates rise strictly.
+
+    Whole runs that plainly do not rise are pooled at once, for as long as that thins the steps out. The few that
+    are left are compared one by one, as exact fractions.
+    """
+    columns, n_before = [*map(np.asarray, table.select(_STEP_COLUMNS).sort_by("min_prediction").columns)], np.inf
+    while len(columns[0]) < 0.9 * n_before:
+        lows, highs, sizes, accepts = columns
+        rates, n_before = accepts / sizes, len(sizes)
+        is_pure = (accepts == 0) | (accepts == sizes)
+        joins = (rates[1:] < rates[:-1]) | (is_pure[1:] & is_pure[:-1] & (rates[1:] == rates[:-1]))
+        firsts = np.flatnonzero(np.append(True, ~joins))
+        columns = [lows[firsts], np.maximum.reduceat(highs, firsts), *np.add.reduceat([sizes, accepts], firsts, axis=1)]
+
     steps = []
-    for batch in table.select(_STEP_COLUMNS).sort_by("min_prediction").to_batches(_POOLING_BATCH_ROWS):
-        for low, high, n, accepts in zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True):
-            while steps and steps[-1][3] * n >= accepts * steps[-1][2]:
-                low, _, n_below, accepts_below = steps.pop()
-                n, accepts = n + n_below, accepts + accepts_below
-            steps.append((low, high, n, accepts))
+    for low, high, n, accepts in zip(*(column.tolist() for column in columns), strict=True):
+        while steps and steps[-1][3] * n >= accepts * steps[-1][2]:
+            low, _, n_below, accepts_below = steps.pop()
+            n, accepts = n + n_below, accepts + accepts_below
+        steps.append((low, high, n, accepts))
     keys = table.drop_columns(list(_STEP_COLUMNS)).slice(0, len(steps))
     columns = [*keys.columns, *map(pa.array, zip(*steps, strict=True))]
     return pa.table(columns, names=[*keys.column_names, *_STEP_COLUMNS])

@@ -11,7 +11,7 @@ from yescast.functions.sql_text import category_text, text_literal
 from yescast.operators.columns import require_columns
 from yescast.operators.lookup import MAX_LITERALS, attach
 from yescast.operators.ordering import first_per_group, with_rank, with_running_by_counter
-from yescast.runtime import in_few_tasks, small_table
+from yescast.runtime import merge_lane, small_table
 
 OTHER = "Other"
 
@@ -35,7 +35,8 @@ def value_counts(rows: DataFrame, features: Collection[str]) -> DataFrame:
 
 def value_shares(rows: DataFrame, features: Collection[str]) -> DataFrame:
     """``value_counts`` with each value's ``share`` of the rows where its feature is present."""
-    return value_counts(rows, features).withColumn("share", F.col("n") / _rows_present(rows, features))
+    counts = value_counts(rows, features)
+    return counts.withColumn("share", F.col("n") / _rows_present(counts))
 
 
 def most_frequent(counts: DataFrame, n: int) -> DataFrame:
@@ -60,7 +61,7 @@ def top_values(rows: DataFrame, sizes: Sizes) -> DataFrame:
         n_kept = {name: f"{len(range(n_values.get(name, 0))[:size])}" for name, size in sizes.items()}
         ranked = with_running_by_counter(ranked, ["feature"], "rank_no", {"covered": (F.sum, F.col("n"))})
         ranked = ranked.withColumn("n_kept", _by_feature(n_kept))
-    covered_share = F.col("covered") / _rows_present(rows, sizes)
+    covered_share = F.col("covered") / _rows_present(counts)
     return ranked.where("rank_no <= n_kept").select(
         "feature", "rank_no", "category_value", "n", covered_share.alias("covered_share")
     )
@@ -69,22 +70,31 @@ def top_values(rows: DataFrame, sizes: Sizes) -> DataFrame:
 def estimate_top_values(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Each feature's most frequent values from a sketch: feature, rank_no, category_value and n_estimate.
 
-    Only sketches of fixed size are shuffled, however many different values there are.
+    Only sketches of fixed size are shuffled, however many different values there are, and they are merged in
+    two steps.
     """
     require_columns(rows, sizes)
-    texts = {name: category_text(rows.schema[name]) for name in sizes}
-    sketched = in_few_tasks(rows).selectExpr(
-        *(f"approx_top_k({text}, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})" for text in texts.values()),
-        f"array({', '.join(f'count({text})' for text in texts.values())})",
+    places = range(len(sizes))
+    texts = rows.selectExpr(*(f"{category_text(rows.schema[name])} AS text_{no}" for no, name in enumerate(sizes)))
+    # Spark cannot combine sketches in a task that has none. Hence a row of nulls, and one task for the last step.
+    padded = texts.union(rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(*["NULL"] * len(sizes)))
+    lanes = padded.groupBy(merge_lane()).agg(
+        *(F.expr(f"approx_top_k_accumulate(text_{no}, {_SKETCH_COUNTERS}) AS sketch_{no}") for no in places),
+        *(F.expr(f"count(text_{no}) AS n_{no}") for no in places),
     )
-    *sketches, n_present = sketched.first()
+    merged = (f"approx_top_k_combine(sketch_{no}, {_SKETCH_COUNTERS})" for no in places)
+    *sketches, n_present = lanes.repartition(1).selectExpr(
+        *(f"approx_top_k_estimate({sketch}, {_SKETCH_COUNTERS})" for sketch in merged),
+        f"array({', '.join(f'sum(n_{no})' for no in places)})",
+    ).first()
     ranked = []
-    for (name, size), sketch, n in zip(sizes.items(), sketches, n_present, strict=True):
+    for no, (name, size), sketch, n in zip(places, sizes.items(), sketches, n_present, strict=True):
         estimates = {value: estimate for value, estimate in sketch if value is not None}
         if len(estimates) < size and sum(estimates.values()) != n:
             # The sketch withholds values rarer than its error. They are as good as tied, so any of them will do.
-            values = rows.selectExpr(texts[name]).toDF("value").dropna().distinct()
-            estimates = {value: 1 for (value,) in values.take(size)} | estimates
+            values = texts.select(f"text_{no}").toDF("value").dropna()
+            some = values.groupBy(F.pmod(F.xxhash64("value"), F.lit(size))).agg(F.min("value"))
+            estimates = {value: 1 for _, value in some.collect()} | estimates
         best = sorted(estimates.items(), key=lambda pair: (-pair[1], pair[0]))[:size]
         ranked += [(name, rank_no, *pair) for rank_no, pair in enumerate(best, 1)]
     schema = "feature string, rank_no int, category_value string, n_estimate bigint"
@@ -123,15 +133,12 @@ def _by_frequency() -> list[Column]:
     return [F.desc("n"), F.asc("category_value")]
 
 
-def _feature_map(numbers: Mapping[str, str]) -> str:
-    return f"map({', '.join(f'{text_literal(name)}, bigint({number})' for name, number in numbers.items())})"
-
-
 def _by_feature(numbers: Mapping[str, str]) -> Column:
-    return F.expr(f"{_feature_map(numbers)}[feature]")
+    entries = ", ".join(f"{text_literal(name)}, bigint({number})" for name, number in numbers.items())
+    return F.expr(f"map({entries})[feature]")
 
 
-def _rows_present(rows: DataFrame, features: Iterable[str]) -> Column:
+def _rows_present(counts: DataFrame) -> Column:
     """The rows where the current ``feature`` has a value: a one-row subquery instead of a join on a hot key."""
-    counts = {name: f"count({category_text(rows.schema[name])})" for name in features}
-    return rows.selectExpr(_feature_map(counts)).scalar()[F.col("feature")]
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("n"))
+    return totals.selectExpr("map_from_entries(collect_list(struct(feature, n)))").scalar()[F.col("feature")]

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ def with_earlier_median(
 ) -> DataFrame:
     """Add ``earlier_median``: that of the non-null values before each row, or null if there are none.
 
-    A window would sort its frame anew for every row, so the rows are swept once with two heaps. No group has
-    more than ``longest`` rows; if that exceeds ``block_rows``, groups are swept in independent blocks.
+    A window would sort its frame anew for every row, so all medians of a block are selected together. No
+    group has more than ``longest`` rows; if that exceeds ``block_rows``, groups are cut into independent blocks.
     """
     if longest <= block_rows:
         blocks = rows.withColumns({"_turn": F.col(order), "_block": F.lit(0)})
@@ -32,17 +31,15 @@ def with_earlier_median(
         blocks = stack([blocks, _middle_of_earlier_blocks(blocks, groups, value, block_rows)])
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower, upper = [], []
+        # A batch may end inside a block, whose rows then wait for the rest.
+        waiting = []
         for batch in batches:
-            medians = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_opens", value))
-            for opens, number in zip(*columns, strict=True):
-                if opens:
-                    lower, upper = [], []
-                medians.append(_median(lower, upper))
-                if not math.isnan(number):
-                    _insert(lower, upper, number)
-            yield batch.append_column("earlier_median", pa.array(medians, pa.float64()))
+            if len(openings := np.flatnonzero(batch["_opens"])):
+                yield _with_medians(pa.concat_batches([*waiting, batch[: openings[-1]]]), value)
+                waiting, batch = [], batch[openings[-1] :]
+            waiting.append(batch)
+        if waiting:
+            yield _with_medians(pa.concat_batches(waiting), value)
 
     in_turn = Window.partitionBy(*groups, "_block").orderBy("_turn")
     ordered = blocks.withColumn("_opens", F.row_number().over(in_turn) == 1)
@@ -87,15 +84,28 @@ def _middle_of_earlier_blocks(blocks: DataFrame, groups: Sequence[str], value: s
     )
 
 
-def _median(lower: list[float], upper: list[float]) -> float | None:
-    """``lower`` holds the smaller half negated, and one value more than ``upper`` if the count is odd."""
-    if not lower:
-        return None
-    return -lower[0] if len(lower) > len(upper) else (upper[0] - lower[0]) / 2
-
-
-def _insert(lower: list[float], upper: list[float], number: float) -> None:
-    if len(lower) > len(upper):
-        heapq.heappush(upper, -heapq.heappushpop(lower, -number))
-    else:
-        heapq.heappush(lower, -heapq.heappushpop(upper, number))
+def _with_medians(blocks: pa.RecordBatch, value: str) -> pa.RecordBatch:
+    """Add ``earlier_median`` to whole blocks that lie one after another."""
+    numbers, opens = (np.asarray(blocks[name]) for name in (value, "_opens"))
+    is_present = ~np.isnan(numbers)
+    ends = np.cumsum(is_present) - is_present
+    starts = np.maximum.accumulate(ends * opens)
+    has_earlier, medians = ends > starts, np.zeros(len(blocks))
+    starts, ends = starts[has_earlier], ends[has_earlier]
+    middles = _nth_smallest(numbers[is_present], starts, ends, np.stack([ends - starts - 1, ends - starts]) // 2)
+    medians[has_earlier] = np.where(middles[0] == middles[1], middles[0], middles.sum(axis=0) / 2)
+    return blocks.append_column("earlier_median", pa.array(medians, mask=~has_earlier))
+
+
+def _nth_smallest(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``sorted(numbers[start:end])[n]`` for many ranges at once, by settling the answers' ranks bit by bit."""
+    order = np.argsort(numbers)
+    ranks = np.argsort(order)
+    for bit in reversed(range(max(1, len(numbers).bit_length()))):
+        is_low = ranks >> bit & 1 == 0
+        lows_before = np.append(0, np.cumsum(is_low))
+        n_low = lows_before[ends] - lows_before[starts]
+        as_high = lows_before[-1] + np.arange(len(lows_before)) - lows_before
+        starts, ends = (np.where(n < n_low, lows_before[edge], as_high[edge]) for edge in (starts, ends))
+        n, ranks = np.where(n < n_low, n, n - n_low), np.append(ranks[is_low], ranks[~is_low])
+    return numbers[order[ranks[starts]]]

@@ -6,22 +6,20 @@ on the slices in parallel, and combine only one summary row per slice.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yescast.runtime import cut_lineage, small_table
+from yescast.runtime import cut_lineage
 
 Fold = tuple[Callable[[str], Column], Column]
 
 # Up to this rank, Spark drops the rows that cannot make it before it shuffles a window's input.
 _WINDOW_LIMIT = 1000
 
-# Up to this many pairs of group and slice are numbered by a broadcast, which leaves the sorted rows in place.
-MAX_BROADCAST_RUNS = 50_000
-
 _COUNTER_SLICE_BITS = 16
 
 
@@ -39,23 +37,43 @@ def sort_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -
 def number_rows(ordered: DataFrame, groups: Sequence[str], name: str = "rank_no") -> DataFrame:
     """Number the result of ``sort_rows`` from 1 within each group.
 
-    A group's places run without gaps inside a slice, so its numbers there are those places plus one shift.
+    Only a slice's first group can have begun earlier, so each slice needs one number from the others. The rows
+    are neither joined nor shuffled, and nothing but a hash of their group leaves the JVM.
     """
-    placed = ordered.withColumn("_run", F.struct(*groups, "_slice"))
-    runs = ordered.groupBy(*groups, "_slice").agg(F.max("_place").alias("_last"), F.count("*").alias("_n"))
-    fetched = runs.take(MAX_BROADCAST_RUNS + 1)
-    if len(fetched) <= MAX_BROADCAST_RUNS:
-        n_so_far, pairs = Counter(), []
-        for *group, slice_no, last, n in sorted(fetched, key=lambda run: run["_slice"]):
-            n_so_far[tuple(group)] += n
-            pairs.append(((*group, slice_no), n_so_far[tuple(group)] - last))
-        schema = f"_run {placed.schema['_run'].dataType.simpleString()}, _shift bigint"
-        shifts = F.broadcast(small_table(ordered.sparkSession, pairs, schema))
-    else:
-        shift = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_last")
-        shifts = runs.select(F.struct(*groups, "_slice").alias("_run"), shift.alias("_shift"))
-    numbered = placed.join(shifts, "_run").withColumn(name, F.expr("_place + _shift"))
-    return numbered.drop("_run", "_slice", "_place", "_shift")
+    parts = [part for name in groups for part in (F.isnull(name), F.col(name))]
+    keys = F.col("_slice"), F.xxhash64(F.lit(0), *parts)
+
+    def last_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows = 0
+        for slice_no, group, numbers in _number_runs((batch.columns for batch in batches), {}):
+            n_rows += len(numbers)
+        if n_rows:
+            yield pa.record_batch({"slice_no": [slice_no], "last": [group], "n_last": numbers[-1:], "n": [n_rows]})
+
+    summaries = ordered.select(*keys).mapInArrow(last_runs, "slice_no bigint, last bigint, n_last bigint, n bigint")
+    carried, open_group, n_open = {}, None, 0
+    for slice_no, last, n_last, n in sorted(summaries.collect()):
+        carried[slice_no] = open_group, n_open
+        open_group, n_open = last, n_last + (n_open if (last, n_last) == (open_group, n) else 0)
+
+    def number(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (pa.array(numbers) for *_, numbers in _number_runs(batches, carried))
+
+    # The mark keeps filters from being moved in before the counting.
+    numbers = F.arrow_udf(number, "bigint").asNondeterministic()(*keys)
+    return ordered.withColumn(name, numbers).drop("_slice", "_place")
+
+
+def _number_runs(batches: Iterator[Sequence[pa.Array]], carried: Mapping[int, tuple]) -> Iterator[tuple]:
+    """For each batch of one slice's (slice, group) columns: the slice, its last group, and its rows' numbers."""
+    open_run = None
+    for slices, groups in batches:
+        slice_no, groups, places = slices[0].as_py(), groups.to_numpy(), np.arange(len(groups))
+        open_group, n_open = open_run or carried.get(slice_no, (None, 0))
+        run_starts = np.maximum.accumulate(places * np.append(False, groups[1:] != groups[:-1]))
+        numbers = places - run_starts + 1 + n_open * (run_starts == 0) * (groups[0] == open_group)
+        open_run = groups[-1], numbers[-1]
+        yield slice_no, groups[-1], numbers
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank_no") -> DataFrame:

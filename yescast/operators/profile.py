@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from yescast.functions.formats import rounded_share
 from yescast.functions.sql_text import is_empty, present_value, text_literal
 from yescast.operators.columns import require_unique_columns, stack
-from yescast.runtime import in_few_tasks
+from yescast.runtime import merge_lane
 
 # A column is flagged when more than this share of it is empty.
 MOSTLY_EMPTY_PERCENT = 95
@@ -59,16 +59,19 @@ def profile(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def emptiness(rows: DataFrame, groups: Sequence[str] = (), *, estimate_unique: bool = False) -> DataFrame:
     """n, n_empty and is_mostly_empty per group and column_name, from one aggregate of fixed size.
 
-    It works on streams too. ``estimate_unique`` adds n_unique_estimate from a HyperLogLog sketch.
+    It works on streams too, unless ``estimate_unique`` is set. That adds n_unique_estimate from HyperLogLog
+    sketches, which are merged in two steps.
     """
-    figures = []
-    for field in _profiled_fields(rows, groups):
-        parts = [f"{text_literal(field.name)} AS column_name", f"count_if({is_empty(field)}) AS n_empty"]
-        if estimate_unique:
-            parts.append(f"{_unique_estimate(present_value(field))} AS n_unique_estimate")
-        figures.append(f"struct({', '.join(parts)})")
-    rows = in_few_tasks(rows) if estimate_unique and not rows.isStreaming else rows
-    wide = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.expr(f"array({', '.join(figures)}) AS figures"))
+    fields = _profiled_fields(rows, groups)
+    counts = {"n": "count(*)"} | {f"_empty_{no}": f"count_if({is_empty(field)})" for no, field in enumerate(fields)}
+    figures = [f"{text_literal(field.name)} AS column_name, _empty_{no} AS n_empty" for no, field in enumerate(fields)]
+    if estimate_unique:
+        wide = _with_sketches(rows, groups, counts, [present_value(field) for field in fields])
+        estimate = "least(hll_sketch_estimate(_sketch_{0}), _present_{0}) + int(_present_{0} < n) AS n_unique_estimate"
+        figures = [f"{figure}, {estimate.format(no)}" for no, figure in enumerate(figures)]
+    else:
+        wide = rows.groupBy(*groups).agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+    wide = wide.withColumn("figures", F.expr(f"array({', '.join(f'struct({figure})' for figure in figures)})"))
     return wide.select(*groups, "n", F.inline("figures")).withColumn("is_mostly_empty", is_mostly_empty())
 
 
@@ -95,6 +98,14 @@ def _value_counts(rows: DataFrame, groups: Sequence[str], fields: Sequence[Struc
     )
 
 
-def _unique_estimate(value: str) -> str:
-    sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-    return f"least(hll_sketch_estimate({sketch}), count({value})) + int(count({value}) < count(*))"
+def _with_sketches(rows: DataFrame, groups: Sequence[str], counts: dict[str, str], values: Sequence[str]) -> DataFrame:
+    """Per group the ``counts``, and for each of the values how often it is present and its sketch."""
+    counts = counts | {f"_present_{no}": f"count({value})" for no, value in enumerate(values)}
+    sketches = {
+        f"_sketch_{no}": f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
+        for no, value in enumerate(values)
+    }
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in (counts | sketches).items())
+    lanes = rows.groupBy(*groups, merge_lane()).agg(*aggregates)
+    merged = [f"sum({name}) AS {name}" for name in counts] + [f"hll_union_agg({name}) AS {name}" for name in sketches]
+    return lanes.groupBy(*groups).agg(*map(F.expr, merged)).fillna(0, list(counts))

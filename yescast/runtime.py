@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,19 +53,47 @@ def get_session() -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. On a cluster, a folder on the
+    machines' own disks is refused.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="yescast-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    require_shared(spark, folder)
     return folder
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+@lru_cache(maxsize=64)
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail if executors do not see the same ``file:`` folder: what they write to their own disks is lost silently.
+
+    Every core writes a row into it, and all rows must be found again.
+    """
+    if is_on_one_machine(spark):
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file":
+        probe, n_tasks = f"{folder.rstrip('/')}/{unique_name('_probe')}", spark.sparkContext.defaultParallelism
+        spark.range(0, n_tasks, numPartitions=n_tasks).write.parquet(probe)
+        if spark.read.schema("id bigint").option("ignoreMissingFiles", True).parquet(probe).count() != n_tasks:
+            raise ValueError(f"Not every executor can reach {folder}; use a shared mount, HDFS or an object store")
+
+
+def configured_limit(name: str, default: int) -> int:
+    """A size beyond which the library refuses to go on, unless the setting ``spark.yescast.<name>`` raises it."""
+    spark = SparkSession.getActiveSession()
+    return int(spark.conf.get(f"spark.yescast.{name}", str(default))) if spark else default
+
+
 def unique_name(purpose: str) -> str:
     """A folder, schema or table name that no other run uses."""
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
@@ -92,10 +122,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Before a sketch: scan in a couple of tasks per core, because one task must merge a sketch from each."""
+    """Before a sketch that SQL cannot merge in two steps: scan in a couple of tasks per core, to have few of them."""
     return rows.coalesce(2 * n_cores(rows.sparkSession))
 
 
+def merge_lane() -> Column:
+    """A grouping key that lets up to 128 tasks merge all tasks' sketches, before one task merges theirs."""
+    return (F.spark_partition_id() % 128).alias("_lane")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a result that is meant to be small; fail rather than cut it off or run out of memory."""
     fetched = rows.limit(max_rows + 1).collect()

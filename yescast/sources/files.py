@@ -1,6 +1,7 @@
 """Small files and folders on any file system that the cluster's Hadoop configuration can reach.
 
-Nothing here deletes: output is written under a hidden name and becomes visible by a rename.
+Output is written under a hidden name and becomes visible by a rename. Only ``scratch_folder`` deletes, and only
+the folder that it made.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from yescast.runtime import unique_name
+from yescast.runtime import fresh_folder, unique_name
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,9 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._resolve()[1].getParent().toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -36,11 +40,17 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The visible entries of a folder in name order; none if it does not exist."""
+        return [name for name in self.all_names() if not name.startswith(("_", "."))]
+
+    def all_names(self) -> list[str]:
+        """``names`` with those that Spark's readers pass over. One call fetches them, however many there are."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        entries = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        apache = self.spark._jvm.org.apache
+        listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path)))
+        # The text reads {folder/name,folder/name}, and no name holds a slash.
+        return sorted(f",{listed[1:-1]}".split(f",{path.toString().rstrip('/')}/")[1:])
 
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -112,10 +122,21 @@ class SharedPath:
         draft.move_to(self)
 
     def _draft(self) -> SharedPath:
-        parent = self._resolve()[1].getParent().toString()
-        return SharedPath(self.spark, parent) / unique_name("_draft")
+        return self.parent() / unique_name("_draft")
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return system, system.makeQualified(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, for the length of the block."""
+    folder = SharedPath(spark, fresh_folder(spark, purpose))
+    folder.make_folder()
+    try:
+        yield folder.uri
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)
