@@ -86,7 +86,7 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
     with settings(spark, spread), pytest.MonkeyPatch.context() as patch:
         patch.setattr("yescast.operators.curves.ROWS_PER_SLICE", 35)
         patch.setattr("yescast.operators.lookup.MAX_BROADCAST_BYTES", 0)
-        patch.setattr("yescast.operators.ordering.MAX_BROADCAST_RUNS", 10)
+        patch.setattr("yescast.operators.sampling.MAX_WINDOW_ROWS", 100)
         yield
 
 

@@ -87,7 +87,7 @@ def test_short_and_long_vocabularies_bucket_alike(spark, size):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "rough_dir", "empty_dir"])
-def test_estimated_top_values_are_the_true_ones_while_the_sketch_has_room(spark, request, folder):
+def test_estimated_top_values_are_the_true_ones_while_the_sketch_has_room(spark, many_partitions, request, folder):
     data_dir = request.getfixturevalue(folder)
     ranked = f"""SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY n DESC, category_value) AS place,
                         category_value, n
@@ -156,6 +156,13 @@ def test_the_exact_split_ignores_layout_follows_the_seed_and_divides_copies(spar
     assert sorted(exact_split(rows, "y", "key", seed=1).collect()) != sorted(split)
 
 
+def test_the_exact_split_shuffles_only_the_rows_on_the_border(spark):
+    split = exact_split(spark.range(200_000, numPartitions=3).selectExpr("id", "id % 2 AS y"), "y", "id")
+    assert "rangepartitioning" not in executed_plan(split)
+    assert split.where("side = 'test'").count() == 40_000
+    assert split.withColumn("place", F.spark_partition_id()).where("place >= 3").count() < 200
+
+
 def test_the_hash_split_is_close_needs_no_shuffle_and_never_moves_a_row(spark, small_dir):
     split = preparation.stratified_split_approx(spark, small_dir)
     assert "Exchange" not in executed_plan(split)

@@ -1,10 +1,10 @@
-"""The encoded, split and checkpointed rows that all fits of a run share."""
+"""The encoded, split and stored rows that all fits of a run share."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -13,7 +13,7 @@ from yescast.functions.sql_text import is_floating, quoted
 from yescast.models.inputs import InputLayout, learn_layout
 from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN, exact_split
-from yescast.runtime import cut_lineage, side_by_side
+from yescast.runtime import fresh_folder
 
 # Stands in for a missing measure in the learner's vectors, beyond every real value.
 FAR_OUT = 1e300
@@ -58,31 +58,39 @@ class TrainingSet:
             f"{quoted(recipe.key)} AS key", f"int({quoted(recipe.label)}) AS label", *map(_within_reach, features)
         )
         split = exact_split(labelled, "label", "key", test_share, seed)
+        stored = _store(_with_features(split, layout))
 
-        # Spark ML ships a fit's lineage with each of its many tasks, so the vectors are made before the cut.
-        sides = [_with_features(split.where(F.col("side") == TRAIN), layout), split.where(F.col("side") == TEST)]
-        (train, train_digest), (test, test_digest) = side_by_side(dataset.sparkSession, _materialise, sides)
-        return cls(layout, split, train, test, f"{train_digest}/{test_digest}")
+        # The digest of a side does not depend on the order of its rows.
+        rows, digest = stored.drop("features"), F.expr("string(sum(CAST(hash(*) AS decimal(10))))")
+        counted = rows.groupBy("side").agg(F.count("*"), F.expr("count_if(label = 1)"), digest)
+        figures = dict.fromkeys((TRAIN, TEST), (0, 0, None)) | {side: own for side, *own in counted.collect()}
+        train = Examples(stored.where(F.col("side") == TRAIN), *figures[TRAIN][:2])
+        test = Examples(rows.where(F.col("side") == TEST), *figures[TEST][:2])
+        return cls(layout, rows, train, test, "/".join(f"{n}:{digest}" for n, _, digest in figures.values()))
 
 
-def _materialise(side: DataFrame) -> tuple[Examples, str]:
-    """A side as checkpointed examples, and a digest of its rows that does not depend on their order."""
-    rows = cut_lineage(side)
-    figures = "count(*)", "count_if(label = 1)", "string(sum(CAST(hash(*) AS decimal(10))))"
-    n, n_accepts, digest = rows.drop("features").selectExpr(*figures).first()
-    return Examples(rows, n, n_accepts), f"{n}:{digest}"
+def _store(rows: DataFrame) -> DataFrame:
+    """Write the rows once, each side in files of its own, and read ``features`` back as a vector."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "training_set")
+    rows.write.partitionBy("side").parquet(folder)
+    return spark.read.schema(rows.drop("features").schema.toNullable().add("features", VectorUDT())).parquet(folder)
 
 
 def _with_features(rows: DataFrame, layout: InputLayout) -> DataFrame:
     """Add the learner's vector: all inputs with missing as lowest, then the measures again with it as highest.
 
     Spark ML takes no missing values. Offered both copies, it learns at each split which way they should go.
+    Only the train side gets the vector, as the struct in which Spark stores a sparse one.
     """
     elements = layout.elements(rows.schema)
     measures = layout.measures.values()
     lowest = [f"coalesce({sql}, {-FAR_OUT})" if no in measures else sql for no, sql in enumerate(elements)]
     highest = [f"coalesce({elements[no]}, {FAR_OUT})" for no in measures]
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(lowest + highest)})")))
+    places = ", ".join(f"if(features[{no}] = 0, -1, {no})" for no in range(len(lowest + highest)))
+    sparse = f"""named_struct('type', 0Y, 'size', size(features),
+        'indices', array_remove(array({places}), -1), 'values', array_remove(features, 0D))"""
+    dense = rows.withColumn("features", F.expr(f"array({', '.join(lowest + highest)})"))
+    return dense.withColumn("features", F.expr(f"if(side = '{TRAIN}', {sparse}, NULL)"))
 
 
 def _within_reach(field: StructField) -> str:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yescast.functions.sql_text import quoted
 from yescast.operators.ordering import with_rank
+from yescast.runtime import collect_bounded, cut_lineage, small_table
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -17,6 +20,12 @@ SAMPLE_ROWS = 10_000
 
 TRAIN, TEST = "train", "test"
 
+# A bucket that is divided between the sides is ranked in one task up to this many rows.
+MAX_WINDOW_ROWS = 1_000_000
+
+_BUCKET_BITS = 12
+_MAX_LABELS = 100
+
 
 def random_sample(rows: DataFrame, size: int = SAMPLE_ROWS, seed: int = SEED, n_rows: int | None = None) -> DataFrame:
     """``size`` rows drawn with equal chances, or all rows if there are no more. ``n_rows`` saves counting.
@@ -38,21 +47,51 @@ def exact_split(
 ) -> DataFrame:
     """Add ``side``, so that each label's test rows are its share, rounded to the nearest whole row.
 
-    Each label's rows are put in a pseudo-random order, and a row is a test row when it raises the rounded
-    quota of the rows so far. The order follows from the rows' content alone, not from the file layout, and a
-    large group of copies is divided in proportion like everything else.
+    Rows are counted per label and hash bucket of the key, and whole buckets go to the test side until it is
+    nearly full. Only the rows of the bucket on the border are ranked, and those of a bucket that one key floods,
+    which is divided in proportion. All other rows stay where they are. A row's side follows from the content of
+    the rows alone, not from the file layout.
     """
     share = Fraction(test_share).limit_denominator(10_000)
     if not 0 <= share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-
-    def quota(n: str) -> str:
-        return f"({2 * share.numerator} * {n} + {share.denominator}) div {2 * share.denominator}"
-
-    shuffled = rows.withColumns({"_draw": F.xxhash64(F.lit(seed), quoted(key)), "_content": F.expr("xxhash64(*)")})
-    placed = with_rank(shuffled, [label], [F.col("_draw"), F.col("_content")], "_turn")
-    side = F.expr(f"if({quota('_turn')} > {quota('(_turn - 1)')}, '{TEST}', '{TRAIN}')")
-    return placed.withColumn("side", side).drop("_draw", "_content", "_turn")
+    draw, columns = F.xxhash64(F.lit(seed), quoted(key)), list(map(quoted, rows.columns))
+    placed = rows.withColumn("_bucket", F.shiftrightunsigned(draw, 64 - _BUCKET_BITS))
+
+    sizes, counted = defaultdict(dict), placed.groupBy(quoted(label), "_bucket").count()
+    for value, bucket, n in collect_bounded(counted, _MAX_LABELS << _BUCKET_BITS, "pairs of label and bucket"):
+        sizes[value][bucket] = n
+    plan = [(value, *quota) for value, own in sizes.items() for quota in _test_quotas(own, share)]
+    schema = f"_label {rows.schema[label].dataType.simpleString()}, _planned bigint, _n bigint, _quota bigint"
+    is_planned = F.expr(f"{quoted(label)} <=> _label AND _bucket = _planned")
+    planned = placed.join(F.broadcast(small_table(rows.sparkSession, plan, schema)), is_planned, "left")
+
+    whole = planned.where("_quota <=> _n").selectExpr(*columns, f"if(_quota > 0, '{TEST}', '{TRAIN}') AS side")
+    divided, order = planned.where("_quota < _n"), [draw, F.xxhash64(*columns)]
+    if all(n <= MAX_WINDOW_ROWS for *_, n, quota in plan if quota < n):
+        in_turn = Window.partitionBy("_label", "_bucket").orderBy(order)
+        ranked = divided.withColumn("_turn", F.row_number().over(in_turn))
+    else:
+        ranked = with_rank(cut_lineage(divided), ["_label", "_bucket"], order, "_turn")
+    side = f"if(CAST(_turn AS decimal(19)) * CAST(_quota AS decimal(18)) % _n < _quota, '{TEST}', '{TRAIN}') AS side"
+    return whole.union(ranked.selectExpr(*columns, side))
+
+
+def _test_quotas(sizes: dict[int, int], share: Fraction) -> Iterator[tuple[int, int, int]]:
+    """Of one label's buckets, those that give test rows: the bucket, its size, and how many it gives."""
+
+    def rounded_share(n: int) -> int:
+        return math.floor(share * n + Fraction(1, 2))
+
+    n_rows = sum(sizes.values())
+    flood = 32 + 4 * (n_rows >> _BUCKET_BITS)
+    n_wanted, n_seen, n_given = rounded_share(n_rows), 0, 0
+    for bucket, n in sorted(sizes.items(), key=lambda size: (size[1] <= flood, size[0])):
+        n_seen += n
+        quota = rounded_share(n_seen) - n_given if n > flood else min(n, n_wanted - n_given)
+        n_given += quota
+        if quota:
+            yield bucket, n, quota
 
 
 def hash_split(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
