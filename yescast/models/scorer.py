@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yescast.functions.rates import sigmoid, tier
 from yescast.models.store import ModelStore
-from yescast.models.trees import BoostedModel
+from yescast.models.trees import BoostedModel, with_scores
 from yescast.operators.calibration import Knots, isotonic_knots, with_interpolation
 
 ISOTONIC = "IsotonicRegression"
@@ -62,11 +62,12 @@ class Scorer:
 
     def rate(self, features: DataFrame, keep: Sequence[str] = ("channel_id",)) -> DataFrame:
         """The ``keep`` columns, raw_rate, predicted_rate and segment of each feature row."""
-        raw_rate = self.model.score(features).alias("raw_rate")
         if self.members:
-            mean = calibrated_mean(self.members, [member.score(features) for member in self.members])
-            rated = features.select(*keep, raw_rate, mean.alias("predicted_rate"))
+            raw_rate, *scores = (F.col("_scores")[place] for place in range(1 + len(self.members)))
+            rates = raw_rate.alias("raw_rate"), calibrated_mean(self.members, scores).alias("predicted_rate")
+            rated = with_scores(features, [self.model, *self.members], "_scores").select(*keep, *rates)
         else:
+            raw_rate = self.model.score(features).alias("raw_rate")
             rated = with_interpolation(features.select(*keep, raw_rate), "predicted_rate", "raw_rate", self.knots)
         return rated.withColumn("segment", tier(F.col("predicted_rate")))
 

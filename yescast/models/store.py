@@ -6,31 +6,37 @@ models exported from elsewhere, the inputs are recognised by their names.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from yescast.models.inputs import InputLayout
-from yescast.models.trees import LEAF, MAX_NODES, NODE, BoostedModel
-from yescast.runtime import collect_bounded, side_by_side, small_table, utc_now
+from yescast.models.trees import LEAF, NODE, BoostedModel, in_groups
+from yescast.operators.columns import stack
+from yescast.runtime import collect_bounded, configured_limit, side_by_side, small_table, utc_now
 from yescast.schema import CLASSIFIER, FOLD, REGRESSOR, TABLE_SCHEMAS
 from yescast.sources.files import SharedPath
 from yescast.sources.tables import load_table, table_path
 
 MAX_MODELS = 10_000
 
+_PUBLISHED = re.compile(r".+_(\d{8}_\d{4})")
+
 
 class ModelStore:
     """The models of one folder. They are listed without their trees, which ``load`` fetches when needed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        rows = collect_bounded(load_table(spark, folder, "stored_models"), MAX_MODELS, "stored models")
+        max_models = configured_limit("maxModels", MAX_MODELS)
+        rows = collect_bounded(load_table(spark, folder, "stored_models"), max_models, "stored models")
+        self.saved_at = {row.model_id: row.saved_at for row in rows}
         layout = None
         if SharedPath(spark, table_path(folder, "model_inputs")).exists():
             layout = InputLayout.from_table(load_table(spark, folder, "model_inputs"))
@@ -63,14 +69,31 @@ class ModelStore:
         return [model for model in self.of_kind(FOLD) if None not in (model.slope, model.intercept)]
 
     def load(self, *models: BoostedModel) -> list[BoostedModel]:
-        """These listed models with their trees, from one scan."""
+        """These listed models with their trees."""
+        return [model for group in self.load_in_groups(models) for model in group]
+
+    def load_in_groups(self, models: Sequence[BoostedModel]) -> Iterator[list[BoostedModel]]:
+        """These listed models with their trees, as many at a time as the node budget allows."""
         nodes = load_table(self._spark, self._folder, "tree_nodes")
-        wanted = nodes.where(F.col("model_id").isin([model.model_id for model in models]))
-        table = wanted.limit(MAX_NODES + 1).toArrow()
-        if len(table) > MAX_NODES:
-            raise ValueError(f"More than {MAX_NODES:,} tree nodes; load fewer models at a time")
-        trees = _trees_by_model(table)
-        return [replace(model, trees=tuple(trees[model.model_id])) for model in models]
+        sizes = dict(nodes.where(_is_among(models)).coalesce(1).groupBy("model_id").count().collect())
+        for group in in_groups(sizes.get(model.model_id, 0) for model in models):
+            trees = _trees_by_model(nodes.where(_is_among(models[group])).toArrow())
+            yield [replace(model, trees=tuple(trees[model.model_id])) for model in models[group]]
+
+
+def current_store(spark: SparkSession, location: str) -> str:
+    """The store to score with: the location itself, or else the last one that was published into it."""
+    if SharedPath(spark, table_path(location, "stored_models")).exists():
+        return location
+    published = list(filter(None, map(_PUBLISHED.fullmatch, SharedPath(spark, location).names())))
+    if not published:
+        raise LookupError(f"No model to serve in {location}")
+    last_minute = max(name[1] for name in published)
+    folders = [f"{location.rstrip('/')}/{name[0]}" for name in published if name[1] == last_minute]
+    if len(folders) == 1:
+        return folders[0]
+    listings = stack(load_table(spark, own, "stored_models").withColumn("folder", F.lit(own)) for own in folders)
+    return max(listings.select("saved_at", "model_id", "folder").collect()).folder
 
 
 def save_models(spark: SparkSession, models: Sequence[BoostedModel], folder: str) -> None:
@@ -99,6 +122,10 @@ def publish_models(spark: SparkSession, models: Sequence[BoostedModel], root: st
     return folder
 
 
+def _is_among(models: Sequence[BoostedModel]) -> Column:
+    return F.col("model_id").isin([model.model_id for model in models])
+
+
 def _node_table(model: BoostedModel) -> pa.Table:
     sizes = np.array([len(tree) for tree in model.trees], np.int32)
     nodes = np.concatenate([np.empty(0, NODE), *model.trees])

@@ -6,19 +6,21 @@ and applied to Arrow batches with array operations; no Python code runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yescast.functions.rates import sigmoid
 from yescast.functions.sql_text import named
 from yescast.models.inputs import InputLayout
 from yescast.operators.calibration import Knots
+from yescast.runtime import cut_lineage
 from yescast.schema import CLASSIFIER
 
 # A tree is an array of nodes with the root first. An input below the threshold goes left, a missing one as
@@ -35,7 +37,7 @@ NODE = np.dtype(
 )
 LEAF = -1
 
-# Bounds a broadcast model at 290 MB.
+# Bounds a model, and all models that one pass over the rows uses, at 290 MB.
 MAX_NODES = 10_000_000
 
 
@@ -56,8 +58,16 @@ class BoostedModel:
     intercept: float | None = None
 
     def __post_init__(self) -> None:
-        if sum(map(len, self.trees)) > MAX_NODES:
-            raise ValueError(f"More than {MAX_NODES:,} tree nodes in one model")
+        require_within_budget(self.n_nodes)
+
+    @property
+    def n_nodes(self) -> int:
+        return sum(map(len, self.trees))
+
+    def extended(self, trees: Sequence[np.ndarray]) -> BoostedModel:
+        """The model with as many of these further trees as the node budget has room for."""
+        n_fitting = np.searchsorted(np.cumsum(list(map(len, trees))), MAX_NODES - self.n_nodes, "right")
+        return replace(self, trees=(*self.trees, *trees[:n_fitting]))
 
     def first(self, n_trees: int) -> BoostedModel:
         """The model as it was after so many trees."""
@@ -89,6 +99,53 @@ class BoostedModel:
         return sigmoid(margin(F.expr(f"struct({', '.join(feature_columns(rows, [self]))})")))
 
 
+def require_within_budget(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"More than {MAX_NODES:,} tree nodes at once")
+
+
+def in_groups(node_counts: Iterable[int]) -> list[slice]:
+    """Divide models of these sizes into one or more runs, each of which stays within the node budget."""
+    groups, n_used = [slice(0, 0)], 0
+    for place, n_nodes in enumerate(node_counts):
+        require_within_budget(n_nodes)
+        if n_used + n_nodes > MAX_NODES:
+            groups.append(slice(place, place))
+            n_used = 0
+        groups[-1], n_used = slice(groups[-1].start, place + 1), n_used + n_nodes
+    return groups
+
+
+def broadcast_models(spark: SparkSession, models: Sequence[BoostedModel]) -> Broadcast:
+    """The models' payloads, after a check of their total size."""
+    require_within_budget(sum(model.n_nodes for model in models))
+    return spark.sparkContext.broadcast([model.payload() for model in models])
+
+
+def with_scores(rows: DataFrame, models: Sequence[BoostedModel], name: str) -> DataFrame:
+    """Add the array of all models' scores. Each group that fills the node budget takes a pass of its own."""
+    rows = rows.withColumn(name, F.array().cast("array<double>"))
+    for group in in_groups(model.n_nodes for model in models):
+        rows = cut_lineage(rows) if group.start else rows
+        rows = rows.withColumn(name, F.concat(name, F.array(*(model.score(rows) for model in models[group]))))
+    return rows
+
+
+def chosen_score(rows: DataFrame, models: Sequence[BoostedModel], model_no: Column) -> Column:
+    """Each row's score by the one model that ``model_no`` names, counted from 0; null if it names none."""
+    shared = broadcast_models(rows.sparkSession, models)
+
+    @F.arrow_udf("double")
+    def margin(choices: pa.Array, features: pa.Array) -> pa.Array:
+        choices, margins = choices.fill_null(-1).to_numpy(), np.full(len(choices), np.nan)
+        for choice in np.intersect1d(choices, range(len(shared.value))):
+            own = pa.RecordBatch.from_struct_array(features.filter(choices == choice))
+            *_, margins[choices == choice] = growing_margins(shared.value[choice], own)
+        return pa.array(margins, from_pandas=True)
+
+    return sigmoid(margin(model_no, F.expr(f"struct({', '.join(feature_columns(rows, models))})")))
+
+
 def feature_columns(rows: DataFrame, models: Iterable[BoostedModel]) -> list[str]:
     """SQL for the named columns that ``growing_margins`` needs of these rows for all of these models."""
     sources = {name: sql for model in models for name, sql in model.layout.sources(rows.schema).items()}

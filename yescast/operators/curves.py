@@ -1,11 +1,11 @@
 """Precision and recall over all decision thresholds, and what follows from them.
 
 The operators take labelled predictions: rows of ``is_accept`` and ``prediction`` that ``usable`` lets through.
+The exact ones also take rows that stand for many, with the counts ``accepts`` and ``declines`` for ``is_accept``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,7 +18,7 @@ from yescast.functions.values import is_finite
 from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.operators.ordering import with_running
-from yescast.operators.sampling import random_sample
+from yescast.operators.sampling import SEED
 from yescast.runtime import in_few_tasks
 
 # Scores this close to the best count as equally good.
@@ -26,8 +26,8 @@ THRESHOLD_TOLERANCE = 1e-12
 
 ROWS_PER_SLICE = 50_000
 
-# These bound the sample that the slices' borders come from at a million numbers.
-_MAX_SLICES = 50_000
+# The slices' borders come from a sample of predictions, of which at most 80 MB are fetched.
+_MAX_SAMPLE = 10_000_000
 _SAMPLE_PER_SLICE = 20
 
 # An estimate cuts the accepted rows of a group into so many parts, each right to a quarter of its size.
@@ -40,33 +40,48 @@ def usable(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("is_accept").isin(0, 1) & is_finite(F.col("prediction")))
 
 
-def counts_by_score(labelled: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, int]:
+def sample_for_slicing(rows: DataFrame, n_rows: int) -> DataFrame | None:
+    """Enough of so many rows to tell where to slice their predictions; None if they fit into one slice."""
+    if n_rows <= ROWS_PER_SLICE:
+        return None
+    return rows.sample(min(1.0, _SAMPLE_PER_SLICE / ROWS_PER_SLICE, _MAX_SAMPLE / n_rows), SEED)
+
+
+def slice_borders(sample: DataFrame | None) -> Sequence[float]:
+    """Quantiles of the negated predictions. They only balance the tasks; no result depends on them."""
+    if sample is None:
+        return []
+    drawn = sample.selectExpr("-prediction").limit(_MAX_SAMPLE).toArrow()[0]
+    return np.unique(np.sort(drawn)[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE])
+
+
+def counts_by_score(
+    labelled: DataFrame, groups: Sequence[str], borders: Sequence[float] | None = None
+) -> tuple[DataFrame, int]:
     """``accepts`` and ``declines`` per group and distinct prediction, in slices; and the number of slices.
 
     ``slice_no`` counts from the highest predictions down. The slices are quantiles of all rows, so no group
     has much more than ``ROWS_PER_SLICE`` in one; tied predictions have shrunk to one row before they meet.
+    Given the ``slice_borders``, the rows are read only once.
     """
-    n_rows, cuts = labelled.count(), []
-    n_slices = min(math.ceil(n_rows / ROWS_PER_SLICE), _MAX_SLICES)
-    if n_slices > 1:
-        sample = random_sample(labelled.selectExpr("-prediction"), _SAMPLE_PER_SLICE * n_slices, n_rows=n_rows)
-        cuts = np.unique(np.sort(sample.toArrow()[0])[_SAMPLE_PER_SLICE::_SAMPLE_PER_SLICE])
-    counts = labelled.groupBy(*groups, "prediction").agg(*_label_counts())
-    borders = constant_array(labelled.sparkSession, cuts)
-    return with_cuts_passed(counts, "slice_no", -F.col("prediction"), borders, len(cuts)), len(cuts) + 1
+    if borders is None:
+        borders = slice_borders(sample_for_slicing(labelled, labelled.count()))
+    counts = labelled.groupBy(*groups, "prediction").agg(*_label_counts(labelled))
+    cuts = constant_array(labelled.sparkSession, borders)
+    return with_cuts_passed(counts, "slice_no", -F.col("prediction"), cuts, len(borders)), len(borders) + 1
 
 
-def threshold_counts(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
+def threshold_counts(labelled: DataFrame, groups: Sequence[str], borders: Sequence[float] | None = None) -> DataFrame:
     """Per group and distinct prediction: the ``tp`` and ``fp`` at or above it, and the group's ``n_accepts``."""
-    counts, _ = counts_by_score(labelled, groups)
+    counts, _ = counts_by_score(labelled, groups, borders)
     folds = {"tp": (F.sum, F.col("accepts")), "fp": (F.sum, F.col("declines"))}
     return with_running(counts, groups, "slice_no", F.desc("prediction"), folds, totals={"n_accepts": "tp"})
 
 
-def ranking_tallies(labelled: DataFrame, groups: Sequence[str]) -> DataFrame:
+def ranking_tallies(labelled: DataFrame, groups: Sequence[str], borders: Sequence[float] | None = None) -> DataFrame:
     """Per group: all ``metrics.tallies``, the ``precision_sum`` of exact average precision, and n_thresholds."""
     return (
-        threshold_counts(labelled, groups)
+        threshold_counts(labelled, groups, borders)
         .selectExpr(*groups, "prediction", "accepts", "declines", "tp / (tp + fp) AS precision")
         .groupBy(*groups)
         .agg(
@@ -119,7 +134,7 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     bins = (
         with_cuts_passed(rows, "passed", F.col("prediction"), F.col("cuts"), _ESTIMATE_PARTS + 1)
         .groupBy("group", "passed", F.expr("get(cuts, passed - 1) <=> prediction AS on_cut"))
-        .agg(*_label_counts())
+        .agg(*_label_counts(labelled))
     )
     from_top = Window.partitionBy("group").orderBy(F.desc("passed"), "on_cut")
     best, worst = "try_divide(tp, tp + fp - declines)", "(tp - accepts + 1) / (tp - accepts + 1 + fp)"
@@ -136,5 +151,7 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     )
 
 
-def _label_counts() -> list[Column]:
+def _label_counts(labelled: DataFrame) -> list[Column]:
+    if "is_accept" not in labelled.columns:
+        return [F.sum(name).alias(name) for name in ("accepts", "declines")]
     return [F.expr("sum(is_accept) AS accepts"), F.expr("sum(1 - is_accept) AS declines")]

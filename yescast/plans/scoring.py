@@ -12,6 +12,7 @@ from yescast.jobs.scoring import KEY
 from yescast.models.fitting import with_isotonic_knots
 from yescast.models.scorer import CALIBRATED_CLASSIFIER, ISOTONIC, Calibration, Scorer
 from yescast.models.store import ModelStore, publish_models
+from yescast.models.trees import with_scores
 from yescast.operators.lookup import attach
 from yescast.operators.ordering import first_per_group
 from yescast.operators.preparation import FeatureRecipe, training_rows
@@ -116,8 +117,7 @@ def compare_model_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How creators move between tiers from each older classifier to the served one, from one scan."""
     store, features = ModelStore(spark, data_dir), load_table(spark, data_dir, "creator_features")
     models = store.load(*store.of_kind(CLASSIFIER))
-    rated = features.select(F.array(*(model.score(features) for model in models)).alias("rates"))
-    moves = rated.select(
+    moves = with_scores(features, models, "rates").select(
         F.element_at("rates", -1).alias("new_rate"),
         F.posexplode(F.slice("rates", 1, len(models) - 1)).alias("model_no", "old_rate"),
     )
