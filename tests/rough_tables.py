@@ -9,8 +9,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from yescast.schema import FLAGS
+from yescast.runtime import small_table
+from yescast.schema import FLAGS, TABLE_SCHEMAS
 
 MODEL_TABLES = ("stored_models", "tree_nodes", "candidate_models")
 
@@ -74,6 +77,13 @@ def write_rough_tables(source: Path, target: Path, seed: int = 7) -> None:
         pq.write_table(pa.Table.from_pylist(rows[name], table.schema), target / f"{name}.parquet", row_group_size=200)
 
 
+def table_of(spark: SparkSession, name: str, columns: str, rows: list[tuple]) -> DataFrame:
+    """A standard table from values for the named columns; all others are null."""
+    named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    names = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    return small_table(spark, [list(map(row.get, names)) for row in named], TABLE_SCHEMAS[name])
+
+
 def write_empty_tables(source: Path, target: Path) -> None:
     """Copy the models, and every other table without its rows."""
     for name in (*GROWING_TABLES, *MODEL_TABLES):

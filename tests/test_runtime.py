@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan, settings
+from yescast.models.store import ModelStore
+from yescast.operators.categories import estimate_top_values
+from yescast.operators.profile import emptiness
 from yescast.plans import evaluation, lists
 from yescast.runtime import CHECKPOINT_SETTING, collect_bounded, fresh_folder, shared_folder, side_by_side
 from yescast.sources.files import SharedPath
+from yescast.sources.results import write_csv
 
 
 def session_without_a_folder(master: str) -> Mock:
@@ -61,3 +67,28 @@ def test_a_folder_that_fails_halfway_never_appears(spark, tmp_path):
         spark.range(1).write.parquet(draft)
         raise OSError("made up for the test")
     assert parent.names() == []
+
+
+def test_a_cluster_refuses_a_folder_that_its_executors_do_not_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("yescast.runtime.is_on_one_machine", lambda _: False)
+    write_csv(spark.range(1), str(tmp_path / "shared" / "out"))
+
+    # What the tasks write lands elsewhere, as it would on disks of their own.
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: write(spark.range(0).write, path))
+    with pytest.raises(ValueError, match="Not every executor"):
+        write_csv(spark.range(1), str(tmp_path / "unshared" / "out"))
+
+
+def test_a_limit_can_be_changed_by_a_setting(spark, tiny_dir):
+    with settings(spark, {"spark.yescast.maxModels": 2}), pytest.raises(ValueError, match="More than 2 stored"):
+        ModelStore(spark, tiny_dir)
+
+
+def test_sketches_are_merged_in_two_steps(spark, monkeypatch):
+    rows, plans = spark.range(1000, numPartitions=4), []
+    first = type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda result: plans.append(executed_plan(result)) or first(result))
+    estimate_top_values(rows, {"id": 3})
+    plans.append(executed_plan(emptiness(rows, estimate_unique=True)))
+    assert [re.findall(r"Exchange (\w+)", plan) for plan in plans] == [["SinglePartition", "hashpartitioning"]] * 2

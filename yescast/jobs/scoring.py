@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,25 +10,34 @@ from pyspark.sql import functions as F
 
 from yescast.functions.rates import tier
 from yescast.models.scorer import Calibration, Scorer
+from yescast.models.store import current_store
 from yescast.operators.lookup import keep_listed, pair_up
 from yescast.operators.ordering import number_rows, sort_rows
 from yescast.runtime import cut_lineage, together
 from yescast.sources import uploads as upload_format
-from yescast.sources.datasets import Source
+from yescast.sources.datasets import WAREHOUSE, Source
+from yescast.sources.files import SharedPath
 from yescast.sources.results import write_csv, write_ranked_csv
+from yescast.streaming.upkeep import current_features_table
 
 KEY = "channel_id"
 RESULT_COLUMNS = (KEY, "predicted_rate", "segment")
 
 INPUT_KINDS = ("upload_files", "uploads", "list_entries", "all_creators")
 
+RECEIPT_SCHEMA = "upload_id bigint, file_name string, verdict string, result string"
+
+# Gives rows that name a channel their rates: one result row for each feature row of that channel.
+Rating = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ScoringConfig:
     """What to score, with which features and model, and the new folder that takes the results.
 
     ``input_kind`` says what ``input`` holds: a folder of raw list files, a table of uploaded files, or a table
-    of curated list entries. 'all_creators' needs no input.
+    of curated list entries. 'all_creators' needs no input. ``features`` may be the folder in which a stream keeps
+    the current features, and ``model`` a folder into which models are published, of which the last one serves.
     """
 
     features: Source
@@ -45,41 +54,71 @@ class ScoringConfig:
             raise ValueError(f"Scoring {self.input_kind} needs an input")
 
     def load_scorer(self, spark: SparkSession) -> Scorer:
-        return Scorer.load(spark, self.model.path(), self.calibration)
+        return Scorer.load(spark, current_store(spark, self.model.path()), self.calibration)
+
+    def load_features(self, spark: SparkSession) -> DataFrame:
+        if self.features.location != WAREHOUSE and (SharedPath(spark, self.features.path()) / "progress").exists():
+            return current_features_table(spark, self.features.path()).read()
+        return self.features.load(spark)
 
 
-def run(spark: SparkSession, config: ScoringConfig) -> DataFrame:
-    """Score the configured input, write its CSV results, and return the ranked rows."""
-    scorer, features = config.load_scorer(spark), config.features.load(spark)
+def run(spark: SparkSession, config: ScoringConfig, carry: Sequence[str] = ()) -> DataFrame:
+    """Score the configured input, write its CSV results, and return the ranked rows.
+
+    The rows of lists and uploads also have the ``carry`` columns of their feature rows.
+    """
+    scorer, features = config.load_scorer(spark), config.load_features(spark)
     if config.input_kind == "all_creators":
         return score_creators(features, scorer, config.output)
     if config.input_kind == "list_entries":
-        return score_lists(config.input.load(spark), features, scorer, config.output)
+        return score_lists(config.input.load(spark), features, scorer, config.output, carry)
     if config.input_kind == "upload_files":
         uploads = upload_format.read_upload_files(spark, config.input.path())
     else:
         uploads = config.input.load(spark)
-    return score_uploads(uploads, features, scorer, config.output)
+    return score_uploads(uploads, lambda listed: score_listed(listed, features, scorer, carry), config.output)
 
 
-def score_uploads(uploads: DataFrame, features: DataFrame, scorer: Scorer, output: str) -> DataFrame:
-    """Write each readable upload's ranking to ``output/results``.
+def run_with_receipts(spark: SparkSession, config: ScoringConfig) -> DataFrame:
+    """``run`` for uploads, joined to the receipts that it wrote. An upload without result rows has rank_no 0."""
+    ranked = run(spark, config)
+    return read_receipts(spark, config.output).join(ranked, "upload_id", "left").fillna({"rank_no": 0})
 
-    ``output/receipts`` lists every upload with its file name and its verdict: 'ok', or why it is unreadable.
+
+def score_uploads(uploads: DataFrame, rating: Rating, output: str) -> DataFrame:
+    """Write each readable upload's ranking to ``output/results``, even if it has only the header.
+
+    ``output/receipts`` lists every upload with its file name and its verdict, which is 'ok' or why it is
+    unreadable, and the folder of its result below ``output``.
     """
     keys = upload_format.field_values(KEY).alias("keys")
-    parsed = cut_lineage(upload_format.parse(uploads).select("upload_id", "file_name", "verdict", keys))
+    result = F.expr(f"if(verdict = '{upload_format.READABLE}', 'results/upload_id=' || upload_id, NULL) AS result")
+    parsed = cut_lineage(upload_format.parse(uploads).select("upload_id", "file_name", "verdict", result, keys))
     scored, _ = together(
-        features.sparkSession,
-        lambda: score_listed(parsed.select("upload_id", F.explode("keys").alias(KEY)), features, scorer),
+        uploads.sparkSession,
+        lambda: rating(parsed.select("upload_id", F.explode("keys").alias(KEY))),
         lambda: write_csv(parsed.drop("keys"), f"{output}/receipts"),
     )
-    return publish_ranking(scored, output, ["upload_id"], [F.desc("predicted_rate"), F.asc(KEY)])
+    readable = parsed.where("result IS NOT NULL")
+    return publish_ranking(scored, output, ["upload_id"], [F.desc("predicted_rate"), F.asc(KEY)], readable)
 
 
-def score_lists(entries: DataFrame, features: DataFrame, scorer: Scorer, output: str) -> DataFrame:
-    """Write each curated list's ranking to ``output/results``; an entry delivered twice counts once."""
-    return publish_list_ranking(score_listed(distinct_entries(entries), features, scorer), output)
+def read_receipts(spark: SparkSession, *outputs: str) -> DataFrame:
+    """The receipts that ``score_uploads`` wrote to these folders."""
+    reader = spark.read.schema(RECEIPT_SCHEMA).options(header=True, multiLine=True, escape='"')
+    return reader.csv([f"{output}/receipts" for output in outputs])
+
+
+def score_lists(
+    entries: DataFrame, features: DataFrame, scorer: Scorer, output: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Write each curated list's ranking to ``output/results``, even if it has only the header.
+
+    An entry delivered twice counts once. Where a calibration makes rates equal, the raw rate still orders them.
+    """
+    scored = score_listed(distinct_entries(entries), features, scorer, carry)
+    order = [F.desc("predicted_rate"), F.desc("raw_rate"), F.asc("entry_id")]
+    return publish_ranking(scored, output, ["list_id"], order, entries)
 
 
 def score_creators(features: DataFrame, scorer: Scorer, output: str) -> DataFrame:
@@ -98,6 +137,12 @@ def score_listed(listed: DataFrame, features: DataFrame, scorer: Scorer, carry:
     return pair_up(cut_lineage(rated), listed, KEY)
 
 
+def standing_rates(features: DataFrame, scorer: Scorer) -> Rating:
+    """Score all feature rows now, for a caller that will look up many lists in them."""
+    rated = cut_lineage(scorer.rate(features.where(F.col(KEY).isNotNull())))
+    return lambda listed: pair_up(keep_listed(rated, KEY, listed, measure=True), listed, KEY)
+
+
 def channel_rates(features: DataFrame, scorer: Scorer) -> DataFrame:
     """One row per channel: the highest predicted_rate of its feature rows, and the segment of that."""
     rated = scorer.rate(features.where(F.col(KEY).isNotNull()))
@@ -110,21 +155,18 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     return entries.select("entry_id", "list_id", KEY).distinct()
 
 
-def publish_list_ranking(scored: DataFrame, output: str) -> DataFrame:
-    """``publish_ranking`` per list. Where a calibration makes rates equal, the raw rate still orders them."""
-    order = [F.desc("predicted_rate"), F.desc("raw_rate"), F.asc("entry_id")]
-    return publish_ranking(scored, output, ["list_id"], order)
-
-
-def publish_ranking(scored: DataFrame, output: str, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def publish_ranking(
+    scored: DataFrame, output: str, groups: Sequence[str], order: Sequence[Column], expected: DataFrame | None = None
+) -> DataFrame:
     """Write each group's rows in order as CSV, and return all rows with their ``rank_no``.
 
-    The sort reads ``scored`` twice, so the scores in it should come from a checkpoint.
+    Every ``expected`` group gets a file. The sort reads ``scored`` twice, so the scores in it should come from a
+    checkpoint.
     """
     ordered = sort_rows(scored, groups, order)
     ranked, _ = together(
         ordered.sparkSession,
         lambda: number_rows(ordered, groups),
-        lambda: write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS),
+        lambda: write_ranked_csv(ordered, f"{output}/results", groups, RESULT_COLUMNS, expected),
     )
     return ranked

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yescast.jobs import scoring as scoring_job
 from yescast.models.scorer import Scorer
 from yescast.operators.selection import QualityGate
 from yescast.runtime import fresh_folder
-from yescast.sources.tables import load_table
+from yescast.sources.datasets import LOCAL, Source
+from yescast.sources.tables import load_table, table_path
 from yescast.streaming import scoring, upkeep
 from yescast.streaming.replay import Replay
 
@@ -49,6 +51,21 @@ def stream_current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.current_features_table(spark, folder).read()
 
 
+def score_current_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current features from arriving rows, then run the scoring job for the curated lists on that folder."""
+    features, folder = _replay(spark, data_dir, "creator_features").deliver(), fresh_folder(spark, "current_features")
+    upkeep.start_keeping_features(features, folder).awaitTermination()
+    config = scoring_job.ScoringConfig(
+        input=Source(LOCAL, table_path(data_dir, "list_entries")),
+        input_kind="list_entries",
+        features=Source(LOCAL, folder),
+        model=Source(LOCAL, data_dir),
+        output=fresh_folder(spark, "scored_lists"),
+    )
+    ranked = scoring_job.run(spark, config, carry=["refreshed_at"])
+    return ranked.select("list_id", "rank_no", "entry_id", "channel_id", "refreshed_at", "predicted_rate", "segment")
+
+
 def stream_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's precision and recall as labelled predictions arrive, and whether it passes the gate."""
     predictions, folder = _replay(spark, data_dir, "holdout_predictions").deliver(), fresh_folder(spark, "scores")

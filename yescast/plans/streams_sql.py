@@ -3,7 +3,7 @@
 from yescast.plans.evaluation_sql import CLASSIFIER_SCORES_SQL
 from yescast.plans.history_sql import COUNTED
 from yescast.plans.scoring_sql import SCORE_UPLOADS_JOB_SQL
-from yescast.plans.shared_sql import CREATOR_SCORES, WITHOUT_NAN, tier
+from yescast.plans.shared_sql import CREATOR_SCORES, SERVED, WITHOUT_NAN, scores, tier
 from yescast.plans.warehouse_sql import column_counts
 from yescast.schema import CATEGORIES, FLAGS, MEASURES
 
@@ -26,11 +26,18 @@ LEFT JOIN channel_rates USING (channel_id) GROUP BY ALL
 
 STREAM_BEST_TRIAL_SQL = f"WITH {COUNTED} SELECT study_id, objective, n_counted, trial_id, trial_no, score FROM best"
 
+NEWEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ("refreshed_at", *MEASURES, *CATEGORIES, *FLAGS))
+
 STREAM_CURRENT_FEATURES_SQL = f"""
 SELECT * FROM (SELECT * {WITHOUT_NAN} FROM creator_features WHERE channel_id IS NOT NULL)
-QUALIFY row_number() OVER (
-    PARTITION BY channel_id
-    ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in ("refreshed_at", *MEASURES, *CATEGORIES, *FLAGS))}) = 1
+QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY {NEWEST_FIRST}) = 1
+"""
+
+SCORE_CURRENT_FEATURES_JOB_SQL = f"""
+WITH RECURSIVE newest AS ({STREAM_CURRENT_FEATURES_SQL}), {SERVED}, {scores("newest", "served")}
+SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY rate DESC, entry_id) AS rank_no, entry_id,
+       channel_id, refreshed_at, rate AS predicted_rate, {tier("rate")} AS segment
+FROM (SELECT DISTINCT * FROM list_entries) JOIN scores USING (channel_id)
 """
 
 STREAM_CLASSIFIER_SCORES_SQL = f"""SELECT *, "precision" > 0.1 AS passes_gate FROM ({CLASSIFIER_SCORES_SQL})"""

@@ -12,10 +12,16 @@ apart with string functions. That needs neither a shuffle nor Python.
 from __future__ import annotations
 
 import codecs
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yescast.runtime import small_table
+from yescast.sources.files import SharedPath
+
 KEY_FIELD = "channel_id"
 READABLE = "ok"
 
@@ -32,14 +38,54 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_upload_files(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
     """A folder of raw list files in the shape of ``list_uploads``; with ``files_per_batch``, as a stream.
 
-    An upload's id is a hash of its path.
+    An upload's id is a hash of its name. As a batch it has every file; a stream lacks the ``overlooked_files``.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.read
+    if files_per_batch:
+        return _visible_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    names = SharedPath(spark, folder).all_names()
+    visible = _visible_files(spark.read, folder)
+    return visible.union(_files_besides(visible, names, folder))
+
+
+def overlooked_files(spark: SparkSession, folder: str, handled: DataFrame) -> DataFrame:
+    """The files that Spark's reader passes over, unless their file_name is among the ``handled``.
+
+    Those are the empty ones and those with a hidden name, such as one that begins with '_' or '.'.
+    """
+    # Listing first means that a file which arrives meanwhile is not taken for an overlooked one.
+    names = SharedPath(spark, folder).all_names()
+    known = _visible_files(spark.read, folder).select("file_name").union(handled.select("file_name"))
+    return _files_besides(known, names, folder)
+
+
+def _visible_files(reader, folder: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return _as_uploads(files.withColumn("file_name", F.substring_index("path", "/", -1)))
+
+
+def _files_besides(known: DataFrame, names: list[str], folder: str) -> DataFrame:
+    """Let tasks read those of the named files whose file_name is not known."""
+    spark = known.sparkSession
+    location = SharedPath(spark, folder).mounted() or folder
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            system, root = pyarrow.fs.FileSystem.from_uri(location)
+            for entry in system.get_file_info([f"{root}/{name}" for name in batch["file_name"].to_pylist()]):
+                if entry.is_file:
+                    with system.open_input_file(entry.path) as file:
+                        found = {"file_name": entry.base_name, "modificationTime": entry.mtime, "content": file.read()}
+                    yield pa.RecordBatch.from_pylist([found])
+
+    others = small_table(spark, zip(names), "file_name string").join(known, "file_name", "left_anti")
+    return _as_uploads(others.mapInArrow(read, "file_name string, modificationTime timestamp, content binary"))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
     return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
+        F.shiftrightunsigned(F.xxhash64("file_name"), 1).alias("upload_id"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("uploaded_at"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        "file_name",
         F.col("content").alias("file_bytes"),
     )
 

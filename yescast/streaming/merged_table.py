@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yescast.operators.lookup import broadcast_if_small
 from yescast.sources.files import SharedPath
 
 BATCH_ID = "batch_id"
@@ -18,12 +20,21 @@ _MIN_BATCHES_TO_FOLD = 10
 _MIN_SHARE_TO_FOLD = 0.2
 
 
+class Merge(NamedTuple):
+    """How rows with equal ``keys`` become one.
+
+    ``reduce`` must give the same for rows that were merged before. It sees the column ``batch_id`` and must keep it.
+    """
+
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+
 class MergedTable:
     """Each batch adds a folder of changes, and readers merge them with the latest snapshot.
 
-    ``merge`` reduces any rows of the table to one per key, and must give the same for rows that were merged
-    before. It sees the column ``batch_id`` and must keep it. A table without ``merge`` only appends. Replaced
-    snapshots and changes stay in place, so that running readers are never cut off.
+    A table without a ``merge`` only appends, and needs no snapshots. Replaced snapshots and changes stay in place,
+    so that running readers are never cut off.
     """
 
     def __init__(
@@ -31,7 +42,7 @@ class MergedTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Merge | None = None,
         fold_after: int = _MIN_BATCHES_TO_FOLD,
     ) -> None:
         self._spark, self._merge, self._fold_after = spark, merge, fold_after
@@ -47,18 +58,33 @@ class MergedTable:
             return
         with target.written_whole() as draft:
             rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).select(self._schema.names).write.parquet(draft)
-        if self._is_time_to_fold():
+        if self._merge and self._is_time_to_fold():
             with (self._snapshots / batch_name(batch_id)).written_whole() as draft:
                 self._merged().write.parquet(draft)
 
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """The rows that one batch stored, if it has."""
+        stored = self._changes / batch_name(batch_id)
+        return self._scan([stored]).drop(BATCH_ID) if stored.exists() else None
+
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         return self._merged().drop(BATCH_ID)
 
     def _merged(self) -> DataFrame:
+        """Only the keys that changed are merged. The rest of the snapshot passes by, unshuffled if those are few."""
         snapshot, changes = self._current_parts()
-        rows = self._spark.read.schema(self._schema).parquet(*(part.uri for part in snapshot + changes))
-        return self._merge(rows).select(self._schema.names) if changes else rows
+        if not (changes and self._merge):
+            return self._scan(snapshot + changes)
+        if not snapshot:
+            return self._merge.reduce(self._scan(changes)).select(self._schema.names)
+        settled, recent, key = self._scan(snapshot), self._scan(changes), F.struct(*self._merge.keys)
+        changed = broadcast_if_small(recent.select(key.alias("_key")).distinct())
+        untouched, touched = (settled.join(changed, key == F.col("_key"), how) for how in ("left_anti", "left_semi"))
+        return untouched.unionByName(self._merge.reduce(touched.union(recent)))
+
+    def _scan(self, parts: list[SharedPath]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(part.uri for part in parts))
 
     def _current_parts(self) -> tuple[list[SharedPath], list[SharedPath]]:
         """The latest snapshot, if there is one, and the changes after it."""
@@ -78,11 +104,11 @@ def batch_name(batch_id: int) -> str:
     return f"batch_{batch_id:012d}"
 
 
-def greatest_per_key(keys: list[str], *first: str) -> Callable[[DataFrame], DataFrame]:
+def greatest_per_key(keys: list[str], *first: str) -> Merge:
     """A merge that keeps each key's greatest whole row, comparing the ``first`` columns and then the others."""
 
     def merge(rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*keys, *first)]
         return rows.groupBy(*keys).agg(F.max(F.struct(*first, *others)).alias("row")).select(*keys, "row.*")
 
-    return merge
+    return Merge(keys, merge)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yescast.operators.sampling import SEED
@@ -13,15 +13,19 @@ from yescast.sources.files import SharedPath
 
 
 class Replay:
-    """All rows of a table, unchanged, dealt at random into deliveries that arrive in a watched folder."""
+    """All rows of a table, unchanged, dealt into deliveries that arrive in a watched folder.
 
-    def __init__(self, table: DataFrame, n_deliveries: int = 3) -> None:
+    They are dealt at random, unless ``delivery_no`` says which delivery, from 0, each belongs to.
+    """
+
+    def __init__(self, table: DataFrame, n_deliveries: int = 3, delivery_no: Column | None = None) -> None:
         spark = table.sparkSession
         folder = SharedPath(spark, fresh_folder(spark, "replay"))
         self._outbox, self._inbox = folder / "outbox", folder / "inbox"
-        dealt = table.withColumn("delivery", F.floor(F.rand(SEED) * n_deliveries))
+        delivery_no = F.floor(F.rand(SEED) * n_deliveries) if delivery_no is None else delivery_no
+        dealt = table.withColumn("delivery", delivery_no)
         dealt.write.partitionBy("delivery").parquet(self._outbox.uri)
-        self._waiting = self._outbox.names()
+        self._waiting = [f"delivery={no}" for no in range(n_deliveries)]
         self._inbox.make_folder()
 
         n_files = sum(len((self._outbox / name).names()) for name in self._waiting)
@@ -32,6 +36,7 @@ class Replay:
         """Let so many more deliveries arrive, or all that are left, and return the stream."""
         due = self._waiting[:n_deliveries]
         for name in due:
-            (self._outbox / name).move_to(self._inbox / name.replace("=", "_"))
+            if (self._outbox / name).exists():
+                (self._outbox / name).move_to(self._inbox / name.replace("=", "_"))
         self._waiting = self._waiting[len(due) :]
         return self.stream

@@ -1,22 +1,37 @@
-"""Scoring as rows arrive. Features and model stand still for the life of a query.
+"""Scoring as rows arrive.
 
 Every job keeps its progress and its results in one folder; started again on it, it loses and repeats nothing.
+A job that is given its features and scorer rates them once. One that is given their locations looks for new ones
+before every batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yescast.functions.values import has_status
-from yescast.jobs.scoring import KEY, ScoringConfig, channel_rates, score_listed, score_uploads
+from yescast.jobs.scoring import (
+    KEY,
+    Rating,
+    ScoringConfig,
+    channel_rates,
+    read_receipts,
+    score_listed,
+    score_uploads,
+    standing_rates,
+)
 from yescast.models.scorer import Scorer
+from yescast.models.store import current_store
 from yescast.runtime import cut_lineage
 from yescast.schema import TABLE_SCHEMAS
 from yescast.sources.files import SharedPath
-from yescast.sources.uploads import read_upload_files
-from yescast.streaming.merged_table import BATCH_ID, MergedTable, batch_name
+from yescast.sources.uploads import overlooked_files, read_upload_files
+from yescast.streaming.merged_table import BATCH_ID, Merge, MergedTable, batch_name
 from yescast.streaming.running import first_deliveries, start
 
 FILES_PER_BATCH = 1000
@@ -33,8 +48,40 @@ def watch_uploads(spark: SparkSession, config: ScoringConfig, interval: str | No
         uploads = reader.parquet(config.input.path())
     else:
         raise ValueError(f"Only uploads can be watched, not {config.input_kind}")
-    features, scorer = config.features.load(spark), config.load_scorer(spark)
-    return start_scoring_uploads(uploads, features, scorer, config.output, interval)
+    return start_live_scoring(uploads, config, interval)
+
+
+def live_scores_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The ranked rows of all uploads scored so far, each with the model and the feature row that were current."""
+    provenance = "channel_id string, model_id bigint, refreshed_at timestamp_ntz"
+    schema = f"upload_id bigint, rank_no bigint, {provenance}, predicted_rate double, segment string"
+    return MergedTable(spark, folder, schema)
+
+
+def start_live_scoring(uploads: DataFrame, config: ScoringConfig, interval: str | None = None) -> StreamingQuery:
+    """Score each arriving upload once, with the features and the model that the configured locations hold then.
+
+    Spark does not announce raw files with hidden names, so they go along with the next batch of others.
+    """
+    spark = uploads.sparkSession
+    scorer_in = lru_cache(maxsize=1)(lambda store: Scorer.load(spark, store, config.calibration))
+
+    def rating(listed: DataFrame) -> DataFrame:
+        scorer, features = scorer_in(current_store(spark, config.model.path())), config.load_features(spark)
+        refreshed_at = F.col("refreshed_at") if "refreshed_at" in features.columns else F.lit(None)
+        features = features.withColumn("refreshed_at", refreshed_at.cast("timestamp_ntz"))
+        scored = score_listed(listed, features, scorer, ["refreshed_at"])
+        return scored.withColumn("model_id", F.lit(scorer.model.model_id).cast("bigint"))
+
+    def completed(batch: DataFrame) -> DataFrame:
+        if config.input_kind != "upload_files":
+            return batch
+        written = SharedPath(spark, config.output) / "files"
+        receipts = read_receipts(spark, *((written / name).uri for name in written.names()))
+        return batch.union(overlooked_files(spark, config.input.path(), receipts))
+
+    score = _batch_scorer(live_scores_table(spark, config.output), rating, config.output)
+    return start(uploads, lambda batch, batch_id: score(completed(batch), batch_id), config.output, interval)
 
 
 def upload_scores_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -46,16 +93,21 @@ def start_scoring_uploads(
     uploads: DataFrame, features: DataFrame, scorer: Scorer, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score each arriving upload once. Each batch's CSV results and receipts appear under ``folder/files``."""
-    spark = features.sparkSession
-    table = upload_scores_table(spark, folder)
+    table = upload_scores_table(features.sparkSession, folder)
+    return start(uploads, _batch_scorer(table, standing_rates(features, scorer), folder), folder, interval)
+
 
+def _batch_scorer(table: MergedTable, rating: Rating, folder: str) -> Callable[[DataFrame, int], None]:
     def score(batch: DataFrame, batch_id: int) -> None:
-        files = SharedPath(spark, folder) / "files" / batch_name(batch_id)
+        files = SharedPath(batch.sparkSession, folder) / "files" / batch_name(batch_id)
         if not files.exists():
+            # After a crash, the files must show the rates that were stored, even if the model has changed since.
+            stored = table.batch(batch_id)
+            own_rating = (lambda _: stored.drop("rank_no")) if stored else rating
             with files.written_whole() as draft:
-                table.upsert(score_uploads(batch, features, scorer, draft), batch_id)
+                table.upsert(score_uploads(batch, own_rating, draft), batch_id)
 
-    return start(uploads, score, folder, interval)
+    return score
 
 
 def entry_scores_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -67,10 +119,10 @@ def start_scoring_entries(
     entries: DataFrame, features: DataFrame, scorer: Scorer, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the scores of each list entry to a table, once however often the entry is delivered."""
-    table = entry_scores_table(features.sparkSession, folder)
+    table, rating = entry_scores_table(features.sparkSession, folder), standing_rates(features, scorer)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(score_listed(cut_lineage(batch), features, scorer), batch_id)
+        table.upsert(rating(cut_lineage(batch)), batch_id)
 
     return start(first_deliveries(entries.select("entry_id", "list_id", KEY)), score, folder, interval)
 
@@ -78,7 +130,7 @@ def start_scoring_entries(
 def daily_tiers_table(spark: SparkSession, folder: str) -> MergedTable:
     """One row per day and tier; each batch stores what it adds to them."""
     schema = "invite_date date, segment string, n_invitations bigint, expected_accepts double"
-    return MergedTable(spark, folder, schema, _add_up_days)
+    return MergedTable(spark, folder, schema, Merge(["invite_date", "segment"], _add_up_days))
 
 
 def start_counting_daily_tiers(

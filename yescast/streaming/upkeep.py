@@ -17,7 +17,7 @@ from yescast.operators.profile import emptiness
 from yescast.operators.selection import QualityGate
 from yescast.operators.trials import STUDY, is_counted, standing
 from yescast.schema import TABLE_SCHEMAS
-from yescast.streaming.merged_table import BATCH_ID, MergedTable, greatest_per_key
+from yescast.streaming.merged_table import BATCH_ID, Merge, MergedTable, greatest_per_key
 from yescast.streaming.running import start
 
 _newest_features = greatest_per_key(["channel_id"], "refreshed_at")
@@ -30,15 +30,19 @@ def current_features_table(spark: SparkSession, folder: str) -> MergedTable:
 
 def start_keeping_features(features: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each channel's newest whole feature row; of equally new rows the greater one, column by column."""
-    table = current_features_table(features.sparkSession, folder)
+    return start(features, lambda batch, batch_id: upsert_features(batch, folder, batch_id), folder, interval)
+
+
+def upsert_features(features: DataFrame, folder: str, batch_id: int) -> None:
+    """One batch of ``start_keeping_features``."""
     named = without_nan(features).where("channel_id IS NOT NULL")
-    return start(named, lambda batch, batch_id: table.upsert(_newest_features(batch), batch_id), folder, interval)
+    current_features_table(features.sparkSession, folder).upsert(_newest_features.reduce(named), batch_id)
 
 
 def best_trials_table(spark: SparkSession, folder: str) -> MergedTable:
     """One row per study; a stored best gives way only to a better trial."""
     schema = "study_id bigint, objective string, n_counted bigint, trial_id bigint, trial_no int, score double"
-    return MergedTable(spark, folder, schema, _best_of_studies)
+    return MergedTable(spark, folder, schema, Merge(STUDY, _best_of_studies))
 
 
 def start_keeping_best_trials(trials: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
