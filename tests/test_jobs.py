@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -75,9 +74,41 @@ def test_train_then_score_raw_files_with_the_published_model(spark, tiny_dir, tm
     for output in (tmp_path / "scored", *(tmp_path / "watched" / "files").iterdir()):
         (result,) = (output / "results").glob("upload_id=*")
         assert sorted(record[0] for record in read_csv_folder(result)[1]) == sorted(channels)
-        receipts = {name: (upload_id, verdict) for upload_id, name, verdict in read_csv_folder(output / "receipts")[1]}
-        assert receipts["good.csv"] == (result.name.removeprefix("upload_id="), "ok")
-        assert receipts["bad.csv"][1] == "no_channel_id"
+        receipts = {name: (verdict, place) for _, name, verdict, place in read_csv_folder(output / "receipts")[1]}
+        assert receipts == {"good.csv": ("ok", f"results/{result.name}"), "bad.csv": ("no_channel_id", "")}
+
+
+@pytest.mark.parametrize("job", ["score", "watch"])
+def test_every_raw_file_gets_one_receipt_and_every_readable_one_a_result(spark, tiny_dir, tmp_path, job):
+    (tmp_path / "inbox" / "subfolder").mkdir(parents=True)
+    readable = ["_mine.csv", ".hidden", "x._COPYING_", ' a "b", 100% {c}* é=1.csv.gz']
+    for name in readable:
+        (tmp_path / "inbox" / name).write_text("channel_id\nunknown")
+    (tmp_path / "inbox" / "empty.csv").touch()
+    settings = f"""
+        input_kind = "upload_files"
+        input = {local(tmp_path / "inbox")}
+        features = {local(f"{tiny_dir}/creator_features.parquet")}
+        model = {local(tiny_dir)}
+        output = '{tmp_path}/out'"""
+    if job == "watch":
+        run(job, tmp_path, settings)
+    (tmp_path / "inbox" / "late.csv").touch()
+    run(job, tmp_path, settings)
+
+    receipts = [(own.parent, *row) for own in tmp_path.glob("out/**/receipts") for row in read_csv_folder(own)[1]]
+    expected = [(name, "ok") for name in readable] + [("empty.csv", "empty"), ("late.csv", "empty")]
+    assert_same_rows([receipt[2:4] for receipt in receipts], expected)
+    results = [read_csv_folder(output / result) for output, *_, result in receipts if result]
+    assert results == [(HEADER, [])] * len(readable) == [*map(read_csv_folder, tmp_path.glob("out/**/upload_id=*"))]
+
+
+def test_the_monitoring_job_writes_its_report(spark, tiny_dir, tmp_path):
+    tables = "\n".join(f"{name} = {local(f'{tiny_dir}/{name}.parquet')}" for name in ("invitations", "sponsorships"))
+    assert run("monitor", tmp_path, f"{tables}\nmodels = {local(tiny_dir)}\noutput = '{tmp_path}/report'") == 0
+    header, records = read_csv_folder(tmp_path / "report")
+    n_rows = sum(int(record[header.index("n")]) for record in records)
+    assert [(n_rows,)] == query(tiny_dir, "SELECT count(*) FROM invitations WHERE is_accept IN (0, 1)")
 
 
 @pytest.mark.parametrize("method", [ISOTONIC, CALIBRATED_CLASSIFIER])
@@ -148,7 +179,12 @@ def test_result_files_hold_the_ranked_rows_in_order(spark, many_partitions, roug
         input=Source("LOCAL", f"{rough_dir}/{table}.parquet"),
         input_kind=kind,
     )
-    expected = defaultdict(list)
+    groups = {
+        "uploads": f"SELECT 'upload_id=' || upload_id FROM ({VALIDATE_UPLOADS_SQL}) WHERE verdict = 'ok'",
+        "list_entries": "SELECT 'list_id=' || list_id FROM list_entries",
+        "all_creators": "SELECT ''",
+    }
+    expected = {name: [] for (name,) in query(rough_dir, groups[kind])}
     for row in scoring.run(spark, config).orderBy("rank_no").collect():
         expected[f"{group}={row[group]}" if group else ""].append([row[name] for name in HEADER])
     assert len(list((tmp_path / "results").glob("*=*"))) == (len(expected) if group else 0)
@@ -156,7 +192,7 @@ def test_result_files_hold_the_ranked_rows_in_order(spark, many_partitions, roug
         header, records = read_csv_folder(tmp_path / "results" / name)
         assert header == HEADER and [[channel, float(rate), segment] for channel, rate, segment in records] == rows
     if kind == "uploads":
-        verdicts = [(int(upload_id), verdict) for upload_id, _, verdict in read_csv_folder(tmp_path / "receipts")[1]]
+        verdicts = [(int(receipt[0]), receipt[2]) for receipt in read_csv_folder(tmp_path / "receipts")[1]]
         assert_same_rows(verdicts, [row[:2] for row in query(rough_dir, VALIDATE_UPLOADS_SQL)])
 
 
@@ -167,8 +203,8 @@ def test_both_csv_writers_keep_order_and_awkward_text(spark, many_partitions, tm
     texts = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "星"]
     rows = [(min(n % 10, 2), n, texts[n % len(texts)]) for n in range(600)]
     ordered = sort_rows(small_table(spark, rows, "list_id int, n int, text string"), ["list_id"], [F.desc("n")])
-    write_ranked_csv(ordered, str(tmp_path / "out"), ["list_id"], ["text", "n"])
-    for list_id in range(3):
+    write_ranked_csv(ordered, str(tmp_path / "out"), ["list_id"], ["text", "n"], spark.range(4).toDF("list_id"))
+    for list_id in range(4):
         expected = [[text, str(n)] for group, n, text in reversed(rows) if group == list_id]
         assert read_csv_folder(tmp_path / "out" / f"list_id={list_id}") == (["text", "n"], expected)
     with pytest.raises(FileExistsError):

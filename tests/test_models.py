@@ -10,13 +10,13 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan
-from yescast.models import store
-from yescast.models.boosting import Hyperparameters, add_trees, convert_trees, fit, start_model
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan
+from yescast.models.boosting import TOO_LITTLE_WEIGHT, Hyperparameters, add_trees, convert_trees, fit, start_model
 from yescast.models.dataset import TrainingSet
 from yescast.models.fitting import GrowingFit, grow, judge
 from yescast.models.inputs import InputLayout
@@ -24,6 +24,7 @@ from yescast.models.store import ModelStore, save_models
 from yescast.models.trees import NODE, BoostedModel, leaf
 from yescast.models.validation import Stages, validate
 from yescast.operators.preparation import FeatureRecipe
+from yescast.plans import evaluation, evaluation_sql, scoring, scoring_sql
 from yescast.sources.tables import load_table
 
 MADE_UP = FeatureRecipe(key="id", label="y", outlier_rules=(), bucket_sizes={}, drop=(), flags=())
@@ -83,15 +84,54 @@ def test_models_come_back_from_a_store_exactly(spark, data, tmp_path):
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(store, "MAX_NODES", 100)
+    monkeypatch.setattr("yescast.models.trees.MAX_NODES", 100)
     stored = ModelStore(spark, tiny_dir)
     with pytest.raises(ValueError, match="tree nodes"):
         stored.load(stored.served())
 
 
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (evaluation.backtest_stored_models, evaluation_sql.BACKTEST_STORED_MODELS_SQL),
+        (evaluation.monitor_served_models_job, evaluation_sql.MONITOR_SERVED_MODELS_JOB_SQL),
+        (scoring.compare_model_tiers, scoring_sql.COMPARE_MODEL_TIERS_SQL),
+        (scoring.score_calibrated_classifier, scoring_sql.SCORE_CALIBRATED_CLASSIFIER_SQL),
+    ],
+    ids=["backtest", "monitor", "compare", "calibrated"],
+)
+def test_models_that_fit_the_node_budget_only_singly_are_scored_in_groups(spark, tiny_dir, monkeypatch, plan, sql):
+    largest = max(n for _, n in load_table(spark, tiny_dir, "tree_nodes").groupBy("model_id").count().collect())
+    monkeypatch.setattr("yescast.models.trees.MAX_NODES", largest)
+    assert_matches_sql(plan(spark, tiny_dir), tiny_dir, sql)
+
+
+def test_one_validation_never_broadcasts_more_than_the_node_budget(data, monkeypatch):
+    models = [random_model(data.layout, [4], seed) for seed in range(3)]
+    together = [point.log_loss for point in judge(data.test, models)]
+    monkeypatch.setattr("yescast.models.trees.MAX_NODES", 70)
+    assert [point.log_loss for point in judge(data.test, models)] == pytest.approx(together)
+    with pytest.raises(ValueError, match="tree nodes"):
+        validate(data.test.rows, data.test.n, [Stages(model, 1) for model in models])
+
+
+def test_the_training_set_is_stored_once_with_sparse_vectors_of_its_inputs(data):
+    assert set(data.train.rows.inputFiles()) | set(data.test.rows.inputFiles()) == set(data.rows.inputFiles())
+    for vector, inputs in data.train.rows.select("features", data.layout.vector(data.rows)).collect():
+        assert isinstance(vector, SparseVector)
+        assert vector.toArray()[: len(inputs)].tolist() == [-1e300 if value is None else value for value in inputs]
+
+
+def test_the_learning_rate_shrinks_every_tree_and_small_steps_add_up(spark):
+    data = TrainingSet.build(spark.range(1000).selectExpr("id", "id % 2 AS x", "id % 2 AS y"), MADE_UP)
+    for rate in (0.005, 0.5):
+        model = fit(data.layout, data.train, Hyperparameters(n_estimators=2, learning_rate=rate, max_depth=1))
+        assert [tree["leaf_value"].max() for tree in model.trees] == pytest.approx([2 * rate, 2 * rate * (1 - rate)])
+
+
 @pytest.mark.parametrize("rows_per_slice", [1, 40, 100_000])
 def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions, monkeypatch, rows_per_slice):
-    monkeypatch.setattr("yescast.models.validation.MAX_SLICES", 100)
+    monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", rows_per_slice)
     models = [random_model(data.layout, [0, 1, 5, 5]), replace(random_model(data.layout, [2, 2]), base_margin=-800.0)]
     rows = data.train.rows.select("label", data.layout.vector(data.rows)).collect()
     expected = []
@@ -100,14 +140,14 @@ def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions
             pairs = [(y, brute_force.sigmoid(brute_force.margin(model.first(n_trees), x))) for y, x in rows]
             tp = sum(label for label, rate in pairs if rate > 0.5)
             expected.append((model_no, n_trees, tp, brute_force.average_precision(pairs), brute_force.log_loss(pairs)))
-    found = validate(data.train.rows, data.train.n, [Stages(models[0], 0), Stages(models[1], 2)], rows_per_slice)
+    found = validate(data.train.rows, data.train.n, [Stages(models[0], 0), Stages(models[1], 2)])
     assert_same_rows(found.select("model_no", "n_trees", "tp", "average_precision", "log_loss"), expected)
     assert executed_plan(found).count("MapInArrow") == 1
 
 
 def test_converted_trees_predict_what_spark_ml_predicts(data):
     fitted = GBTClassifier(maxIter=3, maxDepth=6, seed=1).fit(data.train.rows)
-    model = BoostedModel(data.layout, 0.0, convert_trees(fitted, data.layout))
+    model = BoostedModel(data.layout, 0.0, tuple(tree for tree, _ in convert_trees(fitted, data.layout)))
     rows = fitted.transform(data.train.rows)
     both = rows.select(vector_to_array("probability")[1], model.score(rows)).collect()
     assert [ours for _, ours in both] == pytest.approx([theirs for theirs, _ in both], abs=1e-12)
@@ -117,7 +157,8 @@ def test_converted_trees_predict_what_spark_ml_predicts(data):
 def test_one_split_learns_which_way_missing_values_go(spark, missing_like_high):
     rows = spark.range(1500).selectExpr("id", "nullif(id % 3, 2) AS x")
     data = TrainingSet.build(rows.withColumn("y", F.coalesce("x", F.lit(int(missing_like_high)))), MADE_UP)
-    (scores,) = judge(data.test, [fit(data.layout, data.train, Hyperparameters(n_estimators=1, max_depth=1))])
+    one_split = Hyperparameters(n_estimators=1, learning_rate=1.0, max_depth=1)
+    (scores,) = judge(data.test, [fit(data.layout, data.train, one_split)])
     assert (scores.precision, scores.recall) == (1, 1)
 
 
@@ -128,7 +169,7 @@ def test_a_model_grown_in_blocks_converges_to_the_weighted_share(spark, class_we
     params = Hyperparameters(learning_rate=0.7, max_depth=1, scale_pos_weight=class_weight)
     model = start_model(data.layout, data.train, params)
     for n_trees in (1, 2, 1, 1, 1):
-        model = add_trees(model, data.train, params, n_trees)
+        model = add_trees(model, data.train, params, n_trees).model
     rated = data.train.rows.withColumn("rate", model.score(data.rows))
     for _, share, rate in rated.groupBy("x").agg(F.avg("label"), F.avg("rate")).collect():
         assert rate == pytest.approx(class_weight * share / (class_weight * share + 1 - share), abs=0.005)
@@ -153,10 +194,11 @@ def test_a_fit_that_stops_gaining_grows_no_further(data):
 
 
 @pytest.mark.parametrize("n_rows", [0, 30])
-def test_too_little_data_gives_a_constant_model(spark, n_rows):
+def test_too_little_data_gives_a_constant_model_and_says_so(spark, caplog, n_rows):
+    caplog.set_level("INFO", "yescast")
     data = TrainingSet.build(spark.range(n_rows).selectExpr("id", "id AS x", "0 AS y"), MADE_UP)
     model = fit(data.layout, data.train, Hyperparameters(n_estimators=2))
-    assert [len(tree) for tree in model.trees] == [1, 1] and math.isfinite(model.base_margin)
+    assert model.trees == () and math.isfinite(model.base_margin) and TOO_LITTLE_WEIGHT in caplog.text
 
 
 def test_a_feature_named_like_a_working_column_is_refused(spark):

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from yescast.config import load_config
-from yescast.jobs import feature_tables, scoring, training
+from yescast.jobs import feature_tables, monitoring, scoring, training
 from yescast.runtime import get_session
 from yescast.streaming.scoring import watch_uploads
 
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build", feature_tables.BuildConfig, feature_tables.run, "run SQL scripts into feature tables")
     add("train", training.TrainingConfig, training.run, "search for the best model and publish it")
     add("score", scoring.ScoringConfig, scoring.run, "score channel lists and write ranked CSV files")
+    add("monitor", monitoring.MonitoringConfig, monitoring.run, "judge each classifier on the months it served")
     watch = add("watch", scoring.ScoringConfig, watch_uploads, "score uploaded lists as they arrive")
     watch.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'; else catch up and stop")
     return parser

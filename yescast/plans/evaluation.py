@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from yescast.functions.metrics import CLASSIFIER_OBJECTIVES, REGRESSOR_OBJECTIVES, find_objective, metrics, tallies
 from yescast.functions.rates import tier
 from yescast.functions.values import nan_to_null
+from yescast.jobs.monitoring import monthly_quality
 from yescast.models.store import ModelStore
 from yescast.models.validation import Stages, validate
 from yescast.operators import curves
 from yescast.operators.calibration import fit_isotonic, fit_sigmoid
 from yescast.operators.categories import top_values, with_buckets
+from yescast.operators.columns import stack
 from yescast.operators.lookup import attach
 from yescast.operators.ordering import with_rank
 from yescast.operators.preparation import FeatureRecipe, training_rows
 from yescast.operators.selection import QualityGate, score_objectives, select_models
-from yescast.runtime import fresh_folder, spread
+from yescast.runtime import cut_lineage, fresh_folder, spread
 from yescast.schema import CLASSIFIER
 from yescast.sources.tables import load_table, store, table_path
 
@@ -137,11 +139,18 @@ def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's quality on the labelled invitations."""
-    stored = ModelStore(spark, data_dir)
-    models = stored.load(*stored.listed)
-    scores = _validate_on_invitations(spark, data_dir, [Stages(model, len(model.trees)) for model in models])
-    model_id = F.lit([model.model_id for model in models])[F.col("model_no")].cast("bigint").alias("model_id")
-    return scores.select(model_id, "n", "precision", "recall", "rmse", "log_loss", "average_precision")
+    stored, results = ModelStore(spark, data_dir), []
+    for models in stored.load_in_groups(stored.listed):
+        scores = _validate_on_invitations(spark, data_dir, [Stages(model, len(model.trees)) for model in models])
+        model_id = F.lit([model.model_id for model in models])[F.col("model_no")].cast("bigint")
+        results.append(cut_lineage(scores.withColumn("model_id", model_id)))
+    return stack(results).select("model_id", "n", "precision", "recall", "rmse", "log_loss", "average_precision")
+
+
+def monitor_served_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's quality, month by month, on the invitations sent while it was in service."""
+    invitations, log = (load_table(spark, data_dir, name) for name in ("invitations", "sponsorships"))
+    return monthly_quality(invitations, log, ModelStore(spark, data_dir), QualityGate())
 
 
 def staged_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:

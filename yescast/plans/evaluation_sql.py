@@ -158,3 +158,24 @@ SELECT *, n_trees = (SELECT min(n_trees) FROM stages
                      WHERE average_precision >= (SELECT max(average_precision) FROM stages) - 1e-9) AS is_best
 FROM stages
 """
+
+MONITOR_SERVED_MODELS_JOB_SQL = f"""
+WITH RECURSIVE decided AS (SELECT * FROM invitations WHERE is_accept IN (0, 1)),
+classifiers AS (SELECT * FROM stored_models WHERE kind = 'CLASSIFIER'), {scores("decided", "classifiers")},
+sent AS (
+    SELECT application_id, min(status_at) AS sent_at FROM sponsorships
+    WHERE translate(trim(status, ' '), 'INVTED', 'invted') = 'invited' GROUP BY ALL),
+in_service AS (
+    SELECT row_no, is_accept, date_trunc('month', sent_at)::DATE AS invite_month,
+           (SELECT model_id FROM classifiers WHERE saved_at <= sent_at
+            ORDER BY saved_at DESC, model_id DESC LIMIT 1) AS model_id
+    FROM numbered LEFT JOIN sent USING (application_id)),
+months AS (
+    SELECT model_id, invite_month, count(*) AS n, sum(is_accept)::BIGINT AS n_accepts, sum(rate) AS expected_accepts,
+           count_if(rate > 0.5 AND is_accept = 1) AS tp, count_if(rate > 0.5) AS n_positive
+    FROM in_service LEFT JOIN (SELECT row_no, model_id, rate FROM scores) USING (row_no, model_id) GROUP BY ALL)
+SELECT model_id, invite_month, n, n_accepts, expected_accepts,
+       if(model_id IS NULL, NULL, {ratio("tp", "n_positive")}) AS "precision",
+       if(model_id IS NULL, NULL, {ratio("tp", "n_accepts")}) AS recall, "precision" > 0.1 AS passes_gate
+FROM months
+"""
