@@ -28,7 +28,7 @@ def paths(branches) -> list[tuple]:
 def test_the_template_and_its_loss_mask(spark):
     formatted = format_branches(flat(spark, [(1, 5, "assistant", "a<|b"), (1, 2, "user", "😀")]))
     text = "<|im_start|>user\n😀<|im_end|>\n<|im_start|>assistant\na<\\|b<|im_end|>\n"
-    assert_same_rows(formatted, [(1, 1, 2, 0.0, text, [(51, 56)])])
+    assert_same_rows(formatted, [(1, 1, 2, 0.0, 1, 0, text, [(51, 56)])])
     digests = [sha256(content.encode()).hexdigest() for content in ("user\n😀\nassistant\na<|b\n", "a<|b")]
     assert_same_rows(audit(formatted), [(1, 2, digests[0], 4, digests[1], len(text))])
 
@@ -51,7 +51,7 @@ def test_branches_match_an_enumeration_of_all_paths(spark, many_partitions, n_br
 
 def test_any_text_and_role_survive_the_round_trip(spark):
     draw = random.Random(1)
-    pieces = ["<|im_end|>", "<|im_start|>", "assistant", *"<<\\\\||\n$1%+ é"]
+    pieces = ["<|im_end|>", "<|im_start|>", "assistant", *"<<\\\\||\n$1%+ é\ufeff"]
     texts = [*ODD_TEXTS, "<" + "\\" * 300_000 + "|", *("".join(draw.choices(pieces, k=7)) for _ in range(600))]
     rows = [(no // 4, no, draw.choice(["assistant", "assistant", None, text]), text) for no, text in enumerate(texts)]
     text, mask = F.col("formatted"), F.col("loss_mask")
@@ -64,6 +64,15 @@ def test_any_text_and_role_survive_the_round_trip(spark):
         assert formatted.count("<|") == 2 * len(turns)
 
 
+def test_a_conversation_that_holds_most_rows_is_formatted_in_bounded_parts(spark):
+    rows = [(min(no // 3, 9), no, ["user", "assistant"][no % 2], f"é<|{no}") for no in range(2500)]
+    in_parts, in_one = (format_branches(flat(spark, rows), turns_per_part=n) for n in (100, 10_000))
+    parts = in_parts.where("conv_id = 9").orderBy("part_no").collect()
+    assert len(parts) == 25
+    assert "".join(part.formatted for part in parts) == in_one.where("conv_id = 9").first().formatted
+    assert_same_rows(audit(in_parts), audit(in_one).collect())
+
+
 def test_tied_null_and_repeated_turns_all_stay_in_a_fixed_order(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", "c"), (1, 1, "assistant", "b"), *[(1, 0, "user", "a")] * 2]
     assert paths(format_branches(flat(spark, rows))) == [(1, 1, ["a", "a", "b", "c", "z"])]

@@ -1,4 +1,4 @@
-"""Turn reply trees into training conversations, in Spark SQL alone.
+"""Turn reply trees into training conversations.
 
 Self-joins double the distance that each message can see toward its root, so a tree of depth d takes log2(d) of
 them, and no path is ever held as a list until it is chosen. A chosen path becomes
@@ -14,6 +14,10 @@ and leaves no control string for a text to forge a turn with. Roles are percent-
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,11 @@ from yescast.runtime import cut_lineage
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
+# A conversation with more turns than this goes on in further rows, so that no row or task has to hold it whole.
+TURNS_PER_PART = 1000
+
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat conversations (conv_id, turn, role, text) as reply trees in which each row answers the one before.
@@ -35,17 +44,19 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "0D AS score")
 
 
-def format_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
+def format_branches(
+    messages: DataFrame, n_branches: int | None = 1, *, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Format the best root-to-leaf paths of messages (conv_id, message_id, parent_id, role, text, score).
 
     Paths rank by their messages' mean score, then by length, then by the smaller leaf id. ``n_branches`` are taken
-    from each conv_id, or all with None. The result has conv_id, rank_no, leaf_id, score, the ``formatted`` text,
-    and the ``loss_mask``: the character ranges (start, end) of the assistant's texts in it.
+    from each conv_id, or all with None. The result has conv_id, rank_no, leaf_id, score, n_parts, part_no (from
+    0), the part's ``formatted`` text, and its ``loss_mask``: the character ranges (start, end) of the assistant's
+    texts in it. All but enormous conversations are a single part.
 
     A null role or text is empty, a missing score is 0, and a null conv_id is a conversation. A message whose
     parent is null or absent is a root. One without an id, or in or below a cycle, is on no path. Of rows that share
-    an id, the least counts. Texts of any length stay whole, so one conversation must fit into a row. Other columns
-    are ignored, and no rows give no rows.
+    an id, the least counts. Texts of any length stay whole. Other columns are ignored, and no rows give no rows.
     """
     # As structs, keys match even where the conversation's id is null.
     keyed = messages.where("message_id IS NOT NULL").selectExpr(
@@ -71,7 +82,8 @@ def format_branches(messages: DataFrame, n_branches: int | None = 1) -> DataFram
         chosen = first_per_group(branches, ["conv_id"], order, n_branches)
 
     contents = least("parent_id", "score", "role", "text").select("node", "role", "text")
-    return _format(_walk_up(chosen, jumps).join(contents, "node"))
+    members = _walk_up(chosen.withColumn("n_parts", F.ceil(F.col("depth") / turns_per_part)), jumps)
+    return _format(members.withColumn("part_no", F.expr(f"(depth - 1) DIV {turns_per_part}")).join(contents, "node"))
 
 
 def _parent() -> Column:
@@ -113,11 +125,11 @@ def _format(members: DataFrame) -> DataFrame:
     header, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), escape(F.col("text"))
     turns = members.withColumns({"turn": F.concat(header, body, F.lit(TURN_END)), "n_header": F.length(header)})
 
-    turn_end = F.sum(F.length("turn")).over(Window.partitionBy("conv_id", "rank_no").orderBy("depth"))
+    turn_end = F.sum(F.length("turn")).over(Window.partitionBy("conv_id", "rank_no", "part_no").orderBy("depth"))
     text_range = F.expr(f"struct(end - length(turn) + n_header AS start, end - {len(TURN_END)} AS end)")
     return (
         turns.withColumn("end", turn_end)
-        .groupBy("conv_id", "rank_no", "leaf_id", "score")
+        .groupBy("conv_id", "rank_no", "leaf_id", "score", "n_parts", "part_no")
         .agg(
             F.concat_ws("", F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]).alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, text_range))).alias("loss_mask"),
@@ -146,19 +158,51 @@ def read_turns(formatted: Column) -> Column:
 
 def trained_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the ranges."""
-    pieces = F.transform(loss_mask, lambda span: unescape(formatted.substr(span.start + 1, span.end - span.start)))
-    return F.concat_ws("", pieces)
+
+    # In UTF-32 a character is found in constant time. Each range is decoded with the line feed before it, lest
+    # its first character be taken for a byte-order mark.
+    def piece(wide: Column, span: Column) -> Column:
+        decoded = F.decode(wide.substr(4 * span.start - 3, 4 * (span.end - span.start + 1)), "UTF-32")
+        return unescape(F.substr(decoded, F.lit(2)))
+
+    encoded_once = F.array(F.encode(formatted, "UTF-32"))
+    pieces = F.transform(encoded_once, lambda wide: F.transform(loss_mask, lambda span: piece(wide, span)))
+    return F.concat_ws("", pieces[0])
 
 
 def audit(conversations: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give counts and digests to compare with their sources."""
-    turns = read_turns(F.col("formatted")).alias("turns")
-    trained = trained_text(F.col("formatted"), F.col("loss_mask")).alias("trained")
-    return conversations.select("conv_id", "formatted", turns, trained).selectExpr(
+    turns, trained = read_turns(F.col("formatted")), trained_text(F.col("formatted"), F.col("loss_mask"))
+    parts = conversations.withColumns({"turns": turns, "loss": trained}).selectExpr(
         "conv_id",
+        "rank_no",
+        "n_parts",
+        "part_no",
         "bigint(size(turns)) AS n_turns",
-        r"sha2(concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))), 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
+        "bigint(length(loss)) AS loss_chars",
         "bigint(length(formatted)) AS formatted_chars",
+        r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS turns",
+        "loss",
+    )
+    whole = parts.where("n_parts = 1").selectExpr(
+        "conv_id", *_COUNTS, "sha2(turns, 256) AS turns_sha256", "sha2(loss, 256) AS loss_sha256"
     )
+    continued = parts.where("n_parts > 1").repartition("conv_id", "rank_no")
+    continued = continued.sortWithinPartitions("conv_id", "rank_no", "part_no")
+    digests = whole.union(continued.mapInArrow(_digest_parts, whole.schema.toNullable()))
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be computed in parallel, but it can take a conversation's parts one at a time."""
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        (part,) = row.to_pylist()
+        if part["part_no"] == 0:
+            counts, digests = dict.fromkeys(_COUNTS, 0), {"turns": sha256(), "loss": sha256()}
+        for name in counts:
+            counts[name] += part[name]
+        for name, digest in digests.items():
+            digest.update(part[name].encode())
+        if part["part_no"] == part["n_parts"] - 1:
+            figures = counts | {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
+            yield pa.record_batch({"conv_id": row["conv_id"]} | {name: [value] for name, value in figures.items()})
