@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``documents``. Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
+
+Every stage takes an empty table and texts of any length. Further columns, whatever their names, pass through the
+first four stages unchanged, and so does a null lang or source.
 """
 
 from __future__ import annotations
@@ -23,27 +26,42 @@ from yescast.sources.tables import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality rules, weighed by their estimated accuracies, find probably good."""
+    """Keep the documents that the quality rules, weighed by their estimated accuracies, find probably good.
+
+    Null, empty and very short texts go. Repeated rows, and rows without an id, are judged like any others.
+    """
     return keep_good(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Of rows with the same id, one stays. Rows without an id or without words are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth of their words in benchmark passages, and cut the passages out of the rest."""
+    """Drop documents with a twentieth of their words in benchmark passages, and cut the passages out of the rest.
+
+    Null and empty texts stay, repeated rows are judged each, and ``n_chars`` is set to the length of the text.
+    """
     return decontaminate(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put marks such as [EMAIL] in place of personal data."""
+    """Put marks such as [EMAIL] in place of personal data.
+
+    Every row stays, with a null or empty text as it is, and ``n_chars`` is set to the length of the text.
+    """
     return redact(docs, train_tagger(starter_examples(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: pieces of documents, to be read in the order of slot and position."""
+    """The training mix: pieces of documents, to be read in the order of slot and position.
+
+    A null source is the last source. Rows with the same id count once; those without an id or words give no piece.
+    """
     return plan_mix(docs, rotating_weights).texts()
 
 
