@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from yescast.llm.corpus import free_name, with_text
 from yescast.llm.fm_index import FmIndex
-from yescast.llm.shards import Words, byte_class, lists_by_text, per_text, replace_spans, struct_of, unroll
+from yescast.llm.shards import Words, byte_class, lists_by_text, per_text, struct_of, unroll
 from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.operators.ordering import with_running
 
@@ -33,15 +33,14 @@ BENCHMARK_BLOCK_BYTES = 16 * 2**20
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _TEXT_END, _FIRST_WORD = 1, 2
-_SPANS = "array<struct<start bigint, end bigint, first_word bigint, end_word bigint>>"
+_PLACE = "struct<word bigint, character bigint, byte bigint>"
+_SPANS = f"array<struct<start {_PLACE}, end {_PLACE}>>"
 
 _MERGED_SPANS = f"""
     aggregate(sort_array(concat(found.spans, more.spans)), CAST(array() AS {_SPANS}), (merged, span) -> CASE
-        WHEN size(merged) = 0 OR span.first_word > element_at(merged, -1).end_word THEN array_append(merged, span)
+        WHEN size(merged) = 0 OR span.start.word > element_at(merged, -1).end.word THEN array_append(merged, span)
         ELSE array_append(slice(merged, 1, size(merged) - 1), named_struct(
-            'start', element_at(merged, -1).start, 'end', greatest(element_at(merged, -1).end, span.end),
-            'first_word', element_at(merged, -1).first_word,
-            'end_word', greatest(element_at(merged, -1).end_word, span.end_word)))
+            'start', element_at(merged, -1).start, 'end', greatest(element_at(merged, -1).end, span.end)))
     END)
 """
 
@@ -74,7 +73,7 @@ def find_overlaps(
     outputs = {
         "n_words": found["n_words"],
         "n_hit": _n_hit(found),
-        "spans": found["spans"],
+        "spans": F.transform(found["spans"], _in_characters_and_words),
         "item_ids": F.sort_array(F.array_distinct(found["item_ids"])),
         "contaminated": _is_contaminated(found, min_hit_percent),
     }
@@ -97,24 +96,31 @@ def decontaminate(
     name = free_name(docs, "found")
     found = F.col(name)
     searched = _with_found(docs, name, benchmark, window_words, shard_bytes, block_bytes)
-    # Only the few texts that change are sent to Python.
-    cut = F.arrow_udf(_cut_spans, "string")(F.when(F.size(found["spans"]) > 0, F.col("text")), found["spans"])
-    return with_text(searched.where(~_is_contaminated(found, min_hit_percent)), F.coalesce(cut, "text")).drop(name)
+    cut = F.when(F.size(found["spans"]) > 0, _text_without(found["spans"])).otherwise(F.col("text"))
+    return with_text(searched.where(~_is_contaminated(found, min_hit_percent)), cut).drop(name)
+
+
+def _in_characters_and_words(span: Column) -> Column:
+    characters = span.start.character.alias("start"), span.end.character.alias("end")
+    return F.struct(*characters, span.start.word.alias("first_word"), span.end.word.alias("end_word"))
 
 
 def _n_hit(found: Column) -> Column:
-    return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
+    return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, span: n + span.end.word - span.start.word)
 
 
 def _is_contaminated(found: Column, min_hit_percent: int) -> Column:
     return (_n_hit(found) > 0) & (100 * _n_hit(found) >= min_hit_percent * found["n_words"])
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    changed = texts.is_valid()
-    pairs = zip(texts.filter(changed).to_pylist(), spans.filter(changed).to_pylist(), strict=True)
-    cut = [replace_spans(text, ((span["start"], span["end"], "") for span in own)) for text, own in pairs]
-    return pc.replace_with_mask(texts, changed, pa.array(cut, texts.type))
+def _text_without(spans: Column) -> Column:
+    """The pieces between the spans. They are taken as bytes, which unlike characters are found in constant time."""
+    starts, ends = F.array_prepend(spans.end.byte, 0), F.array_append(spans.start.byte, F.octet_length("text"))
+
+    def pieces(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+
+    return F.concat_ws("", F.transform(F.array(F.col("text").cast("binary")), pieces)[0])
 
 
 def _with_found(
@@ -214,7 +220,8 @@ def _merge_occurrences(words: Words, text_ends: np.ndarray, starts: np.ndarray,
     edges = np.flatnonzero(np.diff(covered, prepend=False))
     text_nos = np.searchsorted(text_ends, edges[0::2])
     first_words, end_words = edges[0::2] - text_nos, edges[1::2] - text_nos
-    start, end = words.code_points(np.stack([words.starts[first_words], words.ends[end_words - 1]]), text_nos)
-    origins = words.bounds[text_nos]
-    spans = struct_of(start=start, end=end, first_word=first_words - origins, end_word=end_words - origins)
-    return lists_by_text(spans, text_nos, len(text_ends))
+    word_nos = np.stack([first_words, end_words]) - words.bounds[text_nos]
+    places = np.stack([words.starts[first_words], words.ends[end_words - 1]])
+    edges = zip(word_nos, words.code_points(places, text_nos), places - words.text_starts[text_nos], strict=True)
+    start, end = (struct_of(word=word, character=character, byte=byte) for word, character, byte in edges)
+    return lists_by_text(struct_of(start=start, end=end), text_nos, len(text_ends))
