@@ -50,7 +50,7 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_junk_goes_but_one_objection_is_outvoted(spark):
-    with_refrain = "\nAnd so on.\n".join(prose(30, seed) for seed in range(6))
+    with_refrain = f"\n{prose(10, 99)}\n".join(prose(30, seed) for seed in range(6))
     texts = [with_refrain, *(prose(80, seed) for seed in range(60)), *(text for n in range(4) for text in junk(n))]
     rows = sorted(assess_quality(documents(spark, texts)).collect())
     assert [row.kept for row in rows] == [True] * 61 + [False] * 12

@@ -75,7 +75,7 @@ RULES = (
     Rule("shouting", bad="n_shouted_words > 0.3 * n_words"),
     Rule("runs_of_marks", bad="n_mark_runs > 0.1 * n_words"),
     Rule("stutter", bad="n_stutters > 0.2 * n_words"),
-    Rule("repeated_phrases", bad="n_repeat_words > 0.2 * n_words"),
+    Rule("repeated_phrases", bad=f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("word_length", bad="word_chars < 3 * n_words OR word_chars > 10 * n_words"),
     Rule("variety", bad="n_distinct_words < pow(n_words, 0.7)", good="n_distinct_words > pow(n_words, 0.85)"),
