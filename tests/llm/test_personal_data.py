@@ -67,6 +67,7 @@ def test_redaction_of_handwritten_sentences(spark, tagger):
         'set token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" first': 'set token = "[SECRET]" first',
         "ring (555) 555-0142 or +1 (555) 555-0143 today": "ring [LOCAL_PHONE] or [PHONE] today",
         "write to a.b@mail.example.com from 10.0.0.255.": "write to [EMAIL] from [IP].",
+        "then use QZXW7KDM2PLRTVB4NHCY there": "then use [SECRET] there",
         "pay with 4111 1111 1111 1111 now": "pay with [CARD] now",
     }
     harmless = ["The United Nations met in New York on 2020-03-14.", "It costs 1,250.00 since 1999.", prose(5000, 1)]

@@ -31,7 +31,7 @@ CUES = {
 }
 
 # Sentences in which [kind:...] is personal data. <cue> is a word of that group and <Cue> the same with a capital.
-# {Word} and {word} are random words, {hex} and {key} random strings, # is a digit and ^ a capital letter.
+# {Word} and {word} are random words, {hex}, {key} and {KEY} random strings, # is a digit and ^ a capital.
 PATTERNS = """
     <Title>. [name:{Word}]
     <Title>. [name:{Word} {Word}]
@@ -51,6 +51,8 @@ PATTERNS = """
     <secret>=[secret:{hex}]
     <Secret>: [secret:{key}]
     <Secret> [secret:{key}]
+    [secret:{key}]
+    [secret:{KEY}]
     <secret>: [secret:{Word}##{word}]
     <phone> [local_phone:(###) ###-####]
     [local_phone:(###) ###-####]
@@ -141,8 +143,11 @@ def _fill(slot: str, draw: random.Random) -> str:
     if slot in "#^":
         return draw.choice(string.digits if slot == "#" else string.ascii_uppercase)
     if slot == "{key}":
-        prefix = draw.choice(["", "", "sk-", "key_"]) + draw.choice(string.digits)
+        prefix = draw.choice(["", "K", "sk-", "key_"]) + draw.choice(string.digits)
         return prefix + "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(16, 40)))
+    if slot == "{KEY}":
+        characters = draw.choices(string.ascii_uppercase, k=draw.randint(16, 24)) + draw.choices(string.digits, k=2)
+        return "".join(draw.sample(characters, len(characters)))
     if slot.startswith("<"):
         word = draw.choice(CUES[name.lower()].split())
     elif name.lower() == "hex":
