@@ -30,7 +30,7 @@ from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.runtime import cut_lineage
 
 # A tile compares two blocks of a bucket. A block has about this many members, or fewer with this many shingles.
-BLOCK_MEMBERS = 128
+BLOCK_MEMBERS = 64
 BLOCK_SHINGLES = 250_000
 
 _TILE = ("bucket", "low", "high")
@@ -190,12 +190,18 @@ def _tiles(members: DataFrame, stars: DataFrame, sketches: DataFrame, block_memb
         f"ceil(top.room / {block_members}) AS n_major",
     )
     block = "if(component_id = largest, n_minor + pmod(xxhash64(doc_id), n_major), pmod(xxhash64(doc_id), n_minor))"
-    partners = "sequence(0, n_minor + if(component_id = largest, 0, n_major) - 1)"
-    dealt = attach(members, mixed, "bucket", "inner").join(sketches, "doc_id")
-    dealt = dealt.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-    dealt = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    n_partners = "n_minor + if(component_id = largest, 0, n_major)"
     member = F.struct("doc_id", "component_id", "block", "n_shingles", "registers")
-    return dealt.groupBy(*_TILE).agg(F.collect_list(member).alias("members"))
+    return (
+        attach(members, mixed, "bucket", "inner")
+        .join(sketches, "doc_id")
+        .selectExpr("*", f"{block} AS block", f"{n_partners} AS n_partners")
+        .groupBy("bucket", "block", "n_partners")
+        .agg(F.collect_list(member).alias("members"))
+        .selectExpr("*", "explode(sequence(0, n_partners - 1)) AS partner")
+        .groupBy("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .agg(F.flatten(F.collect_list("members")).alias("members"))
+    )
 
 
 def _suspects(tiles: DataFrame, similarity: Similarity) -> DataFrame:
