@@ -204,24 +204,27 @@ def _pack_requests(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray,
 
     The base score of the frequent ones is summed up right here. That spares nearly every answer a full double.
     """
-    shards, ranks = overview.route(grams, doc_ids), overview.ranks(grams.T.ravel()).reshape(-1, ORDER).T + 1
-    terms = np.zeros(len(doc_ids))
-    terms[ranks[0] > 0] = np.log10(overview.word_chances(overview.counts[ranks[0, ranks[0] > 0] - 1]))
-    is_end = grams[0] == END
+    shards, ranks = overview.route(grams, doc_ids), overview.ranks(grams.T.ravel()).reshape(-1, ORDER) + 1
+    terms, is_frequent, is_end = np.zeros(len(doc_ids)), ranks[:, 0] > 0, grams[0] == END
+    terms[is_frequent] = np.log10(overview.word_chances(overview.counts[ranks[is_frequent, 0] - 1]))
     terms[is_end] = np.add.reduceat(terms, np.flatnonzero(np.roll(is_end, 1)))
 
-    def packed(own: np.ndarray) -> bytes:
-        own_ranks, brought = ranks[:, own], terms[own[is_end[own]]].view(np.int64)
-        return _pack(np.diff(doc_ids[own], prepend=0), training[own], own_ranks, grams[:, own][own_ranks == 0], brought)
-
     order = np.argsort(shards, kind="stable")
+    ranks, ids, training, is_end = (own.take(order, 0) for own in (ranks.astype(np.int32), doc_ids, training, is_end))
+
+    def packed(first: int, end: int) -> bytes:
+        tokens, own_ranks = order[first:end], ranks[first:end].T.copy()
+        depths, places = np.divmod(np.flatnonzero(own_ranks == 0), len(tokens))
+        rare, brought = grams[depths, tokens[places]], terms[tokens[is_end[first:end]]].view(np.int64)
+        return _pack(np.diff(ids[first:end], prepend=0), training[first:end], own_ranks, rare, brought)
+
     firsts = np.flatnonzero(opens_run(shards[order]))
     return pa.record_batch(
         {
             "shard": shards[order[firsts]].astype(np.int64),
             "block": np.full(len(firsts), doc_ids[0]),
             "n_tokens": np.diff(firsts, append=len(order)),
-            "tokens": list(map(packed, np.split(order, firsts[1:]))),
+            "tokens": list(map(packed, firsts, [*firsts[1:], len(order)])),
         }
     )
 
@@ -280,7 +283,7 @@ def _totals(answers: DataFrame, overview_fields: dict) -> DataFrame:
 def _pack(*columns: np.ndarray) -> bytes:
     """Compress integer arrays, with equal bytes of all numbers side by side."""
     numbers = np.concatenate([[column.size for column in columns], *columns], axis=None, dtype="<i8", casting="unsafe")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
 
 
 def _unpack(packed: bytes, n_columns: int) -> list[np.ndarray]:

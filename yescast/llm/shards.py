@@ -97,9 +97,12 @@ def struct_of(**fields) -> pa.StructArray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of the 64-bit integers in which every bit affects all others."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    mixed = values ^ values >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def replace_spans(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
