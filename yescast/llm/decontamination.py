@@ -115,12 +115,13 @@ def _is_contaminated(found: Column, min_hit_percent: int) -> Column:
 
 def _text_without(spans: Column) -> Column:
     """The pieces between the spans. They are taken as bytes, which unlike characters are found in constant time."""
-    starts, ends = F.array_prepend(spans.end.byte, 0), F.array_append(spans.start.byte, F.octet_length("text"))
+    text = F.make_valid_utf8("text")
+    starts, ends = F.array_prepend(spans.end.byte, 0), F.array_append(spans.start.byte, F.octet_length(text))
 
     def pieces(data: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
 
-    return F.concat_ws("", F.transform(F.array(F.col("text").cast("binary")), pieces)[0])
+    return F.concat_ws("", F.transform(F.array(text.cast("binary")), pieces)[0])
 
 
 def _with_found(

@@ -47,13 +47,16 @@ def row_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int = SHARD_BYTES
 
 
 def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, shard_bytes: int = SHARD_BYTES) -> Column:
-    """Apply a function from a shard of texts to one value per text. Only the column ``text`` leaves the JVM."""
+    """Apply a function from a shard of texts to one value per text.
+
+    Only the column ``text`` leaves the JVM, with U+FFFD in place of any bytes that are not UTF-8.
+    """
 
     def by_shard(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[shard]) for shard in text_shards(texts, shard_bytes)])
 
     # Without this mark, the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(by_shard, result_type).asNondeterministic()("text")
+    return F.arrow_udf(by_shard, result_type).asNondeterministic()(F.make_valid_utf8("text"))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -121,7 +121,7 @@ def learn_insults(
     n_labelled, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < n_toxic < n_labelled:
         return dict(COMMON_INSULTS)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
 
     candidates = _confined_entries(labelled, (1 + n_toxic / n_labelled) / 2).limit(max_entries).toArrow()
     entries = candidates["entry"].combine_chunks().cast(pa.large_string())
@@ -161,18 +161,18 @@ def _confined_entries(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
 def _insult_weights(signs: pa.ListArray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
     """Each candidate's hazard, given the candidates of every toxic text; 0 if it is no insult.
 
-    A harmless word that merely stands beside insults is never one of a text's strongest signs. A stem's hazard is
-    shared among the words that it typically matches in one text.
+    A harmless word that merely stands beside insults is never one of a text's strongest signs. Each word that a stem
+    matches is evidence for it, and its hazard is shared among the words that it typically matches in one text.
     """
     text_nos, matches = pc.list_parent_indices(signs).to_numpy(), signs.flatten().to_numpy()
     text_nos, entry_nos = np.stack([text_nos, matches])[:, opens_run(text_nos, matches)]
     n_toxic, n_matches = (np.bincount(some, minlength=len(n_clean)) for some in (entry_nos, matches))
-    precision = (n_toxic + toxic_share) / (n_toxic + n_clean + 1)
-    evidence = n_toxic * np.log(precision / toxic_share) + n_clean * np.log((1 - precision) / (1 - toxic_share))
+    precision, purity = ((n + toxic_share) / (n + n_clean + 1) for n in (n_toxic, n_matches))
+    evidence = n_matches * np.log(purity / toxic_share) + n_clean * np.log((1 - purity) / (1 - toxic_share))
 
     _, places = unroll(np.bincount(text_nos))
     strongest = entry_nos[np.lexsort((-evidence[entry_nos], text_nos))][places < SIGNS_PER_TEXT]
-    is_insult = (evidence >= MIN_EVIDENCE) & (np.bincount(strongest, minlength=len(n_clean)) >= 2) & (precision > 0.5)
+    is_insult = (evidence >= MIN_EVIDENCE) & (np.bincount(strongest, minlength=len(n_clean)) >= 2) & (purity > 0.5)
     return -np.log1p(-precision) * is_insult * n_toxic / n_matches.clip(1)
 
 
