@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
 from yescast.llm import queries
 from yescast.llm.language_model import fit_and_score, score_with_model
 from yescast.llm.ngram_trie import STEPS_PER_DECADE
+from yescast.llm.parcels import address_spans
 from yescast.llm.trigrams import Overview, prior_weight, trigrams_of
 from yescast.runtime import small_table
 from yescast.sources.files import SharedPath
@@ -64,13 +65,16 @@ def test_the_model_is_a_distribution_in_every_context():
         assert sum(model.chance(*context, word) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
 
-def test_scores_match_the_formulas_however_the_model_is_divided(spark):
+def test_scores_match_the_formulas_however_the_model_is_divided(spark, monkeypatch):
     docs, model = documents(spark, TEXTS), PlainModel(TEXTS[::2])
     rows = fit_and_score(docs, F.expr(EVEN)).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         model.check(row, TEXTS[row.doc_id])
     assert_same_rows(fit_and_score(docs, F.expr(EVEN), shard_tokens=300, block_bytes=500), rows)
+    monkeypatch.setattr("yescast.llm.parcels.MAX_FAN_OUT", 5)
+    assert address_spans(100) == [25, 5, 1]
+    assert_same_rows(fit_and_score(docs, F.expr(EVEN), shard_tokens=300), rows)
 
 
 def test_words_beyond_the_table_of_frequent_ones_still_count(spark):

@@ -19,20 +19,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-import zstandard
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yescast.llm.corpus import one_row_per_id
 from yescast.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, quantise
-from yescast.llm.shards import bounded_slices, offsets_of, opens_run, row_shards, scramble, unroll
+from yescast.llm.parcels import PARCELS, address_spans, deliver, forward, make_parcels, open_parcels
+from yescast.llm.shards import opens_run, row_shards, scramble
 from yescast.llm.trigrams import END, ORDER, Overview, build_shard, ending_keys, trigrams_of
 from yescast.runtime import cut_lineage, fresh_folder, n_cores
 from yescast.sources.files import SharedPath
 
-# A task needs about 200 bytes for each token of its shard, and 25 for each byte of a block of texts. Raise both
-# with the executors' memory: the more tokens a block sends to each shard, the less each of them costs.
+# A task needs about 200 bytes for each token of its shard, and 25 for each byte of a block of texts.
 SHARD_TOKENS = 1_000_000
 BLOCK_BYTES = 4 * 2**20
 
@@ -41,6 +39,7 @@ MAX_FREQUENT_WORDS = 2**20
 # An n-gram is heavy if it fills a quarter of a shard. A sample shows such an n-gram this often on average.
 _HEAVY_SAMPLE = 32
 _OVERVIEW_FILE = "overview.npz"
+_COSTS = "doc_id bigint, n_tokens bigint, n_unknown bigint, steps bigint, base_score double"
 
 
 class _Tokens(NamedTuple):
@@ -53,6 +52,16 @@ class _Tokens(NamedTuple):
     brought: np.ndarray
 
 
+class _Costs(NamedTuple):
+    """Sums over some tokens of documents. ``steps`` is the negated score on the trie's grid."""
+
+    doc_id: np.ndarray
+    n_tokens: np.ndarray
+    n_unknown: np.ndarray
+    steps: np.ndarray
+    base_score: np.ndarray
+
+
 def fit_and_score(
     docs: DataFrame,
     is_training: Column,
@@ -79,23 +88,22 @@ def fit_and_score(
         raise FileExistsError(folder.uri)
     folder.make_folder()
     uri, mounted, keep = folder.uri, folder.mounted(), model_folder is not None
-    fields = vars(_overview_of(corpus, shard_tokens, block_bytes, max_frequent_words))
-    shared = spark.sparkContext.broadcast(fields)
-
-    def build_and_answer(requests: pa.Table) -> pa.Table:
-        overview = Overview(**shared.value)
-        tokens = _unpack_requests(requests, overview)
-        encoded = build_shard(tokens.grams[:, tokens.training], overview)
-        encoded = _store_trie(encoded, uri, mounted, requests["shard"][0].as_py(), keep)
-        return _answer(requests, tokens, NgramTrie(encoded), overview)
-
-    requests = _requests(corpus, shared, block_bytes)
-    scores = _totals(requests.groupBy("shard").applyInArrow(build_and_answer, "block bigint, sums binary"), fields)
+    overview = _overview_of(corpus, shard_tokens, block_bytes, max_frequent_words)
+
+    def build_and_answer(requests: DataFrame, shared: Callable[[], Overview], span: int) -> DataFrame:
+        def in_shard(parcels: pa.Table) -> pa.Table:
+            tokens, shard = _open_requests(parcels, shared()), parcels["address"][0].as_py()
+            mapped = _store_trie(build_shard(tokens.grams[:, tokens.training], shared()), uri, mounted, shard, keep)
+            return pa.table(_answers(_costs(tokens, NgramTrie(mapped), shared()), shared().n_shards, span))
+
+        return requests.groupBy("address").applyInArrow(in_shard, PARCELS)
+
+    scores = _score(corpus, overview, block_bytes, build_and_answer)
     if not keep:
         return scores
     # The overview is written last, and so marks a model whose tries are complete.
     scores, saved = cut_lineage(scores), io.BytesIO()
-    np.savez(saved, **fields)
+    np.savez(saved, **vars(overview))
     (folder / _OVERVIEW_FILE).create(saved.getvalue())
     return scores
 
@@ -104,20 +112,50 @@ def score_with_model(docs: DataFrame, model_folder: str, *, block_bytes: int = B
     """The result of ``fit_and_score`` for other documents, by a model that it left in a folder."""
     folder = SharedPath(docs.sparkSession, model_folder)
     with np.load(io.BytesIO((folder / _OVERVIEW_FILE).read_bytes())) as saved:
-        fields = {name: values if values.ndim else values.item() for name, values in saved.items()}
-    shared, mounted = docs.sparkSession.sparkContext.broadcast(fields), folder.mounted()
+        overview = Overview(**{name: values if values.ndim else values.item() for name, values in saved.items()})
+    mounted = folder.mounted()
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overview = Overview(**shared.value)
-        for batch in batches:
-            for shard, first, n in zip(*np.unique(batch["shard"], return_index=True, return_counts=True), strict=True):
-                trie, own = NgramTrie(_open_trie(model_folder, mounted, shard)), pa.table(batch.slice(first, n))
-                for part in bounded_slices(own["n_tokens"].to_numpy(), SHARD_TOKENS):
-                    yield from _answer(own[part], _unpack_requests(own[part], overview), trie, overview).to_batches()
+    def answer(requests: DataFrame, shared: Callable[[], Overview], span: int) -> DataFrame:
+        def in_shard(parcels: pa.RecordBatch) -> pa.RecordBatch:
+            trie = NgramTrie(_open_trie(model_folder, mounted, parcels["address"][0].as_py()))
+            return _answers(_costs(_open_requests(parcels, shared()), trie, shared()), shared().n_shards, span)
 
-    # New texts may have heavy n-grams of their own; rebalancing lets several tasks share such a shard.
-    requests = _requests(_corpus(docs, F.lit(False)), shared, block_bytes).hint("rebalance", "shard")
-    return _totals(requests.sortWithinPartitions("shard").mapInArrow(answer, "block bigint, sums binary"), fields)
+        return deliver(requests, in_shard)
+
+    return _score(_corpus(docs, F.lit(False)), overview, block_bytes, answer)
+
+
+def _score(corpus: DataFrame, overview: Overview, block_bytes: int, ask_shards: Callable[..., DataFrame]) -> DataFrame:
+    """Send all tokens to their shards, and bring the answers together by document."""
+    shared, n_shards = _shared(corpus.sparkSession, overview), overview.n_shards
+    spans = address_spans(n_shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_requests(*block, None, shared(), spans[0]) for block in _blocks(batches, block_bytes))
+
+    def divide_requests(parcels: pa.RecordBatch, span: int) -> pa.RecordBatch:
+        grams, doc_ids, training, _, brought = _open_requests(parcels, shared())
+        return _requests(grams, doc_ids, training, brought, shared(), span)
+
+    def divide_answers(parcels: pa.RecordBatch, span: int) -> pa.RecordBatch:
+        return _answers(_open_answers(parcels), n_shards, span)
+
+    requests = forward(corpus.mapInArrow(deal, PARCELS), spans, divide_requests)
+    answers = forward(ask_shards(requests, shared, spans[0]), spans, divide_answers)
+    sums = deliver(answers, lambda parcels: pa.record_batch(_by_document(_open_answers(parcels))._asdict()), _COSTS)
+    return sums.groupBy("doc_id").agg(
+        F.expr("sum(n_tokens) AS n_tokens"),
+        F.expr("sum(n_tokens - n_unknown) AS n_known"),
+        F.expr(f"{overview.n_tokens}L AS train_tokens"),
+        F.expr("sum(base_score) AS base_score"),
+        F.expr(f"-sum(steps) / {STEPS_PER_DECADE} AS score"),
+    )
+
+
+def _shared(spark: SparkSession, overview: Overview) -> Callable[[], Overview]:
+    """Broadcast the overview, and return a function that gives it to a task, which indexes it only once."""
+    fields, opened = spark.sparkContext.broadcast(vars(overview)), {}
+    return lambda: opened.setdefault("overview", Overview(**fields.value))
 
 
 def _corpus(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -189,106 +227,68 @@ def _heavy_grams(corpus: DataFrame, n_tokens: int, n_shards: int, block_bytes: i
     return np.stack(words).view(np.uint64), depths
 
 
-def _requests(corpus: DataFrame, shared: Broadcast, block_bytes: int) -> DataFrame:
-    """One row per block of texts and shard, with their tokens."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overview = Overview(**shared.value)
-        return (_pack_requests(*block, overview) for block in _blocks(batches, block_bytes))
+def _requests(
+    grams: np.ndarray, ids: np.ndarray, training: np.ndarray, brought: np.ndarray | None, overview: Overview, span: int
+) -> pa.RecordBatch:
+    """Tokens in parcels for their shards. Frequent words travel as ranks and others as hashes."""
+    addresses, ranks = overview.route(grams, ids) // span, overview.ranks(grams.T.ravel()).reshape(-1, ORDER)
+    brought = _frequent_base_scores(grams[0], ranks[:, 0], overview) if brought is None else brought
+    order, codes = np.argsort(addresses, kind="stable"), ranks.astype(np.int32) + 1
+    codes, ids, training, is_end = (column.take(order, 0) for column in (codes, ids, training, grams[0] == END))
 
-    return corpus.mapInArrow(deal, "shard bigint, block bigint, n_tokens bigint, tokens binary")
+    def columns_of(run: slice) -> list[np.ndarray]:
+        tokens, own_codes = order[run], codes[run].T.copy()
+        depths, places = np.divmod(np.flatnonzero(own_codes == 0), len(tokens))
+        rare, sums = grams[depths, tokens[places]], brought[tokens[is_end[run]]].view(np.int64)
+        return [np.diff(ids[run], prepend=0), training[run], own_codes, rare, sums]
 
+    return make_parcels(addresses[order], columns_of)
 
-def _pack_requests(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray, overview: Overview) -> pa.RecordBatch:
-    """Frequent words travel as ranks and others as hashes.
 
-    The base score of the frequent ones is summed up right here. That spares nearly every answer a full double.
-    """
-    shards, ranks = overview.route(grams, doc_ids), overview.ranks(grams.T.ravel()).reshape(-1, ORDER) + 1
-    terms, is_frequent, is_end = np.zeros(len(doc_ids)), ranks[:, 0] > 0, grams[0] == END
-    terms[is_frequent] = np.log10(overview.word_chances(overview.counts[ranks[is_frequent, 0] - 1]))
-    terms[is_end] = np.add.reduceat(terms, np.flatnonzero(np.roll(is_end, 1)))
-
-    order = np.argsort(shards, kind="stable")
-    ranks, ids, training, is_end = (own.take(order, 0) for own in (ranks.astype(np.int32), doc_ids, training, is_end))
-
-    def packed(first: int, end: int) -> bytes:
-        tokens, own_ranks = order[first:end], ranks[first:end].T.copy()
-        depths, places = np.divmod(np.flatnonzero(own_ranks == 0), len(tokens))
-        rare, brought = grams[depths, tokens[places]], terms[tokens[is_end[first:end]]].view(np.int64)
-        return _pack(np.diff(ids[first:end], prepend=0), training[first:end], own_ranks, rare, brought)
-
-    firsts = np.flatnonzero(opens_run(shards[order]))
-    return pa.record_batch(
-        {
-            "shard": shards[order[firsts]].astype(np.int64),
-            "block": np.full(len(firsts), doc_ids[0]),
-            "n_tokens": np.diff(firsts, append=len(order)),
-            "tokens": list(map(packed, firsts, [*firsts[1:], len(order)])),
-        }
-    )
+def _frequent_base_scores(words: np.ndarray, ranks: np.ndarray, overview: Overview) -> np.ndarray:
+    """At each end token, the base score of its text's frequent words. It spares most answers a full double."""
+    terms = np.zeros(len(words))
+    terms[ranks >= 0] = np.log10(overview.word_chances(overview.counts[ranks[ranks >= 0]]))
+    terms[words == END] = np.add.reduceat(terms, np.flatnonzero(np.roll(words == END, 1)))
+    return terms
 
 
-def _unpack_requests(requests: pa.Table, overview: Overview) -> _Tokens:
+def _open_requests(parcels: pa.RecordBatch | pa.Table, overview: Overview) -> _Tokens:
     parts = []
-    for packed in requests["tokens"].to_pylist():
-        id_steps, training, ranks, rare, sums = _unpack(packed, 5)
-        ranks = ranks.reshape(ORDER, -1)
-        grams, brought = np.empty(ranks.shape, np.uint64), np.zeros(len(training))
-        grams[ranks > 0], grams[ranks == 0] = overview.words[ranks[ranks > 0] - 1], rare
+    for id_steps, training, codes, rare, sums in open_parcels(parcels, 5):
+        codes = codes.reshape(ORDER, -1)
+        grams, brought = np.empty(codes.shape, np.uint64), np.zeros(len(training))
+        grams[codes > 0], grams[codes == 0] = overview.words[codes[codes > 0] - 1], rare
         brought[grams[0] == END] = sums.view(np.float64)
-        parts.append((grams, np.cumsum(id_steps), training > 0, ranks[0] > 0, brought))
+        parts.append((grams, np.cumsum(id_steps), training > 0, codes[0] > 0, brought))
     return _Tokens(*map(np.hstack, zip(*parts, strict=True)))
 
 
-def _answer(requests: pa.Table, tokens: _Tokens, trie: NgramTrie, overview: Overview) -> pa.Table:
-    """One row per request, with the sums over each document's tokens in it."""
+def _costs(tokens: _Tokens, trie: NgramTrie, overview: Overview) -> _Costs:
     counts, steps = trie.look_up(tokens.grams)
     steps[counts == 0] = quantise(np.log10(overview.word_chances(0)))
-    base = tokens.brought + np.where(tokens.is_frequent, 0, np.log10(overview.word_chances(counts)))
-
-    request_nos, _ = unroll(requests["n_tokens"].to_numpy())
-    firsts = np.flatnonzero(opens_run(request_nos, tokens.doc_ids))
-    terms = np.ones(len(counts), np.int64), counts == 0, -steps, base
-    sums = np.stack([tokens.doc_ids[firsts], *(np.add.reduceat(term, firsts).view(np.int64) for term in terms)])
-    by_request = np.split(sums, np.flatnonzero(opens_run(request_nos[firsts]))[1:], axis=1)
-    packed = [_pack(np.diff(ids, prepend=0), *others) for ids, *others in by_request]
-    return pa.table({"block": requests["block"], "sums": packed})
-
-
-def _totals(answers: DataFrame, overview_fields: dict) -> DataFrame:
-    """Add up the shards' answers, first within each block. The last step only matters if a retry recut the blocks."""
-
-    def add_up(block: pa.Table) -> pa.Table:
-        parts = (_unpack(packed, 5) for packed in block["sums"].to_pylist())
-        *whole, base = np.hstack([(np.cumsum(id_steps), *others) for id_steps, *others in parts])
-        sums = pa.table([*whole, base.view(np.float64)], ["doc_id", "n", "unknown", "cost", "base"])
-        return sums.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in sums.column_names[1:]])
-
-    schema = "doc_id bigint, n_sum bigint, unknown_sum bigint, cost_sum bigint, base_sum double"
-    return (
-        answers.groupBy("block")
-        .applyInArrow(add_up, schema)
-        .groupBy("doc_id")
-        .agg(
-            F.expr("sum(n_sum) AS n_tokens"),
-            F.expr("sum(n_sum - unknown_sum) AS n_known"),
-            F.expr(f"{overview_fields['n_tokens']}L AS train_tokens"),
-            F.expr("sum(base_sum) AS base_score"),
-            F.expr(f"-sum(cost_sum) / {STEPS_PER_DECADE} AS score"),
-        )
-    )
+    base_scores = tokens.brought + np.where(tokens.is_frequent, 0, np.log10(overview.word_chances(counts)))
+    return _Costs(tokens.doc_ids, np.ones(len(counts), np.int64), counts == 0, -steps, base_scores)
+
+
+def _by_document(costs: _Costs) -> _Costs:
+    order = np.argsort(costs.doc_id, kind="stable")
+    firsts = np.flatnonzero(opens_run(costs.doc_id[order]))
+    return _Costs(costs.doc_id[order[firsts]], *(np.add.reduceat(terms[order], firsts) for terms in costs[1:]))
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays, with equal bytes of all numbers side by side."""
-    numbers = np.concatenate([[column.size for column in columns], *columns], axis=None, dtype="<i8", casting="unsafe")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
+def _answers(costs: _Costs, n_addresses: int, span: int) -> pa.RecordBatch:
+    """Each document's sums in a parcel for its address. Neighbouring ids share one, and so compress well."""
+    costs = _by_document(costs)
+    addresses = scramble(costs.doc_id.view(np.uint64) >> 6) % n_addresses // span
+    order = np.argsort(addresses, kind="stable")
+    ids, *sums = (column[order].view(np.int64) for column in costs)
+    return make_parcels(addresses[order], lambda run: [np.diff(ids[run], prepend=0), *(own[run] for own in sums)])
 
 
-def _unpack(packed: bytes, n_columns: int) -> list[np.ndarray]:
-    numbers = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-    return np.split(numbers[n_columns:], offsets_of(numbers[:n_columns])[1:-1])
+def _open_answers(parcels: pa.RecordBatch) -> _Costs:
+    *whole, base_bits = np.hstack([(np.cumsum(id_steps), *sums) for id_steps, *sums in open_parcels(parcels, 5)])
+    return _Costs(*whole, base_bits.view(np.float64))
 
 
 def _store_trie(encoded: pa.Buffer, uri: str, mounted: str | None, shard: int, keep: bool) -> pa.Buffer:

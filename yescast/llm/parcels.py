@@ -1,0 +1,69 @@
+"""Shuffling many small records as parcels: rows that hold all of a batch's records for one address, compressed.
+
+A Spark row for every token would be several times the size of the corpus. Parcels only pay while each holds many
+records, so with very many addresses they are first sent to a range of addresses and divided again there.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from yescast.llm.shards import bounded_slices, offsets_of, opens_run
+
+PARCELS = "address bigint, n_records bigint, content binary"
+
+MAX_FAN_OUT = 1024
+RECORDS_AT_ONCE = 1_000_000
+
+
+def address_spans(n_addresses: int) -> list[int]:
+    """How many addresses a parcel stands for on each leg of its way. On the last it is one."""
+    n_legs = max(1, math.ceil(math.log(n_addresses, MAX_FAN_OUT)))
+    return [math.ceil(n_addresses ** (1 / n_legs)) ** legs_left for legs_left in reversed(range(n_legs))]
+
+
+def make_parcels(addresses: np.ndarray, columns_of: Callable[[slice], list[np.ndarray]]) -> pa.RecordBatch:
+    """One parcel for each run of equal addresses, with the integer arrays that ``columns_of`` gives for that run."""
+    firsts = np.flatnonzero(opens_run(addresses))
+    ends = np.append(firsts[1:], len(addresses))
+    contents = [_pack(columns_of(run)) for run in map(slice, firsts, ends)]
+    columns = [addresses[firsts].astype(np.int64), ends - firsts, pa.array(contents)]
+    return pa.record_batch(columns, ["address", "n_records", "content"])
+
+
+def open_parcels(parcels: pa.RecordBatch | pa.Table, n_columns: int) -> Iterator[list[np.ndarray]]:
+    for content in parcels["content"].to_pylist():
+        numbers = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1).T.ravel().view("<i8")
+        yield np.split(numbers[n_columns:], offsets_of(numbers[:n_columns])[1:-1])
+
+
+def deliver(parcels: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str = PARCELS) -> DataFrame:
+    """Apply ``work`` to parcels of one address, a bounded number at a time. Several tasks may share a hot address."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts, counts = np.unique(batch["address"], return_index=True, return_counts=True)
+            for own in map(batch.slice, firsts, counts):
+                yield from (work(own[part]) for part in bounded_slices(own["n_records"].to_numpy(), RECORDS_AT_ONCE))
+
+    return parcels.hint("rebalance", "address").sortWithinPartitions("address").mapInArrow(apply, schema)
+
+
+def forward(parcels: DataFrame, spans: list[int], divide: Callable[..., pa.RecordBatch]) -> DataFrame:
+    """Take parcels made for the first of the spans over all further legs; ``divide`` remakes them for a span."""
+    for span in spans[1:]:
+        parcels = deliver(parcels, partial(divide, span=span))
+    return parcels
+
+
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """The arrays' sizes and their numbers, with equal bytes of all numbers side by side for the compressor."""
+    numbers = np.concatenate([[column.size for column in columns], *columns], axis=None, dtype="<i8", casting="unsafe")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
