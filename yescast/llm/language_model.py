@@ -88,17 +88,17 @@ def fit_and_score(
         raise FileExistsError(folder.uri)
     folder.make_folder()
     uri, mounted, keep = folder.uri, folder.mounted(), model_folder is not None
-    overview = _overview_of(corpus, shard_tokens, block_bytes, max_frequent_words)
+    overview = _overview_of(corpus, *_division(corpus, shard_tokens), block_bytes, max_frequent_words)
 
-    def build_and_answer(requests: DataFrame, shared: Callable[[], Overview], span: int) -> DataFrame:
+    def build_and_answer(requests: DataFrame, shared: Callable[[], Overview], reply: Callable) -> DataFrame:
         def in_shard(parcels: pa.Table) -> pa.Table:
             tokens, shard = _open_requests(parcels, shared()), parcels["address"][0].as_py()
             mapped = _store_trie(build_shard(tokens.grams[:, tokens.training], shared()), uri, mounted, shard, keep)
-            return pa.table(_answers(_costs(tokens, NgramTrie(mapped), shared()), shared().n_shards, span))
+            return pa.table(reply(_costs(tokens, NgramTrie(mapped), shared())))
 
         return requests.groupBy("address").applyInArrow(in_shard, PARCELS)
 
-    scores = _score(corpus, overview, block_bytes, build_and_answer)
+    scores = _score(corpus, overview, overview.n_shards, block_bytes, build_and_answer)
     if not keep:
         return scores
     # The overview is written last, and so marks a model whose tries are complete.
@@ -115,20 +115,21 @@ def score_with_model(docs: DataFrame, model_folder: str, *, block_bytes: int = B
         overview = Overview(**{name: values if values.ndim else values.item() for name, values in saved.items()})
     mounted = folder.mounted()
 
-    def answer(requests: DataFrame, shared: Callable[[], Overview], span: int) -> DataFrame:
+    def answer(requests: DataFrame, shared: Callable[[], Overview], reply: Callable) -> DataFrame:
         def in_shard(parcels: pa.RecordBatch) -> pa.RecordBatch:
             trie = NgramTrie(_open_trie(model_folder, mounted, parcels["address"][0].as_py()))
-            return _answers(_costs(_open_requests(parcels, shared()), trie, shared()), shared().n_shards, span)
+            return reply(_costs(_open_requests(parcels, shared()), trie, shared()))
 
         return deliver(requests, in_shard)
 
-    return _score(_corpus(docs, F.lit(False)), overview, block_bytes, answer)
+    corpus = _corpus(docs, F.lit(False))
+    return _score(corpus, overview, _division(corpus, SHARD_TOKENS)[1], block_bytes, answer)
 
 
-def _score(corpus: DataFrame, overview: Overview, block_bytes: int, ask_shards: Callable[..., DataFrame]) -> DataFrame:
-    """Send all tokens to their shards, and bring the answers together by document."""
-    shared, n_shards = _shared(corpus.sparkSession, overview), overview.n_shards
-    spans = address_spans(n_shards)
+def _score(corpus: DataFrame, overview: Overview, n_groups: int, block_bytes: int, ask_shards: Callable) -> DataFrame:
+    """Send all tokens to their shards, and bring the answers together in so many groups of documents."""
+    shared = _shared(corpus.sparkSession, overview)
+    spans, spans_back = address_spans(overview.n_shards), address_spans(n_groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_requests(*block, None, shared(), spans[0]) for block in _blocks(batches, block_bytes))
@@ -138,17 +139,21 @@ def _score(corpus: DataFrame, overview: Overview, block_bytes: int, ask_shards:
         return _requests(grams, doc_ids, training, brought, shared(), span)
 
     def divide_answers(parcels: pa.RecordBatch, span: int) -> pa.RecordBatch:
-        return _answers(_open_answers(parcels), n_shards, span)
+        return _answers(_open_answers(parcels), n_groups, span)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        return pa.table(_by_document(_open_answers(parcels))._asdict())
 
     requests = forward(corpus.mapInArrow(deal, PARCELS), spans, divide_requests)
-    answers = forward(ask_shards(requests, shared, spans[0]), spans, divide_answers)
-    sums = deliver(answers, lambda parcels: pa.record_batch(_by_document(_open_answers(parcels))._asdict()), _COSTS)
-    return sums.groupBy("doc_id").agg(
-        F.expr("sum(n_tokens) AS n_tokens"),
-        F.expr("sum(n_tokens - n_unknown) AS n_known"),
-        F.expr(f"{overview.n_tokens}L AS train_tokens"),
-        F.expr("sum(base_score) AS base_score"),
-        F.expr(f"-sum(steps) / {STEPS_PER_DECADE} AS score"),
+    answers = ask_shards(requests, shared, lambda costs: _answers(costs, n_groups, spans_back[0]))
+    sums = forward(answers, spans_back, divide_answers).groupBy("address").applyInArrow(add_up, _COSTS)
+    return sums.selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_tokens - n_unknown AS n_known",
+        f"{overview.n_tokens}L AS train_tokens",
+        "base_score",
+        f"-steps / {STEPS_PER_DECADE} AS score",
     )
 
 
@@ -174,10 +179,13 @@ def _by_block(corpus: DataFrame, work: Callable[..., dict], schema: str, block_b
     return corpus.mapInArrow(lambda rows: (pa.record_batch(work(*own)) for own in _blocks(rows, block_bytes)), schema)
 
 
-def _overview_of(corpus: DataFrame, shard_tokens: int, block_bytes: int, max_frequent_words: int) -> Overview:
-    # The number of shards only sizes the tasks, so an estimate of six bytes a token will do.
+def _division(corpus: DataFrame, shard_tokens: int) -> tuple[int, int]:
+    """About how many tokens and shards there are. That only sizes the tasks, so six bytes a token will do."""
     n_estimated = corpus.selectExpr("sum(1 + coalesce(octet_length(text), 0) DIV 6)").first()[0] or 1
-    n_shards = max(n_cores(corpus.sparkSession), math.ceil(n_estimated / shard_tokens))
+    return n_estimated, max(n_cores(corpus.sparkSession), math.ceil(n_estimated / shard_tokens))
+
+
+def _overview_of(corpus: DataFrame, n_estimated: int, n_shards: int, block_bytes: int, max_words: int) -> Overview:
     heavy, depths = _heavy_grams(corpus, n_estimated, n_shards, block_bytes)
     heavy_keys = np.choose(depths - 1, ending_keys(heavy))
 
@@ -194,7 +202,7 @@ def _overview_of(corpus: DataFrame, shard_tokens: int, block_bytes: int, max_fre
     words = counted.where("is_word").withColumn("n_digits", F.length(F.bin("n")))
     classes = sorted(words.groupBy("n_digits").agg(F.count("*"), F.sum("n")).collect(), reverse=True)
     n_digits, n_words, n_tokens = np.array(classes, np.int64).reshape(-1, 3).T
-    fitting = n_digits[np.cumsum(n_words) <= max_frequent_words].tolist()
+    fitting = n_digits[np.cumsum(n_words) <= max_words].tolist()
     frequent = words.where(F.col("n_digits").isin(fitting)).select("key", "n").toArrow().sort_by([("n", "descending")])
 
     wanted = corpus.sparkSession.createDataFrame(pa.table({"key": heavy_keys.view(np.int64)}))
@@ -286,7 +294,7 @@ def _answers(costs: _Costs, n_addresses: int, span: int) -> pa.RecordBatch:
     return make_parcels(addresses[order], lambda run: [np.diff(ids[run], prepend=0), *(own[run] for own in sums)])
 
 
-def _open_answers(parcels: pa.RecordBatch) -> _Costs:
+def _open_answers(parcels: pa.RecordBatch | pa.Table) -> _Costs:
     *whole, base_bits = np.hstack([(np.cumsum(id_steps), *sums) for id_steps, *sums in open_parcels(parcels, 5)])
     return _Costs(*whole, base_bits.view(np.float64))
 
