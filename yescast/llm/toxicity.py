@@ -117,7 +117,8 @@ def learn_insults(
     labels are ignored, an id with both labels is toxic, and without labels only the common insults are known.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = cut_lineage(known.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count())))
+    sample = cut_lineage(known.where(lot < 2 * max_labelled).orderBy(lot, "doc_id").limit(max_labelled))
     n_labelled, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < n_toxic < n_labelled:
         return dict(COMMON_INSULTS)
