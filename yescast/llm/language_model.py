@@ -31,7 +31,7 @@ from yescast.runtime import cut_lineage, fresh_folder, n_cores
 from yescast.sources.files import SharedPath
 
 # A task needs about 200 bytes for each token of its shard, and 25 for each byte of a block of texts.
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 700_000
 BLOCK_BYTES = 4 * 2**20
 
 MAX_FREQUENT_WORDS = 2**20
