@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, executed_plan, query
 from yescast.functions.metrics import METRIC_NAMES, find_objective, metrics
 from yescast.functions.rates import tier
 from yescast.operators import calibration, curves
@@ -149,6 +150,16 @@ def test_metrics_at_their_edges(spark, pairs, expected):
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_quantiles_of_many_uneven_tasks_are_merged_lane_by_lane(spark):
+    # The first task has half of the rows and all low values, so the lanes must be weighed by their rows.
+    rows = spark.range(0, 50_000, numPartitions=1).union(spark.range(50_000, 100_001, numPartitions=20))
+    estimated = curves.estimate_quantiles(rows.selectExpr("id < 0 AS name", "double(id) AS prediction"), "name")
+    ((_, cuts),) = estimated.collect()
+    assert (cuts[0], cuts[-1]) == (0, 100_000)
+    assert cuts == pytest.approx(np.linspace(0, 100_000, 1001), abs=25)
+    assert re.search(r"hashpartitioning\(name#\d+, \w+#\d+", executed_plan(estimated))
+
+
 def test_objectives_depend_on_the_model_type():
     assert find_objective("anything else", "log_loss").direction == "minimize"
     for model_type, name in (("CLASSIFIER", "log_loss"), ("REGRESSOR", "f1_score"), ("CLASSIFIER", "typo")):

@@ -19,7 +19,7 @@ from yescast.operators.cuts import constant_array, with_cuts_passed
 from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.operators.ordering import with_running
 from yescast.operators.sampling import SEED
-from yescast.runtime import in_few_tasks
+from yescast.runtime import merge_lane
 
 # Scores this close to the best count as equally good.
 THRESHOLD_TOLERANCE = 1e-12
@@ -30,9 +30,10 @@ ROWS_PER_SLICE = 50_000
 _MAX_SAMPLE = 10_000_000
 _SAMPLE_PER_SLICE = 20
 
-# An estimate cuts the accepted rows of a group into so many parts, each right to a quarter of its size.
+# An estimate cuts the accepted rows of a group into so many parts, each cut right to a quarter of a part.
 _ESTIMATE_PARTS = 1000
 _ESTIMATE_ACCURACY = 8 * _ESTIMATE_PARTS
+_QUANTILES_PER_LANE = 4 * _ESTIMATE_PARTS
 
 
 def usable(predictions: DataFrame) -> DataFrame:
@@ -127,9 +128,7 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     recall and get the mean of the best and the worst precision they can have. That keeps the error under 0.01.
     """
     labelled = labelled.select(F.struct(*groups).alias("group"), "is_accept", "prediction")
-    shares = double_array(np.linspace(0, 1, _ESTIMATE_PARTS + 1))
-    sketch = F.expr(f"percentile_approx(prediction, {shares}, {_ESTIMATE_ACCURACY}) AS cuts")
-    cuts = in_few_tasks(labelled.where("is_accept = 1")).groupBy("group").agg(sketch)
+    cuts = estimate_quantiles(labelled.where("is_accept = 1"), "group")
     rows = attach(labelled, broadcast_if_small(cuts), "group")
     bins = (
         with_cuts_passed(rows, "passed", F.col("prediction"), F.col("cuts"), _ESTIMATE_PARTS + 1)
@@ -151,6 +150,28 @@ def estimate_average_precision(labelled: DataFrame, groups: Sequence[str]) -> Da
     )
 
 
+def estimate_quantiles(rows: DataFrame, group: str) -> DataFrame:
+    """Per group, the ``cuts`` that divide its predictions into a thousand equal parts, with the least and greatest.
+
+    SQL cannot merge these sketches in two steps. So each lane of tasks merges its own and passes on evenly spaced
+    quantiles, weighted by its rows, and no task has to merge the sketches of the whole scan.
+    """
+    n = _QUANTILES_PER_LANE
+    in_lane = double_array([0, *(np.arange(n) + 0.5) / n, 1])
+    sketch = F.expr(f"percentile_approx(prediction, {in_lane}, {_ESTIMATE_ACCURACY}) AS points")
+    lanes = rows.groupBy(group, merge_lane()).agg(sketch, F.count("*").alias("n_rows"))
+    points = lanes.select(group, "n_rows", F.posexplode("points").alias("place", "point"))
+
+    # A lane's least and greatest value stand for next to no rows; they are there to be the outer cuts.
+    weight, whole = F.expr(f"if(place BETWEEN 1 AND {n}, n_rows, 1L)"), Window.partitionBy(group)
+    reached = F.sum(weight).over(whole.orderBy("point").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(weight).over(whole)
+    after, before = (F.floor(so_far / total * _ESTIMATE_PARTS) for so_far in (reached, reached - weight))
+    n_cuts = (after - F.when(reached > weight, before).otherwise(-1)).cast("int")
+    on_points = points.select(group, F.array_repeat("point", n_cuts).alias("cuts")).where("size(cuts) > 0")
+    return on_points.groupBy(group).agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+
+
 def _label_counts(labelled: DataFrame) -> list[Column]:
     if "is_accept" not in labelled.columns:
         return [F.sum(name).alias(name) for name in ("accepts", "declines")]

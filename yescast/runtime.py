@@ -121,11 +121,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Before a sketch that SQL cannot merge in two steps: scan in a couple of tasks per core, to have few of them."""
-    return rows.coalesce(2 * n_cores(rows.sparkSession))
-
-
 def merge_lane() -> Column:
     """A grouping key that lets up to 128 tasks merge all tasks' sketches, before one task merges theirs."""
     return (F.spark_partition_id() % 128).alias("_lane")
