@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, with_clutter
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 from yescast.llm.chat import audit, chain_turns, format_branches, read_turns, trained_text
 from yescast.llm.corpus import CORPUS_SCHEMAS
 from yescast.runtime import small_table
@@ -33,8 +34,8 @@ def test_the_template_and_its_loss_mask(spark):
     assert_same_rows(audit(formatted), [(1, 2, digests[0], 4, digests[1], len(text))])
 
 
-@pytest.mark.parametrize("n_branches", [2, None])
-def test_branches_match_an_enumeration_of_all_paths(spark, many_partitions, n_branches):
+@pytest.mark.parametrize(("n_branches", "turns_per_part"), [(2, 1000), (None, 1000), (None, 89)])
+def test_branches_match_an_enumeration_of_all_paths(spark, many_partitions, n_branches, turns_per_part):
     draw, rows, expected = random.Random(0), [], []
     for conv_id, size in [(None, 9), (1, 1), (2, 16), (3, 90)]:
         parents = [None, *(draw.randint(max(0, no - 4), no - 1) for no in range(1, size))]
@@ -46,7 +47,14 @@ def test_branches_match_an_enumeration_of_all_paths(spark, many_partitions, n_br
                 path.insert(0, parents[path[0]])
             branches.append((-sum(scores[no] for no in path) / len(path), -len(path), leaf, list(map(str, path))))
         expected += [(conv_id, rank, branch[-1]) for rank, branch in enumerate(sorted(branches)[:n_branches], 1)]
-    assert_same_rows(paths(format_branches(small_table(spark, rows, MESSAGES), n_branches)), expected)
+    formatted = format_branches(small_table(spark, rows, MESSAGES), n_branches, turns_per_part=turns_per_part)
+    assert_same_rows(paths(formatted), expected)
+
+
+def test_a_small_tree_is_formatted_where_its_texts_meet_their_paths(spark):
+    formatted = format_branches(small_table(spark, [(1, 1, None, "user", "a", 0.0)], MESSAGES))
+    assert paths(formatted) == [(1, 1, ["a"])]
+    assert not re.search(r"hashpartitioning\(.*rank_no", executed_plan(formatted))
 
 
 def test_any_text_and_role_survive_the_round_trip(spark):

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yescast.operators.lookup import attach, broadcast_if_small
 from yescast.operators.ordering import first_per_group, with_rank
 from yescast.runtime import cut_lineage
 
@@ -66,11 +67,8 @@ def format_branches(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-
-    def least(*columns: str) -> DataFrame:
-        return keyed.groupBy("node").agg(F.min(F.struct(*columns)).alias("least")).select("node", "least.*")
-
-    links = cut_lineage(least("parent_id", "score"))
+    least_links = keyed.groupBy("node").agg(F.min(F.struct("parent_id", "score")).alias("least"))
+    links = cut_lineage(least_links.select("node", "least.*"))
     rooted, jumps = _climb(links)
     leaves = rooted.join(links.select(_parent().alias("node")).distinct(), "node", "left_anti")
     ids = "node.conv_id", "node.message_id AS leaf_id"
@@ -81,9 +79,15 @@ def format_branches(
     else:
         chosen = first_per_group(branches, ["conv_id"], order, n_branches)
 
-    contents = least("parent_id", "score", "role", "text").select("node", "role", "text")
-    members = _walk_up(chosen.withColumn("n_parts", F.ceil(F.col("depth") / turns_per_part)), jumps)
-    return _format(members.withColumn("part_no", F.expr(f"(depth - 1) DIV {turns_per_part}")).join(contents, "node"))
+    members = _walk_up(chosen.withColumn("n_turns", F.col("depth")), jumps)
+    tree = F.struct("node.conv_id").alias("tree")
+    large = broadcast_if_small(links.groupBy(tree).count().where(F.col("count") > turns_per_part).select("tree"))
+    contents = keyed.select("node", F.struct("parent_id", "score", "role", "text").alias("content"))
+
+    def sides(how: str) -> list[DataFrame]:
+        return [attach(side.select("*", tree), large, "tree", how).drop("tree") for side in (members, contents)]
+
+    return _format_small_trees(*sides("left_anti")).union(_format_large_trees(*sides("left_semi"), turns_per_part))
 
 
 def _parent() -> Column:
@@ -121,7 +125,22 @@ def _walk_up(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return members
 
 
+def _format_small_trees(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """A tree no larger than a part goes to one task, where texts meet their paths and are formatted: one shuffle."""
+    both = members.unionByName(contents.select("*", "node.conv_id"), allowMissingColumns=True).repartition("conv_id")
+    met = both.withColumn("content", F.min("content").over(Window.partitionBy("conv_id", "node")))
+    return _format(met.where("rank_no IS NOT NULL").selectExpr("*", "1L AS n_parts", "0L AS part_no"))
+
+
+def _format_large_trees(members: DataFrame, contents: DataFrame, turns_per_part: int) -> DataFrame:
+    """A larger tree is spread over tasks twice: by message to meet its paths, and by part to be formatted."""
+    met = members.join(contents.groupBy("node").agg(F.min("content").alias("content")), "node")
+    parts = f"ceil(n_turns / {turns_per_part}) AS n_parts", f"(depth - 1) DIV {turns_per_part} AS part_no"
+    return _format(met.selectExpr("*", *parts))
+
+
 def _format(members: DataFrame) -> DataFrame:
+    members = members.select("*", "content.role", "content.text")
     header, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), escape(F.col("text"))
     turns = members.withColumns({"turn": F.concat(header, body, F.lit(TURN_END)), "n_header": F.length(header)})
 
