@@ -75,6 +75,16 @@ def test_redaction_of_handwritten_sentences(spark, tagger):
     assert [row.text for row in sorted(redact(documents(spark, expected), tagger).collect())] == [*expected.values()]
 
 
+def test_numbers_that_run_together_and_so_fail_their_patterns_are_still_redacted(spark, tagger):
+    expected = {
+        "use 4111111111111111 5500005555555559 for it": "use [ACCOUNT] [ACCOUNT] for it",
+        "from 10.20.30.41 4111111111111111 was sent": "from [IP] [ACCOUNT] was sent",
+        "ring +1 (555) 555-0143 4111111111111111 now": "ring [LOCAL_PHONE] [ACCOUNT] now",
+        "BUY!! 4111111111111112!! NOW!!": "BUY!! [ACCOUNT]!! NOW!!",
+    }
+    assert [row.text for row in sorted(redact(documents(spark, expected), tagger).collect())] == [*expected.values()]
+
+
 def test_matches_equal_those_of_the_plain_patterns(spark, tagger):
     draw = random.Random(0)
     pieces = [*"a_@@..--+ é(", "0", "25", "256", "0255", "1.2.", "+1", "4111", "1111", "b@c.d", "0000 0000"]

@@ -57,9 +57,14 @@ PATTERNS = """
     <phone> [local_phone:(###) ###-####]
     [local_phone:(###) ###-####]
     [local_phone:###-###-####]
+    [local_phone:+# (###) ###-####] ###.##.###.#
+    [local_phone:+# (###) ###-####] [account:################]
     <Phone>: [local_phone:0### #######]
     <phone> [local_phone:###-####]
     [account:################]
+    [account:################] [account:################]
+    ###.##.###.# [account:################] ##.###.#.##
+    ^^^^^!! [account:################]!! ^^!!
     [account:#### #### #### ####]
     [account:####-####-####-####]
     <account> [account:##########]
