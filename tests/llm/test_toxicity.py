@@ -11,7 +11,7 @@ import pytest
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows, with_clutter
 from tests.support import assert_same_rows
 from yescast.llm import queries, transducers
-from yescast.llm.toxicity import COMMON_INSULTS, learn_insults, score_toxicity
+from yescast.llm.toxicity import COMMON_INSULTS, DensityCurve, learn_density, learn_insults, score_toxicity
 from yescast.runtime import small_table
 
 WORD_OF_SYMBOL = ["plain", "idiot", "hurt", "you", "will", "not", "said"]
@@ -73,6 +73,21 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_beside_them(spark
     assert [row.score >= queries.TOXIC_FROM for row in rows] == [True, True, False, False]
 
 
+def test_a_stem_that_harmless_words_share_counts_by_its_density(spark):
+    def with_stems(n_words: int, n_stems: int, seed: int) -> str:
+        return prose(n_words, seed) + "".join(f" grum{seed}x{no}." for no in range(n_stems))
+
+    texts = [with_stems(50 * (2 + no % 4), 2 + no % 4, no) for no in range(40)]
+    texts += [with_stems(600 + 20 * no, 1, no) for no in range(40, 60)] + [prose(100, no) for no in range(60, 400)]
+    docs, known = documents(spark, texts), labels(spark, [(no, int(no < 40)) for no in range(400)])
+    lexicon = learn_insults(docs, known)
+    unseen = [with_stems(80, 2, 501), with_stems(30_000, 12, 502), f"{prose(30_000, 503)} You idiot", *ODD_TEXTS]
+    rows = sorted(score_toxicity(documents(spark, unseen), lexicon, learn_density(docs, known, lexicon)).collect())
+    assert [row.doc_id for row in rows if row.score >= queries.TOXIC_FROM] == [0, 2]
+    assert learn_density(documents(spark, ODD_TEXTS), known, lexicon) == DensityCurve()
+    assert learn_density(documents(spark, []), labels(spark, []), lexicon) == DensityCurve()
+
+
 def test_repeated_rows_nulls_clashing_columns_and_empty_tables(spark):
     rows = [(1, "zork"), (1, "zork"), (2, "zork blarg"), (3, "blarg"), (4, None), (5, ""), (None, "zork")]
     docs = with_clutter(small_table(spark, rows, "doc_id bigint, text string"), "score", "toxic")

@@ -16,7 +16,7 @@ from yescast.llm.near_duplicates import Similarity, cluster_near_duplicates
 from yescast.llm.personal_data import PATTERNS, find_personal_data, train_tagger
 from yescast.llm.personal_examples import starter_examples
 from yescast.llm.quality import assess_quality
-from yescast.llm.toxicity import learn_insults, score_toxicity
+from yescast.llm.toxicity import learn_density, learn_insults, score_toxicity
 from yescast.llm.url_filter import UrlRule, judge_urls, page_outcomes
 
 URL_RULES = (
@@ -114,7 +114,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity and whether that is too high. The labels of a quarter are held out."""
     docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _fold(4) == 2
-    scored = score_toxicity(docs.select("doc_id", "text"), learn_insults(docs, labels.where(~held_out)))
+    known = labels.where(~held_out)
+    insults = learn_insults(docs, known)
+    scored = score_toxicity(docs.select("doc_id", "text"), insults, learn_density(docs, known, insults))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.size("clauses").alias("n_clauses"))
 

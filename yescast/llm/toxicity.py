@@ -3,12 +3,16 @@
 A lexicon turns words into the grammar's symbols. Its function words are given, and its insults are learned from
 labelled documents, in whatever language they are written. Weights are hazards: a text whose clauses weigh ``x``
 in all is toxic with probability ``1 - exp(-x)``, apart from a small background rate.
+
+A stem that harmless words share is doubtful: any long text meets it by chance. Its hits therefore count by how
+dense they are. All other hits count in full, however long the text around them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +56,9 @@ BACKGROUND = 0.01
 # An entry that ends in + is a stem of one of these lengths, and stands for all longer words that begin with it.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
+# A stem that weighs less than this is doubtful.
+SURE_WEIGHT = 1.0
+
 # An insult must be about 10,000 times likelier to mark toxic texts than to have met them by chance, and at least
 # twice be among the few strongest signs of such a text.
 MIN_EVIDENCE = 9.0
@@ -60,34 +67,70 @@ SIGNS_PER_TEXT = 3
 _WORD_BYTES = byte_class(rb"[A-Za-z0-9'\x80-\xff]")
 _CLAUSE_ENDS = byte_class(rb"[.!?;\n]")
 _COUNTING_SHARD_BYTES = 4 * 2**20
+_CLAUSES = "array<struct<start bigint, end bigint, weight double>>"
+_CURVE_PENALTY, _CURVE_STEPS = 0.05, 2000
+
+
+class DensityCurve(NamedTuple):
+    """The log-odds of toxicity, as a line in the logs of a text's doubtful hits and of its length."""
+
+    intercept: float = 0.0
+    per_weight: float = 1.0
+    per_length: float = 0.0
+
+    def hazard(self, weights: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, self.intercept + self.per_weight * np.log(weights) + self.per_length * _length(n_words))
 
 
-def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = COMMON_INSULTS) -> DataFrame:
+class _Hits(NamedTuple):
+    """A shard's words and the first word of each clause; and each hit's clause, text, weight and doubtfulness."""
+
+    words: Words
+    bounds: np.ndarray
+    clause_nos: np.ndarray
+    text_nos: np.ndarray
+    weights: np.ndarray
+    doubtful: np.ndarray
+
+    def per_text(self, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text_nos[chosen], self.weights[chosen], len(self.words.counts)).astype(float)
+
+
+def score_toxicity(
+    docs: DataFrame, insults: Mapping[str, float] = COMMON_INSULTS, density: DensityCurve = DensityCurve()
+) -> DataFrame:
     """Add to each row the ``score`` of its ``text``, from 0 to 1, and the matched ``clauses`` (start, end, weight).
 
     Clauses end at . ! ? ; and line feeds; their places are in characters. Nothing but the text enters a score.
     Null and empty texts have no clauses and the background score, and long texts are read whole. Every row gets
     its own result, repeated or not. Columns of the two names are replaced, and all others pass through.
     """
-    roles = {entry: (INSULT, weight) for entry, weight in insults.items()}
-    roles |= {word: (symbol, 1.0) for symbol, words in WORD_CLASSES.items() for word in words.split()}
+    match = _matcher(insults)
+
+    def outputs(clauses: Column) -> dict[str, Column]:
+        total = F.aggregate(clauses["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return {"score": 1 - (1 - BACKGROUND) * F.exp(-total), "clauses": clauses}
+
+    clauses = per_text(lambda texts: _matched_clauses(match(texts), density), _CLAUSES)
+    return with_outputs(docs, clauses, outputs)
+
+
+def _matcher(insults: Mapping[str, float]) -> Callable[[pa.Array], _Hits]:
+    roles = {entry: (INSULT, weight, entry.endswith("+") and weight < SURE_WEIGHT) for entry, weight in insults.items()}
+    roles |= {word: (symbol, 1.0, False) for symbol, words in WORD_CLASSES.items() for word in words.split()}
     entries = pa.array(roles.keys(), pa.large_string())
-    symbols, weights = map(np.array, zip(*roles.values(), (OTHER, 0.0), strict=True))
+    tables = list(map(np.array, zip(*roles.values(), (OTHER, 0.0, False), strict=True)))
 
-    def match_shard(texts: pa.Array) -> pa.Array:
+    def match(texts: pa.Array) -> _Hits:
         words = _words(texts)
         vocabulary, word_nos = words.numbered()
         closest = reduce(lambda nos, closer: np.where(closer >= 0, closer, nos), _entries_of(vocabulary, entries))
-        return _matched_clauses(words, symbols[closest][word_nos], weights[closest][word_nos])
-
-    def outputs(clauses: Column) -> dict[str, Column]:
-        total = F.aggregate(clauses["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return {"score": 1 - (1 - BACKGROUND) * F.exp(-total), "clauses": clauses}
+        return _run_grammar(words, *(table[closest][word_nos] for table in tables))
 
-    return with_outputs(docs, per_text(match_shard, "array<struct<start bigint, end bigint, weight double>>"), outputs)
+    return match
 
 
-def _matched_clauses(words: Words, symbols: np.ndarray, weights: np.ndarray) -> pa.Array:
+def _run_grammar(words: Words, symbols: np.ndarray, weights: np.ndarray, doubtful: np.ndarray) -> _Hits:
     """Run the grammar over the clauses that could match, which are those with an insult or a violent verb."""
     clause_ends = np.flatnonzero(np.frombuffer(words.data.translate(_CLAUSE_ENDS), bool))
     bounds = np.append(0, np.searchsorted(words.starts, clause_ends))
@@ -97,16 +140,72 @@ def _matched_clauses(words: Words, symbols: np.ndarray, weights: np.ndarray) ->
     places = np.arange(len(symbols))
     gaps = places - np.maximum.accumulate(places * (symbols != OTHER))
     read = np.flatnonzero(could_match[clause_of] & (gaps <= MAX_GAP))
-    hits = GRAMMAR.hit_weights(symbols[read], lockstep(np.arange(len(read)) + clause_of[read])) * weights[read]
+    found = GRAMMAR.hit_weights(symbols[read], lockstep(np.arange(len(read)) + clause_of[read])) * weights[read]
+    hit = read[found > 0]
+    text_nos = np.searchsorted(words.bounds, hit, "right") - 1
+    return _Hits(words, bounds, clause_of[hit], text_nos, found[found > 0], doubtful[hit])
 
-    totals = np.bincount(clause_of[read], hits).astype(float)
+
+def _matched_clauses(hits: _Hits, density: DensityCurve) -> pa.Array:
+    """Each text's clauses with hits. Its doubtful hits share the hazard that the curve gives them together."""
+    words, weights, own = hits.words, hits.weights.copy(), hits.text_nos[hits.doubtful]
+    together = hits.per_text(hits.doubtful)[own]
+    weights[hits.doubtful] *= density.hazard(together, words.counts[own]) / together
+
+    totals = np.bincount(hits.clause_nos, weights).astype(float)
     matched = np.flatnonzero(totals)
-    first, last = bounds[matched], bounds[matched + 1] - 1
+    first, last = hits.bounds[matched], hits.bounds[matched + 1] - 1
     text_nos = np.searchsorted(words.bounds, first, "right") - 1
     start, end = words.code_points(np.stack([words.starts[first], words.ends[last]]), text_nos)
     return lists_by_text(struct_of(start=start, end=end, weight=totals[matched]), text_nos, len(words.counts))
 
 
+def _length(n_words: np.ndarray) -> np.ndarray:
+    """Length on a log scale that is 0 for a page of text, and on which a few words are no more than a paragraph."""
+    return np.log((n_words + 50) / 300)
+
+
+def learn_density(
+    docs: DataFrame, labels: DataFrame, insults: Mapping[str, float], *, max_labelled: int = MAX_LABELLED
+) -> DensityCurve:
+    """Fit the curve to the texts, among those that ``learn_insults`` samples, whose hits are all doubtful.
+
+    Spark counts them on a coarse grid of weight and length. Without such texts the curve is the default, under
+    which length does not matter.
+    """
+    match = _matcher(insults)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        hits = match(texts)
+        doubtful, sure = hits.per_text(hits.doubtful), hits.per_text(~hits.doubtful)
+        return struct_of(doubtful=doubtful, sure=sure, length=_length(hits.words.counts))
+
+    measures = per_text(measure, "doubtful double, sure double, length double").alias("hits")
+    measured = _with_labels(docs, _label_sample(labels, max_labelled)).select("toxic", measures)
+    undecided = measured.where("hits.doubtful > 0 AND hits.sure = 0")
+    cells = undecided.groupBy(F.round(F.log("hits.doubtful"), 1), F.round("hits.length", 1))
+    counted = sorted(cells.agg(F.count("*"), F.sum("toxic")).collect())
+    log_weights, lengths, n_texts, n_toxic = np.array(counted, float).reshape(-1, 4).T
+
+    # Steps under a bound on the curvature (Boehning and Lindsay, 1988) never overshoot, even on separable texts.
+    terms, default = np.stack([np.ones_like(lengths), log_weights, lengths]), np.array(DensityCurve())
+    step, line = np.linalg.inv(terms * n_texts @ terms.T / 4 + _CURVE_PENALTY * np.eye(3)), default
+    for _ in range(_CURVE_STEPS):
+        expected = n_texts * (1 + np.tanh(line @ terms / 2)) / 2
+        line = line + step @ (terms @ (n_toxic - expected) - _CURVE_PENALTY * (line - default))
+    return DensityCurve(*line.tolist())
+
+
+def _label_sample(labels: DataFrame, max_labelled: int) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count())))
+    return cut_lineage(known.where(lot < 2 * max_labelled).orderBy(lot, "doc_id").limit(max_labelled))
+
+
+def _with_labels(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
+
+
 def learn_insults(
     docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED, max_entries: int = MAX_ENTRIES
 ) -> dict[str, float]:
@@ -116,13 +215,11 @@ def learn_insults(
     ``max_entries`` words and stems that are most clearly confined to toxic documents are candidates. Null ids and
     labels are ignored, an id with both labels is toxic, and without labels only the common insults are known.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count())))
-    sample = cut_lineage(known.where(lot < 2 * max_labelled).orderBy(lot, "doc_id").limit(max_labelled))
+    sample = _label_sample(labels, max_labelled)
     n_labelled, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < n_toxic < n_labelled:
         return dict(COMMON_INSULTS)
-    labelled = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    labelled = _with_labels(docs, sample)
 
     candidates = _confined_entries(labelled, (1 + n_toxic / n_labelled) / 2).limit(max_entries).toArrow()
     entries = candidates["entry"].combine_chunks().cast(pa.large_string())
@@ -137,7 +234,31 @@ def learn_insults(
     signs = labelled.where("toxic = 1").select(signs).distinct().toArrow()[0].combine_chunks()
     weights = _insult_weights(signs, candidates["n_clean"].to_numpy(), n_toxic / n_labelled)
     learned = {entry: weight for entry, weight in zip(entries.to_pylist(), weights.tolist(), strict=True) if weight}
-    return COMMON_INSULTS | learned
+    counts = {row["entry"]: (row["n_toxic"], row["n_clean"]) for row in candidates.filter(weights > 0).to_pylist()}
+    return COMMON_INSULTS | {entry: learned[entry] for entry in _telling_entries(counts)}
+
+
+def _telling_entries(counts: Mapping[str, tuple[int, int]]) -> list[str]:
+    """Thin out nested entries, given how often each occurs in toxic and in clean texts.
+
+    Some of a stem's many words look purer than it by luck, so one stays only on clear evidence. The stem is then
+    judged by the words that are left to it.
+    """
+    left = {}
+    for entry in sorted(counts, key=lambda entry: (len(entry.rstrip("+")), entry)):
+        stems = (f"{entry[:n]}+" for n in reversed(STEM_LENGTHS) if n < len(entry.rstrip("+")))
+        if stem := next((stem for stem in stems if stem in left), None):
+            if _evidence(*counts[entry], counts[stem][0] / (sum(counts[stem]) + 1)) < MIN_EVIDENCE:
+                continue
+            left[stem] -= counts[entry]
+        left[entry] = np.array(counts[entry])
+    return [entry for entry, (n_toxic, n_clean) in left.items() if n_toxic > n_clean]
+
+
+def _evidence(n_toxic: np.ndarray | int, n_clean: np.ndarray | int, toxic_share: float) -> np.ndarray:
+    """The log of how much likelier these counts are under a share of their own than under the given one."""
+    purity = (n_toxic + toxic_share) / (n_toxic + n_clean + 1)
+    return n_toxic * np.log(purity / toxic_share) + n_clean * np.log((1 - purity) / (1 - toxic_share))
 
 
 def _confined_entries(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
@@ -169,7 +290,7 @@ def _insult_weights(signs: pa.ListArray, n_clean: np.ndarray, toxic_share: float
     text_nos, entry_nos = np.stack([text_nos, matches])[:, opens_run(text_nos, matches)]
     n_toxic, n_matches = (np.bincount(some, minlength=len(n_clean)) for some in (entry_nos, matches))
     precision, purity = ((n + toxic_share) / (n + n_clean + 1) for n in (n_toxic, n_matches))
-    evidence = n_matches * np.log(purity / toxic_share) + n_clean * np.log((1 - purity) / (1 - toxic_share))
+    evidence = _evidence(n_matches, n_clean, toxic_share)
 
     _, places = unroll(np.bincount(text_nos))
     strongest = entry_nos[np.lexsort((-evidence[entry_nos], text_nos))][places < SIGNS_PER_TEXT]
