@@ -80,7 +80,16 @@ def test_scores_match_the_formulas_however_the_model_is_divided(spark, monkeypat
 def test_words_beyond_the_table_of_frequent_ones_still_count(spark):
     docs = documents(spark, TEXTS)
     whole, bare = (fit_and_score(docs, F.expr(EVEN), max_frequent_words=n) for n in (10**6, 3))
-    assert_same_rows(bare.drop("score"), whole.drop("score").collect())
+    assert_same_rows(bare, whole.collect())
+
+
+def test_scores_match_the_formulas_without_a_table_of_frequent_words(spark):
+    texts = [*TEXTS, *(prose(40, seed % 30) for seed in range(100))]
+    rows = fit_and_score(documents(spark, texts), F.expr(EVEN), shard_tokens=1000, max_frequent_words=0).collect()
+    model = PlainModel(texts[::2])
+    assert len(rows) == len(texts)
+    for row in rows:
+        model.check(row, texts[row.doc_id])
 
 
 @pytest.mark.parametrize("is_mounted", [True, False])

@@ -34,6 +34,7 @@ from yescast.sources.files import SharedPath
 SHARD_TOKENS = 700_000
 BLOCK_BYTES = 4 * 2**20
 
+# So many words' counts are broadcast. The others reach the shards by a join, so this changes no score.
 MAX_FREQUENT_WORDS = 2**20
 
 # An n-gram is heavy if it fills a quarter of a shard. A sample shows such an n-gram this often on average.
@@ -88,15 +89,20 @@ def fit_and_score(
         raise FileExistsError(folder.uri)
     folder.make_folder()
     uri, mounted, keep = folder.uri, folder.mounted(), model_folder is not None
-    overview = _overview_of(corpus, *_division(corpus, shard_tokens), block_bytes, max_frequent_words)
+    overview, word_counts = _overview_of(corpus, *_division(corpus, shard_tokens), block_bytes, max_frequent_words)
 
     def build_and_answer(requests: DataFrame, shared: Callable[[], Overview], reply: Callable) -> DataFrame:
-        def in_shard(parcels: pa.Table) -> pa.Table:
+        def in_shard(parcels: pa.Table, rare: pa.Table) -> pa.Table:
             tokens, shard = _open_requests(parcels, shared()), parcels["address"][0].as_py()
-            mapped = _store_trie(build_shard(tokens.grams[:, tokens.training], shared()), uri, mounted, shard, keep)
+            words, counts = rare["key"].to_numpy().view(np.uint64), rare["n"].to_numpy()
+            encoded = build_shard(tokens.grams[:, tokens.training], shared(), words, counts)
+            mapped = _store_trie(encoded, uri, mounted, shard, keep)
             return pa.table(reply(_costs(tokens, NgramTrie(mapped), shared())))
 
-        return requests.groupBy("address").applyInArrow(in_shard, PARCELS)
+        contexts = _rare_contexts(corpus, word_counts, shared, block_bytes)
+        if len(overview.words) == overview.n_distinct:
+            contexts = contexts.limit(0)
+        return requests.groupBy("address").cogroup(contexts.groupBy("shard")).applyInArrow(in_shard, PARCELS)
 
     scores = _score(corpus, overview, overview.n_shards, block_bytes, build_and_answer)
     if not keep:
@@ -185,7 +191,10 @@ def _division(corpus: DataFrame, shard_tokens: int) -> tuple[int, int]:
     return n_estimated, max(n_cores(corpus.sparkSession), math.ceil(n_estimated / shard_tokens))
 
 
-def _overview_of(corpus: DataFrame, n_estimated: int, n_shards: int, block_bytes: int, max_words: int) -> Overview:
+def _overview_of(
+    corpus: DataFrame, n_estimated: int, n_shards: int, block_bytes: int, max_words: int
+) -> tuple[Overview, DataFrame]:
+    """The overview, and the counts of all training words (key, n)."""
     heavy, depths = _heavy_grams(corpus, n_estimated, n_shards, block_bytes)
     heavy_keys = np.choose(depths - 1, ending_keys(heavy))
 
@@ -203,20 +212,38 @@ def _overview_of(corpus: DataFrame, n_estimated: int, n_shards: int, block_bytes
     classes = sorted(words.groupBy("n_digits").agg(F.count("*"), F.sum("n")).collect(), reverse=True)
     n_digits, n_words, n_tokens = np.array(classes, np.int64).reshape(-1, 3).T
     fitting = n_digits[np.cumsum(n_words) <= max_words].tolist()
-    frequent = words.where(F.col("n_digits").isin(fitting)).select("key", "n").toArrow().sort_by([("n", "descending")])
+    frequent = words.where(F.col("n_digits").isin(fitting)).select("key", "n")
 
-    wanted = corpus.sparkSession.createDataFrame(pa.table({"key": heavy_keys.view(np.int64)}))
-    heavy_counts = dict(counted.join(F.broadcast(wanted), "key").select("key", "n").collect())
-    return Overview(
+    def counts_of(keys: np.ndarray, among: DataFrame) -> DataFrame:
+        wanted = corpus.sparkSession.createDataFrame(pa.table({"key": np.unique(keys).view(np.int64)}))
+        return among.join(F.broadcast(wanted), "key").select("key", "n")
+
+    in_heavy = counts_of(heavy, words.where(~F.col("n_digits").isin(fitting)))
+    listed = frequent.union(in_heavy).toArrow().sort_by([("n", "descending")])
+    heavy_counts = dict(counts_of(heavy_keys, counted).collect())
+    overview = Overview(
         n_shards,
         int(n_tokens.sum()),
         int(n_words.sum()),
-        frequent["key"].to_numpy().view(np.uint64),
-        frequent["n"].to_numpy(),
+        listed["key"].to_numpy().view(np.uint64),
+        listed["n"].to_numpy(),
         heavy,
         depths,
         np.array([heavy_counts.get(key, 0) for key in heavy_keys.view(np.int64).tolist()], np.int64),
     )
+    return overview, words.select("key", "n")
+
+
+def _rare_contexts(corpus: DataFrame, counts: DataFrame, shared: Callable[[], Overview], block_bytes: int) -> DataFrame:
+    """For each shard, the counts of its context words that the overview lacks. A count of 1 goes without saying."""
+
+    def needed(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray) -> dict:
+        depths, tokens = np.divmod(np.flatnonzero(shared().ranks(grams[1:].ravel()) < 0), len(doc_ids))
+        shards = shared().route(grams[:, tokens], doc_ids[tokens])
+        return {"shard": shards.astype(np.int64), "key": grams[1 + depths, tokens].view(np.int64)}
+
+    wanted = _by_block(corpus.where("training"), needed, "shard bigint, key bigint", block_bytes)
+    return wanted.join(counts.where("n > 1"), "key")
 
 
 def _heavy_grams(corpus: DataFrame, n_tokens: int, n_shards: int, block_bytes: int) -> tuple[np.ndarray, np.ndarray]:

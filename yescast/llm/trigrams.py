@@ -54,8 +54,8 @@ def ending_keys(grams: np.ndarray) -> list[np.ndarray]:
 class Overview:
     """What all shards know of the corpus. Its size is bounded, whatever the corpus's.
 
-    ``words`` are the most frequent ones, with their ``counts``. ``heavy`` are the n-grams that would overload a
-    shard, as columns like those of ``trigrams_of`` with their ``heavy_depths`` and ``heavy_counts``.
+    ``heavy`` are the n-grams that would overload a shard, as columns like those of ``trigrams_of`` with their
+    ``heavy_depths`` and ``heavy_counts``. ``words`` are theirs and the most frequent ones, with their ``counts``.
     """
 
     n_shards: int
@@ -92,14 +92,18 @@ class Overview:
         return pd.Index(np.choose(self.heavy_depths - 1, ending_keys(self.heavy)))
 
 
-def build_shard(grams: np.ndarray, overview: Overview) -> pa.Buffer:
-    """The trie of the training tokens that were routed to one shard, and of all heavy n-grams."""
+def build_shard(grams: np.ndarray, overview: Overview, rare_words: np.ndarray, rare_counts: np.ndarray) -> pa.Buffer:
+    """The trie of the training tokens that were routed to one shard, and of all heavy n-grams.
+
+    ``rare_words`` are the words in these tokens' contexts that the overview lacks and that occur more than once.
+    """
     vocabulary, (_, word_counts), (pairs, pair_counts), (triples, triple_counts) = _count_levels(grams, overview)
     w, v = np.divmod(pairs, len(vocabulary))
     pair, u = np.divmod(triples, len(vocabulary))
 
-    # Prior weights use the overview's counts alone, so that all shards agree on them.
-    known = np.append(overview.counts, 0)[overview.ranks(vocabulary)]
+    # Prior weights use each word's count in the whole corpus, which a shard can take itself only for last words.
+    known = np.maximum(word_counts, np.append(overview.counts, 1)[overview.ranks(vocabulary)])
+    known[np.searchsorted(vocabulary, rare_words)] = rare_counts
     pair_weights = 1 / prior_weight(known)
 
     def triple_weights(older: np.ndarray, newer: np.ndarray) -> np.ndarray:
