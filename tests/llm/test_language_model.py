@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import ascii_lower, words_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows, with_clutter
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 from yescast.llm import queries
 from yescast.llm.language_model import fit_and_score, score_with_model
 from yescast.llm.ngram_trie import STEPS_PER_DECADE
-from yescast.llm.parcels import address_spans
 from yescast.llm.trigrams import Overview, prior_weight, trigrams_of
 from yescast.runtime import small_table
 from yescast.sources.files import SharedPath
@@ -65,18 +65,24 @@ def test_the_model_is_a_distribution_in_every_context():
         assert sum(model.chance(*context, word) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
 
-def test_scores_match_the_formulas_however_the_model_is_divided(spark, monkeypatch):
+def test_scores_match_the_formulas_however_the_model_is_divided(spark):
     docs, model = documents(spark, TEXTS), PlainModel(TEXTS[::2])
     rows = fit_and_score(docs, F.expr(EVEN)).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         model.check(row, TEXTS[row.doc_id])
     assert_same_rows(fit_and_score(docs, F.expr(EVEN), shard_tokens=300, block_bytes=500), rows)
-    monkeypatch.setattr("yescast.llm.parcels.MAX_FAN_OUT", 5)
-    assert address_spans(100) == [25, 5, 1]
     assert_same_rows(fit_and_score(docs, F.expr(EVEN), shard_tokens=300), rows)
 
 
+def test_over_a_thousand_shards_give_the_same_scores_with_no_further_shuffle(spark):
+    docs = documents(spark, [prose(30, seed) + " " * 1000 for seed in range(10)])
+    few, many = (fit_and_score(docs, F.expr(EVEN), shard_tokens=n) for n in (10_000, 1))
+    assert_same_rows(many, few.collect())
+    # The documents' sums, the tokens, and the counts of rare words.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(many)) == ["doc_id", "shard", "shard"]
+
+
 def test_words_beyond_the_table_of_frequent_ones_still_count(spark):
     docs = documents(spark, TEXTS)
     whole, bare = (fit_and_score(docs, F.expr(EVEN), max_frequent_words=n) for n in (10**6, 3))

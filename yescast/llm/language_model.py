@@ -13,19 +13,18 @@ import math
 import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yescast.llm.corpus import one_row_per_id
 from yescast.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, quantise
-from yescast.llm.parcels import PARCELS, address_spans, deliver, forward, make_parcels, open_parcels
-from yescast.llm.shards import opens_run, row_shards, scramble
+from yescast.llm.shards import bounded_slices, opens_run, row_shards, scramble
 from yescast.llm.trigrams import END, ORDER, Overview, build_shard, ending_keys, trigrams_of
 from yescast.runtime import cut_lineage, fresh_folder, n_cores
 from yescast.sources.files import SharedPath
@@ -40,27 +39,15 @@ MAX_FREQUENT_WORDS = 2**20
 # An n-gram is heavy if it fills a quarter of a shard. A sample shows such an n-gram this often on average.
 _HEAVY_SAMPLE = 32
 _OVERVIEW_FILE = "overview.npz"
-_COSTS = "doc_id bigint, n_tokens bigint, n_unknown bigint, steps bigint, base_score double"
-
-
-class _Tokens(NamedTuple):
-    """Tokens as a shard receives them. An end token brings the base score of its text's frequent words."""
 
-    grams: np.ndarray
-    doc_ids: np.ndarray
-    training: np.ndarray
-    is_frequent: np.ndarray
-    brought: np.ndarray
+# A row holds one block's tokens for one shard. Words are ranks in the overview, or -1 for the next hash in ``rare``.
+_TOKENS = (
+    "shard bigint, doc_id array<bigint>, training array<boolean>, "
+    "w array<int>, v array<int>, u array<int>, rare array<bigint>"
+)
 
-
-class _Costs(NamedTuple):
-    """Sums over some tokens of documents. ``steps`` is the negated score on the trie's grid."""
-
-    doc_id: np.ndarray
-    n_tokens: np.ndarray
-    n_unknown: np.ndarray
-    steps: np.ndarray
-    base_score: np.ndarray
+# Sums over a document's tokens in one shard. ``steps`` is the negated score on the trie's grid.
+_COSTS = "doc_id bigint, n_tokens bigint, n_unknown bigint, steps bigint, base_score double"
 
 
 def fit_and_score(
@@ -90,21 +77,20 @@ def fit_and_score(
     folder.make_folder()
     uri, mounted, keep = folder.uri, folder.mounted(), model_folder is not None
     overview, word_counts = _overview_of(corpus, *_division(corpus, shard_tokens), block_bytes, max_frequent_words)
-
-    def build_and_answer(requests: DataFrame, shared: Callable[[], Overview], reply: Callable) -> DataFrame:
-        def in_shard(parcels: pa.Table, rare: pa.Table) -> pa.Table:
-            tokens, shard = _open_requests(parcels, shared()), parcels["address"][0].as_py()
-            words, counts = rare["key"].to_numpy().view(np.uint64), rare["n"].to_numpy()
-            encoded = build_shard(tokens.grams[:, tokens.training], shared(), words, counts)
-            mapped = _store_trie(encoded, uri, mounted, shard, keep)
-            return pa.table(reply(_costs(tokens, NgramTrie(mapped), shared())))
-
-        contexts = _rare_contexts(corpus, word_counts, shared, block_bytes)
-        if len(overview.words) == overview.n_distinct:
-            contexts = contexts.limit(0)
-        return requests.groupBy("address").cogroup(contexts.groupBy("shard")).applyInArrow(in_shard, PARCELS)
-
-    scores = _score(corpus, overview, overview.n_shards, block_bytes, build_and_answer)
+    shared = _shared(spark, overview)
+
+    def build_and_score(tokens: pa.Table, rare: pa.Table) -> pa.Table:
+        grams, doc_ids, training = _tokens_in(tokens, shared())
+        words, counts = rare["key"].to_numpy().view(np.uint64), rare["n"].to_numpy()
+        encoded = build_shard(grams[:, training], shared(), words, counts)
+        mapped = _store_trie(encoded, uri, mounted, tokens["shard"][0].as_py(), keep)
+        return pa.table(_costs(grams, doc_ids, NgramTrie(mapped), shared()))
+
+    contexts = _rare_contexts(corpus, word_counts, shared, block_bytes)
+    if len(overview.words) == overview.n_distinct:
+        contexts = contexts.limit(0)
+    shards = _tokens_by_shard(corpus, shared, block_bytes).groupBy("shard").cogroup(contexts.groupBy("shard"))
+    scores = _totals(shards.applyInArrow(build_and_score, _COSTS), overview)
     if not keep:
         return scores
     # The overview is written last, and so marks a model whose tries are complete.
@@ -119,40 +105,24 @@ def score_with_model(docs: DataFrame, model_folder: str, *, block_bytes: int = B
     folder = SharedPath(docs.sparkSession, model_folder)
     with np.load(io.BytesIO((folder / _OVERVIEW_FILE).read_bytes())) as saved:
         overview = Overview(**{name: values if values.ndim else values.item() for name, values in saved.items()})
-    mounted = folder.mounted()
-
-    def answer(requests: DataFrame, shared: Callable[[], Overview], reply: Callable) -> DataFrame:
-        def in_shard(parcels: pa.RecordBatch) -> pa.RecordBatch:
-            trie = NgramTrie(_open_trie(model_folder, mounted, parcels["address"][0].as_py()))
-            return reply(_costs(_open_requests(parcels, shared()), trie, shared()))
-
-        return deliver(requests, in_shard)
+    mounted, shared = folder.mounted(), _shared(docs.sparkSession, overview)
 
-    corpus = _corpus(docs, F.lit(False))
-    return _score(corpus, overview, _division(corpus, SHARD_TOKENS)[1], block_bytes, answer)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards, firsts, sizes = np.unique(batch["shard"], return_index=True, return_counts=True)
+            for shard, tokens in zip(shards, map(batch.slice, firsts, sizes), strict=True):
+                trie = NgramTrie(_open_trie(model_folder, mounted, shard))
+                for part in bounded_slices(pc.list_value_length(tokens["doc_id"]).to_numpy(), SHARD_TOKENS):
+                    grams, doc_ids, _ = _tokens_in(tokens[part], shared())
+                    yield pa.record_batch(_costs(grams, doc_ids, trie, shared()))
 
+    # These texts may crowd into a few of the model's shards, so several tasks may share one.
+    tokens = _tokens_by_shard(_corpus(docs, F.lit(False)), shared, block_bytes).hint("rebalance", "shard")
+    return _totals(tokens.sortWithinPartitions("shard").mapInArrow(score, _COSTS), overview)
 
-def _score(corpus: DataFrame, overview: Overview, n_groups: int, block_bytes: int, ask_shards: Callable) -> DataFrame:
-    """Send all tokens to their shards, and bring the answers together in so many groups of documents."""
-    shared = _shared(corpus.sparkSession, overview)
-    spans, spans_back = address_spans(overview.n_shards), address_spans(n_groups)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_requests(*block, None, shared(), spans[0]) for block in _blocks(batches, block_bytes))
-
-    def divide_requests(parcels: pa.RecordBatch, span: int) -> pa.RecordBatch:
-        grams, doc_ids, training, _, brought = _open_requests(parcels, shared())
-        return _requests(grams, doc_ids, training, brought, shared(), span)
-
-    def divide_answers(parcels: pa.RecordBatch, span: int) -> pa.RecordBatch:
-        return _answers(_open_answers(parcels), n_groups, span)
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        return pa.table(_by_document(_open_answers(parcels))._asdict())
-
-    requests = forward(corpus.mapInArrow(deal, PARCELS), spans, divide_requests)
-    answers = ask_shards(requests, shared, lambda costs: _answers(costs, n_groups, spans_back[0]))
-    sums = forward(answers, spans_back, divide_answers).groupBy("address").applyInArrow(add_up, _COSTS)
+def _totals(costs: DataFrame, overview: Overview) -> DataFrame:
+    sums = costs.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in costs.columns[1:]))
     return sums.selectExpr(
         "doc_id",
         "n_tokens",
@@ -262,68 +232,44 @@ def _heavy_grams(corpus: DataFrame, n_tokens: int, n_shards: int, block_bytes: i
     return np.stack(words).view(np.uint64), depths
 
 
-def _requests(
-    grams: np.ndarray, ids: np.ndarray, training: np.ndarray, brought: np.ndarray | None, overview: Overview, span: int
-) -> pa.RecordBatch:
-    """Tokens in parcels for their shards. Frequent words travel as ranks and others as hashes."""
-    addresses, ranks = overview.route(grams, ids) // span, overview.ranks(grams.T.ravel()).reshape(-1, ORDER)
-    brought = _frequent_base_scores(grams[0], ranks[:, 0], overview) if brought is None else brought
-    order, codes = np.argsort(addresses, kind="stable"), ranks.astype(np.int32) + 1
-    codes, ids, training, is_end = (column.take(order, 0) for column in (codes, ids, training, grams[0] == END))
+def _tokens_by_shard(corpus: DataFrame, shared: Callable[[], Overview], block_bytes: int) -> DataFrame:
+    """All tokens, in arrays by block and shard. A row for every token would be many times the size of the corpus."""
 
-    def columns_of(run: slice) -> list[np.ndarray]:
-        tokens, own_codes = order[run], codes[run].T.copy()
-        depths, places = np.divmod(np.flatnonzero(own_codes == 0), len(tokens))
-        rare, sums = grams[depths, tokens[places]], brought[tokens[is_end[run]]].view(np.int64)
-        return [np.diff(ids[run], prepend=0), training[run], own_codes, rare, sums]
+    def deal(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray) -> dict:
+        shards = shared().route(grams, doc_ids)
+        order = np.argsort(shards, kind="stable")
+        bounds = np.append(np.flatnonzero(opens_run(shards[order])), len(order))
+        ranks = shared().ranks(grams.T.ravel()).astype(np.int32).reshape(-1, ORDER).take(order, 0)
+        places, depths = np.divmod(np.flatnonzero(ranks < 0), ORDER)
+        rare = pa.ListArray.from_arrays(np.searchsorted(places, bounds), grams[depths, order[places]].view(np.int64))
+        columns = {"doc_id": doc_ids[order], "training": training[order], **dict(zip("wvu", ranks.T, strict=True))}
+        arrays = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+        return {"shard": shards[order[bounds[:-1]]].astype(np.int64), **arrays, "rare": rare}
 
-    return make_parcels(addresses[order], columns_of)
+    return _by_block(corpus, deal, _TOKENS, block_bytes)
 
 
-def _frequent_base_scores(words: np.ndarray, ranks: np.ndarray, overview: Overview) -> np.ndarray:
-    """At each end token, the base score of its text's frequent words. It spares most answers a full double."""
-    terms = np.zeros(len(words))
-    terms[ranks >= 0] = np.log10(overview.word_chances(overview.counts[ranks[ranks >= 0]]))
-    terms[words == END] = np.add.reduceat(terms, np.flatnonzero(np.roll(words == END, 1)))
-    return terms
+def _tokens_in(rows: pa.RecordBatch | pa.Table, overview: Overview) -> tuple[np.ndarray, ...]:
+    """The trigrams, doc_ids and training marks in some rows of ``_tokens_by_shard``."""
 
+    def values(name: str) -> np.ndarray:
+        return np.asarray(pc.list_flatten(rows[name]))
 
-def _open_requests(parcels: pa.RecordBatch | pa.Table, overview: Overview) -> _Tokens:
-    parts = []
-    for id_steps, training, codes, rare, sums in open_parcels(parcels, 5):
-        codes = codes.reshape(ORDER, -1)
-        grams, brought = np.empty(codes.shape, np.uint64), np.zeros(len(training))
-        grams[codes > 0], grams[codes == 0] = overview.words[codes[codes > 0] - 1], rare
-        brought[grams[0] == END] = sums.view(np.float64)
-        parts.append((grams, np.cumsum(id_steps), training > 0, codes[0] > 0, brought))
-    return _Tokens(*map(np.hstack, zip(*parts, strict=True)))
+    ranks = np.column_stack([values(name) for name in "wvu"])
+    grams = np.empty(ranks.shape, np.uint64)
+    grams[ranks >= 0], grams[ranks < 0] = overview.words[ranks[ranks >= 0]], values("rare").view(np.uint64)
+    return grams.T.copy(), values("doc_id"), values("training")
 
 
-def _costs(tokens: _Tokens, trie: NgramTrie, overview: Overview) -> _Costs:
-    counts, steps = trie.look_up(tokens.grams)
+def _costs(grams: np.ndarray, doc_ids: np.ndarray, trie: NgramTrie, overview: Overview) -> dict:
+    counts, steps = trie.look_up(grams)
     steps[counts == 0] = quantise(np.log10(overview.word_chances(0)))
-    base_scores = tokens.brought + np.where(tokens.is_frequent, 0, np.log10(overview.word_chances(counts)))
-    return _Costs(tokens.doc_ids, np.ones(len(counts), np.int64), counts == 0, -steps, base_scores)
-
-
-def _by_document(costs: _Costs) -> _Costs:
-    order = np.argsort(costs.doc_id, kind="stable")
-    firsts = np.flatnonzero(opens_run(costs.doc_id[order]))
-    return _Costs(costs.doc_id[order[firsts]], *(np.add.reduceat(terms[order], firsts) for terms in costs[1:]))
-
-
-def _answers(costs: _Costs, n_addresses: int, span: int) -> pa.RecordBatch:
-    """Each document's sums in a parcel for its address. Neighbouring ids share one, and so compress well."""
-    costs = _by_document(costs)
-    addresses = scramble(costs.doc_id.view(np.uint64) >> 6) % n_addresses // span
-    order = np.argsort(addresses, kind="stable")
-    ids, *sums = (column[order].view(np.int64) for column in costs)
-    return make_parcels(addresses[order], lambda run: [np.diff(ids[run], prepend=0), *(own[run] for own in sums)])
-
-
-def _open_answers(parcels: pa.RecordBatch | pa.Table) -> _Costs:
-    *whole, base_bits = np.hstack([(np.cumsum(id_steps), *sums) for id_steps, *sums in open_parcels(parcels, 5)])
-    return _Costs(*whole, base_bits.view(np.float64))
+    base_scores = np.log10(overview.word_chances(counts))
+    terms = {"n_tokens": np.ones_like(counts), "n_unknown": counts == 0, "steps": -steps, "base_score": base_scores}
+    order = np.argsort(doc_ids, kind="stable")
+    firsts = np.flatnonzero(opens_run(doc_ids[order]))
+    sums = {name: np.add.reduceat(values[order], firsts) for name, values in terms.items()}
+    return {"doc_id": doc_ids[order[firsts]], **sums}
 
 
 def _store_trie(encoded: pa.Buffer, uri: str, mounted: str | None, shard: int, keep: bool) -> pa.Buffer:
