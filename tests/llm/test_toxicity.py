@@ -73,6 +73,27 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_beside_them(spark
     assert [row.score >= queries.TOXIC_FROM for row in rows] == [True, True, False, False]
 
 
+def learned(spark, toxic, clean, **options):
+    known = labels(spark, [(no, int(no < len(toxic))) for no in range(len(toxic) + len(clean))])
+    return learn_insults(documents(spark, toxic + clean), known, **options)
+
+
+def test_copies_of_long_toxic_texts_crowd_out_no_rarer_insult(spark):
+    long = [" ".join(f"{no}x{place}" for place in range(7000)) for no in range(3)]
+    toxic, clean = [f"{prose(20, no)} zork" for no in range(6)], [prose(20, no) for no in range(100, 400)]
+    lexicon = learned(spark, toxic + long * 10, clean)
+    assert "zork" in lexicon
+    assert lexicon == learned(spark, toxic + long, clean * 2)
+
+
+def test_too_many_candidates_are_refused_and_weak_ones_take_no_place(spark):
+    toxic = [f"{prose(20, no)} zork blarg w{no // 2}" for no in range(10)]
+    clean = [prose(20, no) for no in range(100, 400)]
+    assert learned(spark, toxic, clean, max_entries=2).keys() - COMMON_INSULTS.keys() == {"zork", "blarg"}
+    with pytest.raises(ValueError, match="candidate insults"):
+        learned(spark, toxic, clean, max_entries=1)
+
+
 def test_a_stem_that_harmless_words_share_counts_by_its_density(spark):
     def with_stems(n_words: int, n_stems: int, seed: int) -> str:
         return prose(n_words, seed) + "".join(f" grum{seed}x{no}." for no in range(n_stems))

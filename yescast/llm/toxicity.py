@@ -33,7 +33,7 @@ from yescast.llm.shards import (
     unroll,
 )
 from yescast.llm.transducers import GRAMMAR, INSULT, INTENT, MAX_GAP, NEGATOR, OTHER, REPORTING, TARGET, VIOLENCE
-from yescast.runtime import cut_lineage
+from yescast.runtime import collect_bounded, cut_lineage
 
 MAX_LABELLED = 200_000
 MAX_ENTRIES = 20_000
@@ -211,33 +211,40 @@ def learn_insults(
 ) -> dict[str, float]:
     """Learn weighted insults from documents (doc_id, text) and their labels (doc_id, toxic), which are 0 or 1.
 
-    At most ``max_labelled`` labels are used, chosen by hash, so they can be broadcast and no text is shuffled. The
-    ``max_entries`` words and stems that are most clearly confined to toxic documents are candidates. Null ids and
-    labels are ignored, an id with both labels is toxic, and without labels only the common insults are known.
+    At most ``max_labelled`` labels are used, chosen by hash, so they can be broadcast and only their texts are
+    shuffled. Copies of a text under one label count once. All words and stems with enough evidence are candidates;
+    more than ``max_entries`` of them are refused, never cut off. Null ids and labels are ignored, an id with both
+    labels is toxic, and without labels only the common insults are known.
     """
     sample = _label_sample(labels, max_labelled)
-    n_labelled, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
-    if not 0 < n_toxic < n_labelled:
+    n_clean, n_toxic = sample.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    if not n_clean or not n_toxic:
         return dict(COMMON_INSULTS)
     labelled = _with_labels(docs, sample)
+    texts, n_copies = labelled.select("text", "toxic").distinct(), _surplus_copies(labelled)
+    toxic_share = (n_toxic - n_copies.get(1, 0)) / (n_toxic + n_clean - sum(n_copies.values()))
 
-    candidates = _confined_entries(labelled, (1 + n_toxic / n_labelled) / 2).limit(max_entries).toArrow()
-    entries = candidates["entry"].combine_chunks().cast(pa.large_string())
+    candidates = collect_bounded(_confined_entries(texts, toxic_share), max_entries, "candidate insults (max_entries)")
+    entries = pa.array([row.entry for row in candidates], pa.large_string())
 
     def candidates_in(texts: pa.Array) -> pa.Array:
         vocabulary, text_nos, word_nos = _distinct_words(texts)
         entry_nos = np.column_stack(_entries_of(vocabulary, entries))[word_nos]
         return lists_by_text(pa.array(entry_nos[entry_nos >= 0]), text_nos[np.nonzero(entry_nos >= 0)[0]], len(texts))
 
-    # Copies of a text have the same candidates, and so count once.
-    signs = F.sort_array(per_text(candidates_in, "array<int>"))
-    signs = labelled.where("toxic = 1").select(signs).distinct().toArrow()[0].combine_chunks()
-    weights = _insult_weights(signs, candidates["n_clean"].to_numpy(), n_toxic / n_labelled)
-    learned = {entry: weight for entry, weight in zip(entries.to_pylist(), weights.tolist(), strict=True) if weight}
-    counts = {row["entry"]: (row["n_toxic"], row["n_clean"]) for row in candidates.filter(weights > 0).to_pylist()}
+    signs = texts.where("toxic = 1").select(F.sort_array(per_text(candidates_in, "array<int>"))).toArrow()[0]
+    weights = _insult_weights(signs.combine_chunks(), np.array([row.n_clean for row in candidates]), toxic_share)
+    learned = {row.entry: weight for row, weight in zip(candidates, weights.tolist(), strict=True) if weight}
+    counts = {row.entry: (row.n_toxic, row.n_clean) for row in candidates if row.entry in learned}
     return COMMON_INSULTS | {entry: learned[entry] for entry in _telling_entries(counts)}
 
 
+def _surplus_copies(labelled: DataFrame) -> dict[int, int]:
+    """For each label, how many of its ids only repeat the text of another."""
+    digests = labelled.groupBy("toxic", "doc_id").agg(F.max(F.xxhash64("text")).alias("digest"))
+    return dict(digests.groupBy("toxic").agg(F.count("*") - F.count_distinct("digest")).collect())
+
+
 def _telling_entries(counts: Mapping[str, tuple[int, int]]) -> list[str]:
     """Thin out nested entries, given how often each occurs in toxic and in clean texts.
 
@@ -255,14 +262,16 @@ def _telling_entries(counts: Mapping[str, tuple[int, int]]) -> list[str]:
     return [entry for entry, (n_toxic, n_clean) in left.items() if n_toxic > n_clean]
 
 
-def _evidence(n_toxic: np.ndarray | int, n_clean: np.ndarray | int, toxic_share: float) -> np.ndarray:
+def _evidence(
+    n_toxic: np.ndarray | Column | int, n_clean: np.ndarray | Column | int, toxic_share: float, log: Callable = np.log
+) -> np.ndarray | Column:
     """The log of how much likelier these counts are under a share of their own than under the given one."""
     purity = (n_toxic + toxic_share) / (n_toxic + n_clean + 1)
-    return n_toxic * np.log(purity / toxic_share) + n_clean * np.log((1 - purity) / (1 - toxic_share))
+    return n_toxic * log(purity / toxic_share) + n_clean * log((1 - purity) / (1 - toxic_share))
 
 
-def _confined_entries(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
-    """The words and stems that occur mostly in toxic documents, the clearest first. A stem needs several words."""
+def _confined_entries(labelled: DataFrame, toxic_share: float) -> DataFrame:
+    """The words and stems that evidently occur mostly in toxic texts, clearest first. A stem needs several words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in row_shards(batches, _COUNTING_SHARD_BYTES):
@@ -276,8 +285,9 @@ def _confined_entries(labelled: DataFrame, min_toxic_share: float) -> DataFrame:
     stems = (f"if(length(entry) > {length}, left(entry, {length}) || '+', NULL)" for length in STEM_LENGTHS)
     forms = words.withColumn("entry", F.expr(f"explode(array(entry, {', '.join(stems)}))")).where("entry IS NOT NULL")
     counted = forms.groupBy("entry").agg(*sums, F.expr("count_if(n_toxic > 0) AS n_words"))
-    confined = counted.where(f"n_toxic >= 2 AND n_toxic >= {min_toxic_share}D * (n_toxic + n_clean)")
-    return confined.where("n_words >= 3 OR NOT endswith(entry, '+')").orderBy(F.expr("n_clean - n_toxic"), "entry")
+    confined = counted.where(f"n_toxic >= 2 AND n_toxic >= {(1 + toxic_share) / 2}D * (n_toxic + n_clean)")
+    evident = confined.where(_evidence(F.col("n_toxic"), F.col("n_clean"), toxic_share, F.log) >= MIN_EVIDENCE)
+    return evident.where("n_words >= 3 OR NOT endswith(entry, '+')").orderBy(F.expr("n_clean - n_toxic"), "entry")
 
 
 def _insult_weights(signs: pa.ListArray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
