@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
+from yescast.functions.metrics import METRIC_NAMES, metrics
 from yescast.models.boosting import TOO_LITTLE_WEIGHT, Hyperparameters, add_trees, convert_trees, fit, start_model
 from yescast.models.dataset import TrainingSet
 from yescast.models.fitting import GrowingFit, grow, judge
@@ -23,6 +24,7 @@ from yescast.models.inputs import InputLayout
 from yescast.models.store import ModelStore, save_models
 from yescast.models.trees import NODE, BoostedModel, leaf
 from yescast.models.validation import Stages, validate
+from yescast.operators.curves import ranking_tallies
 from yescast.operators.preparation import FeatureRecipe
 from yescast.plans import evaluation, evaluation_sql, scoring, scoring_sql
 from yescast.sources.tables import load_table
@@ -145,6 +147,18 @@ def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions
     assert executed_plan(found).count("MapInArrow") == 1
 
 
+def test_validation_shuffles_runs_of_scores_once_and_gives_the_metrics_of_single_rows(data, monkeypatch):
+    monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", 1)
+    model, rows = random_model(data.layout, [1, 5, 5, 5]), data.train.rows.repartition(3)
+    found = validate(rows, data.train.n, [Stages(model, 0)])
+    scores = F.posexplode(F.array(*(model.first(n).score(rows) for n in range(5)))).alias("n_trees", "prediction")
+    single = ranking_tallies(rows.select(F.col("label").alias("is_accept"), scores), ["n_trees"], [])
+    expected = single.select("n_trees", "n", "n_accepts", "tp", "fp", *metrics(*METRIC_NAMES))
+    assert_same_rows(found.drop("model_no"), expected.collect())
+    plan = executed_plan(found)
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_converted_trees_predict_what_spark_ml_predicts(data):
     fitted = GBTClassifier(maxIter=3, maxDepth=6, seed=1).fit(data.train.rows)
     model = BoostedModel(data.layout, 0.0, tuple(tree for tree, _ in convert_trees(fitted, data.layout)))
