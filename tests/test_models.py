@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 from yescast.functions.metrics import METRIC_NAMES, metrics
+from yescast.models import dataset
 from yescast.models.boosting import TOO_LITTLE_WEIGHT, Hyperparameters, add_trees, convert_trees, fit, start_model
 from yescast.models.dataset import TrainingSet
 from yescast.models.fitting import GrowingFit, grow, judge
-from yescast.models.inputs import InputLayout
+from yescast.models.inputs import InputLayout, learn_layout
 from yescast.models.store import ModelStore, save_models
 from yescast.models.trees import NODE, BoostedModel, leaf
 from yescast.models.validation import Stages, validate
@@ -124,6 +125,19 @@ def test_the_training_set_is_stored_once_with_sparse_vectors_of_its_inputs(data)
         assert vector.toArray()[: len(inputs)].tolist() == [-1e300 if value is None else value for value in inputs]
 
 
+def test_the_work_of_encoding_a_row_does_not_grow_with_the_number_of_buckets(spark):
+    rows = spark.range(400).selectExpr("id", "id % 3 AS x", "nullif(concat('g', id % 200), 'g7') AS game", "0 AS y")
+
+    def n_uses(n_buckets: int) -> int:
+        layout = learn_layout(rows, replace(MADE_UP, bucket_sizes={"game": n_buckets}))
+        encoded = dataset._with_features(rows.withColumn("side", F.lit("train")).localCheckpoint(), layout)
+        for (_, *vector), inputs in encoded.select("features", layout.vector(rows)).collect():
+            assert SparseVector(*vector).toArray().tolist() == [*inputs, inputs[0]]
+        return executed_plan(encoded).count("game#")
+
+    assert n_uses(150) == n_uses(3)
+
+
 def test_the_learning_rate_shrinks_every_tree_and_small_steps_add_up(spark):
     data = TrainingSet.build(spark.range(1000).selectExpr("id", "id % 2 AS x", "id % 2 AS y"), MADE_UP)
     for rate in (0.005, 0.5):
