@@ -138,6 +138,17 @@ def test_the_work_of_encoding_a_row_does_not_grow_with_the_number_of_buckets(spa
     assert n_uses(150) == n_uses(3)
 
 
+def test_no_task_of_a_fit_gets_more_than_its_share_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(dataset, "ROWS_PER_TASK", 100, raising=False)
+    n_rows = 500 * spark.sparkContext.defaultParallelism
+    data = TrainingSet.build(spark.range(n_rows).selectExpr("id", "id % 2 AS x", "id % 2 AS y"), MADE_UP)
+    sizes = [n for _, n in data.train.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == data.train.n == n_rows * 4 // 5 and max(sizes) <= 100
+    (scores,) = judge(data.test, [fit(data.layout, data.train, Hyperparameters(n_estimators=1, max_depth=1))])
+    assert (scores.precision, scores.recall) == (1, 1)
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_the_learning_rate_shrinks_every_tree_and_small_steps_add_up(spark):
     data = TrainingSet.build(spark.range(1000).selectExpr("id", "id % 2 AS x", "id % 2 AS y"), MADE_UP)
     for rate in (0.005, 0.5):
