@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -223,6 +224,24 @@ def test_a_fit_stops_after_its_patience_and_ignores_later_gains(data):
     assert growing.is_finished and (growing.n_trees, len(growing.best_model().trees)) == (5, 2)
 
 
+@pytest.mark.parametrize(("room", "most_at_once"), [(1, 1), (2**40, 3)])
+def test_fits_take_turns_unless_their_rows_fit_into_memory_together(data, monkeypatch, room, most_at_once):
+    running, seen = [], []
+
+    def slow_block(*_) -> list:
+        running.append(None)
+        time.sleep(2)
+        seen.append(len(running))
+        running.pop()
+        return [np.array([leaf(0.1)], NODE)]
+
+    monkeypatch.setattr("yescast.runtime.cache_bytes", lambda spark: room, raising=False)
+    monkeypatch.setattr("yescast.models.boosting._fit_block", slow_block)
+    fits = [GrowingFit.start(data, Hyperparameters(n_estimators=1)) for _ in range(3)]
+    grow(data, fits)
+    assert max(seen) == most_at_once and [growing.n_trees for growing in fits] == [1, 1, 1]
+
+
 def test_a_fit_that_stops_gaining_grows_no_further(data):
     growing = GrowingFit.start(data, Hyperparameters(learning_rate=1.0, max_depth=3, min_child_weight=0.1), patience=4)
     grow(data, [growing])
