@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, executed_plan
 from yescast.llm import queries
 from yescast.llm.language_model import fit_and_score, score_with_model
 from yescast.llm.ngram_trie import STEPS_PER_DECADE
-from yescast.llm.trigrams import Overview, prior_weight, trigrams_of
+from yescast.llm.trigrams import Overview, build_shard, prior_weight, trigrams_of
 from yescast.runtime import small_table
 from yescast.sources.files import SharedPath
 
@@ -98,6 +98,18 @@ def test_scores_match_the_formulas_without_a_table_of_frequent_words(spark):
         model.check(row, texts[row.doc_id])
 
 
+def test_a_shard_is_told_the_count_of_a_rare_word_only_once(spark, monkeypatch):
+    def build_from_distinct_words(grams, overview, words, counts):
+        if len(set(words.tolist())) < len(words):
+            raise ValueError("A count was sent twice")
+        return build_shard(grams, overview, words, counts)
+
+    docs = documents(spark, [prose(40, seed % 30) for seed in range(100)])
+    expected = fit_and_score(docs, F.expr(EVEN)).collect()
+    monkeypatch.setattr("yescast.llm.language_model.build_shard", build_from_distinct_words)
+    assert_same_rows(fit_and_score(docs, F.expr(EVEN), max_frequent_words=0), expected)
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_a_stored_model_scores_other_texts(spark, tmp_path, monkeypatch, is_mounted):
     if not is_mounted:

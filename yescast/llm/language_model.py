@@ -33,7 +33,7 @@ from yescast.sources.files import SharedPath
 SHARD_TOKENS = 700_000
 BLOCK_BYTES = 4 * 2**20
 
-# So many words' counts are broadcast. The others reach the shards by a join, so this changes no score.
+# So many words' counts are broadcast. The others are looked up for each shard, so this changes no score.
 MAX_FREQUENT_WORDS = 2**20
 
 # An n-gram is heavy if it fills a quarter of a shard. A sample shows such an n-gram this often on average.
@@ -46,6 +46,10 @@ _TOKENS = (
     "w array<int>, v array<int>, u array<int>, rare array<bigint>"
 )
 
+# The words that one block needs of one part of the vocabulary, and the counts that one part has for one shard.
+_WANTED_WORDS = "part bigint, shard array<int>, key array<bigint>"
+_WORD_COUNTS = "shard bigint, key array<bigint>, n array<bigint>"
+
 # Sums over a document's tokens in one shard. ``steps`` is the negated score on the trie's grid.
 _COSTS = "doc_id bigint, n_tokens bigint, n_unknown bigint, steps bigint, base_score double"
 
@@ -81,12 +85,12 @@ def fit_and_score(
 
     def build_and_score(tokens: pa.Table, rare: pa.Table) -> pa.Table:
         grams, doc_ids, training = _tokens_in(tokens, shared())
-        words, counts = rare["key"].to_numpy().view(np.uint64), rare["n"].to_numpy()
+        words, counts = _flat(rare, "key").view(np.uint64), _flat(rare, "n")
         encoded = build_shard(grams[:, training], shared(), words, counts)
         mapped = _store_trie(encoded, uri, mounted, tokens["shard"][0].as_py(), keep)
         return pa.table(_costs(grams, doc_ids, NgramTrie(mapped), shared()))
 
-    contexts = _rare_contexts(corpus, word_counts, shared, block_bytes)
+    contexts = _rare_contexts(corpus, word_counts, shared, overview.n_shards, block_bytes)
     if len(overview.words) == overview.n_distinct:
         contexts = contexts.limit(0)
     shards = _tokens_by_shard(corpus, shared, block_bytes).groupBy("shard").cogroup(contexts.groupBy("shard"))
@@ -204,16 +208,43 @@ def _overview_of(
     return overview, words.select("key", "n")
 
 
-def _rare_contexts(corpus: DataFrame, counts: DataFrame, shared: Callable[[], Overview], block_bytes: int) -> DataFrame:
-    """For each shard, the counts of its context words that the overview lacks. A count of 1 goes without saying."""
+def _rare_contexts(
+    corpus: DataFrame, counts: DataFrame, shared: Callable[[], Overview], n_shards: int, block_bytes: int
+) -> DataFrame:
+    """For each shard, the counts of its context words that the overview lacks. A count of 1 goes without saying.
+
+    The vocabulary is divided into as many parts as there are shards. Words travel to their part in arrays, and a
+    part tells a shard each count once, however many of its tokens need it.
+    """
 
     def needed(grams: np.ndarray, doc_ids: np.ndarray, training: np.ndarray) -> dict:
         depths, tokens = np.divmod(np.flatnonzero(shared().ranks(grams[1:].ravel()) < 0), len(doc_ids))
-        shards = shared().route(grams[:, tokens], doc_ids[tokens])
-        return {"shard": shards.astype(np.int64), "key": grams[1 + depths, tokens].view(np.int64)}
+        shards = shared().route(grams[:, tokens], doc_ids[tokens]).astype(np.int32)
+        keys = grams[1 + depths, tokens].view(np.int64)
+        return _arrays_by("part", keys % n_shards, shard=shards, key=keys)
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        keys, n = known["key"].to_numpy(), known["n"].to_numpy()
+        places = pd.Index(keys).get_indexer(_flat(wanted, "key"))
+        pairs = np.unique((places * n_shards + _flat(wanted, "shard"))[places >= 0])
+        places, shards = np.divmod(pairs, n_shards)
+        return pa.table(_arrays_by("shard", shards, key=keys[places], n=n[places]))
+
+    wanted = _by_block(corpus.where("training"), needed, _WANTED_WORDS, block_bytes).groupBy("part")
+    known = counts.where("n > 1").withColumn("part", F.pmod("key", F.lit(n_shards))).groupBy("part")
+    return wanted.cogroup(known).applyInArrow(look_up, _WORD_COUNTS)
 
-    wanted = _by_block(corpus.where("training"), needed, "shard bigint, key bigint", block_bytes)
-    return wanted.join(counts.where("n > 1"), "key")
+
+def _arrays_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row per group, with its values of each column as an array."""
+    order = np.argsort(groups, kind="stable")
+    bounds = np.append(np.flatnonzero(opens_run(groups[order])), len(order))
+    arrays = {column: pa.ListArray.from_arrays(bounds, values[order]) for column, values in columns.items()}
+    return {name: groups[order[bounds[:-1]]], **arrays}
+
+
+def _flat(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows[name]))
 
 
 def _heavy_grams(corpus: DataFrame, n_tokens: int, n_shards: int, block_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -251,14 +282,10 @@ def _tokens_by_shard(corpus: DataFrame, shared: Callable[[], Overview], block_by
 
 def _tokens_in(rows: pa.RecordBatch | pa.Table, overview: Overview) -> tuple[np.ndarray, ...]:
     """The trigrams, doc_ids and training marks in some rows of ``_tokens_by_shard``."""
-
-    def values(name: str) -> np.ndarray:
-        return np.asarray(pc.list_flatten(rows[name]))
-
-    ranks = np.column_stack([values(name) for name in "wvu"])
+    ranks = np.column_stack([_flat(rows, name) for name in "wvu"])
     grams = np.empty(ranks.shape, np.uint64)
-    grams[ranks >= 0], grams[ranks < 0] = overview.words[ranks[ranks >= 0]], values("rare").view(np.uint64)
-    return grams.T.copy(), values("doc_id"), values("training")
+    grams[ranks >= 0], grams[ranks < 0] = overview.words[ranks[ranks >= 0]], _flat(rows, "rare").view(np.uint64)
+    return grams.T.copy(), _flat(rows, "doc_id"), _flat(rows, "training")
 
 
 def _costs(grams: np.ndarray, doc_ids: np.ndarray, trie: NgramTrie, overview: Overview) -> dict:
