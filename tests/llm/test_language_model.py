@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import ascii_lower, words_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows, with_clutter
 from tests.support import assert_same_rows, executed_plan
-from yescast.llm import queries
+from yescast.llm import language_model, queries
 from yescast.llm.language_model import fit_and_score, score_with_model
 from yescast.llm.ngram_trie import STEPS_PER_DECADE
 from yescast.llm.trigrams import Overview, build_shard, prior_weight, trigrams_of
@@ -80,7 +80,25 @@ def test_over_a_thousand_shards_give_the_same_scores_with_no_further_shuffle(spa
     few, many = (fit_and_score(docs, F.expr(EVEN), shard_tokens=n) for n in (10_000, 1))
     assert_same_rows(many, few.collect())
     # The documents' sums, the tokens, and the counts of rare words.
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(many)) == ["doc_id", "shard", "shard"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(many)) == ["part", "shard", "shard"]
+
+
+def test_shards_return_their_sums_without_a_row_for_each_document(spark, monkeypatch):
+    totals, n_rows = language_model._totals, []
+
+    def counted_totals(costs, overview):
+        n_rows.append(costs.count())
+        return totals(costs, overview)
+
+    monkeypatch.setattr(language_model, "_totals", counted_totals)
+    # Ids from both ends of their range, so that the gaps between them overflow.
+    texts = {(-1) ** no * (2**63 - 1 - 7 * no): prose(30, no) for no in range(2000)}
+    docs = small_table(spark, texts.items(), "doc_id bigint, text string").coalesce(2)
+    monkeypatch.setattr(language_model, "n_cores", lambda spark: 16)
+    rows, model = fit_and_score(docs, F.lit(True)).collect(), PlainModel(texts.values())
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and n_rows[0] < len(texts)
+    for row in rows:
+        model.check(row, texts[row.doc_id])
 
 
 def test_words_beyond_the_table_of_frequent_ones_still_count(spark):

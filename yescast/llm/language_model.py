@@ -4,6 +4,7 @@ The model holds every n-gram and grows with the corpus, so it is never gathered
 shards of bounded size by the n-grams' last words, and tokens are shuffled to their shard. There one task builds
 the trie, maps it into memory and scores the tokens. An n-gram that is too frequent for one shard is counted
 beforehand and its tokens are dealt by their next older word, so no word or phrase can overload a task.
+The scores travel back as the tokens came, in arrays, and are totalled for a bounded part of the documents at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from yescast.llm.corpus import one_row_per_id
 from yescast.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, quantise
-from yescast.llm.shards import bounded_slices, opens_run, row_shards, scramble
+from yescast.llm.shards import bounded_slices, offsets_of, opens_run, row_shards, scramble
 from yescast.llm.trigrams import END, ORDER, Overview, build_shard, ending_keys, trigrams_of
 from yescast.runtime import cut_lineage, fresh_folder, n_cores
 from yescast.sources.files import SharedPath
@@ -41,17 +42,25 @@ _HEAVY_SAMPLE = 32
 _OVERVIEW_FILE = "overview.npz"
 
 # A row holds one block's tokens for one shard. Words are ranks in the overview, or -1 for the next hash in ``rare``.
+# Each end brings its text's number of tokens, and the base score of those that the overview has.
 _TOKENS = (
     "shard bigint, doc_id array<bigint>, training array<boolean>, "
-    "w array<int>, v array<int>, u array<int>, rare array<bigint>"
+    "w array<int>, v array<int>, u array<int>, rare array<bigint>, n_tokens array<int>, base_score array<double>"
 )
 
 # The words that one block needs of one part of the vocabulary, and the counts that one part has for one shard.
 _WANTED_WORDS = "part bigint, shard array<int>, key array<bigint>"
 _WORD_COUNTS = "shard bigint, key array<bigint>, n array<bigint>"
 
-# Sums over a document's tokens in one shard. ``steps`` is the negated score on the trie's grid.
-_COSTS = "doc_id bigint, n_tokens bigint, n_unknown bigint, steps bigint, base_score double"
+# What is summed over a document's tokens. ``steps`` is the negated score on the trie's grid.
+_TERMS = {"n_tokens": "bigint", "n_unknown": "bigint", "steps": "bigint", "base_score": "double"}
+_TOTALS = ", ".join(["doc_id bigint", *map(" ".join, _TERMS.items())])
+
+# A row holds the sums of one shard for one part of the documents, each id as its gap to the one before.
+_COSTS = ", ".join(["part bigint, id_gap array<bigint>", *(f"{name} array<{kind}>" for name, kind in _TERMS.items())])
+
+# So many neighbouring ids share a part, which keeps their gaps small.
+_ID_RUN = 64
 
 
 def fit_and_score(
@@ -88,7 +97,7 @@ def fit_and_score(
         words, counts = _flat(rare, "key").view(np.uint64), _flat(rare, "n")
         encoded = build_shard(grams[:, training], shared(), words, counts)
         mapped = _store_trie(encoded, uri, mounted, tokens["shard"][0].as_py(), keep)
-        return pa.table(_costs(grams, doc_ids, NgramTrie(mapped), shared()))
+        return pa.table(_costs(tokens, grams, doc_ids, NgramTrie(mapped), shared(), shared().n_shards))
 
     contexts = _rare_contexts(corpus, word_counts, shared, overview.n_shards, block_bytes)
     if len(overview.words) == overview.n_distinct:
@@ -110,6 +119,8 @@ def score_with_model(docs: DataFrame, model_folder: str, *, block_bytes: int = B
     with np.load(io.BytesIO((folder / _OVERVIEW_FILE).read_bytes())) as saved:
         overview = Overview(**{name: values if values.ndim else values.item() for name, values in saved.items()})
     mounted, shared = folder.mounted(), _shared(docs.sparkSession, overview)
+    corpus = _corpus(docs, F.lit(False))
+    _, n_parts = _division(corpus, SHARD_TOKENS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,15 +129,23 @@ def score_with_model(docs: DataFrame, model_folder: str, *, block_bytes: int = B
                 trie = NgramTrie(_open_trie(model_folder, mounted, shard))
                 for part in bounded_slices(pc.list_value_length(tokens["doc_id"]).to_numpy(), SHARD_TOKENS):
                     grams, doc_ids, _ = _tokens_in(tokens[part], shared())
-                    yield pa.record_batch(_costs(grams, doc_ids, trie, shared()))
+                    yield pa.record_batch(_costs(tokens[part], grams, doc_ids, trie, shared(), n_parts))
 
     # These texts may crowd into a few of the model's shards, so several tasks may share one.
-    tokens = _tokens_by_shard(_corpus(docs, F.lit(False)), shared, block_bytes).hint("rebalance", "shard")
+    tokens = _tokens_by_shard(corpus, shared, block_bytes).hint("rebalance", "shard")
     return _totals(tokens.sortWithinPartitions("shard").mapInArrow(score, _COSTS), overview)
 
 
 def _totals(costs: DataFrame, overview: Overview) -> DataFrame:
-    sums = costs.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in costs.columns[1:]))
+    def total(rows: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(rows["id_gap"]).to_numpy()
+        reached = offsets_of(_flat(rows, "id_gap"))
+        doc_ids = reached[1:] - np.repeat(reached[offsets_of(sizes)[:-1]], sizes)
+        terms = pa.table({"doc_id": doc_ids, **{name: pc.list_flatten(rows[name]) for name in _TERMS}})
+        sums = terms.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in _TERMS])
+        return sums.rename_columns({f"{name}_sum": name for name in _TERMS})
+
+    sums = costs.groupBy("part").applyInArrow(total, _TOTALS)
     return sums.selectExpr(
         "doc_id",
         "n_tokens",
@@ -270,12 +289,22 @@ def _tokens_by_shard(corpus: DataFrame, shared: Callable[[], Overview], block_by
         shards = shared().route(grams, doc_ids)
         order = np.argsort(shards, kind="stable")
         bounds = np.append(np.flatnonzero(opens_run(shards[order])), len(order))
-        ranks = shared().ranks(grams.T.ravel()).astype(np.int32).reshape(-1, ORDER).take(order, 0)
+        ranks = shared().ranks(grams.T.ravel()).astype(np.int32).reshape(-1, ORDER)
+        ends = np.flatnonzero((grams[0] == END)[order])
+        starts = np.flatnonzero(opens_run(doc_ids))
+        text_nos, end_bounds = np.searchsorted(starts, order[ends], "right") - 1, np.searchsorted(ends, bounds)
+        text_sums = {
+            "n_tokens": np.diff(starts, append=len(order)).astype(np.int32),
+            "base_score": np.add.reduceat(shared().base_scores[ranks[:, 0]], starts),
+        }
+        ranks = ranks.take(order, 0)
         places, depths = np.divmod(np.flatnonzero(ranks < 0), ORDER)
         rare = pa.ListArray.from_arrays(np.searchsorted(places, bounds), grams[depths, order[places]].view(np.int64))
         columns = {"doc_id": doc_ids[order], "training": training[order], **dict(zip("wvu", ranks.T, strict=True))}
         arrays = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
-        return {"shard": shards[order[bounds[:-1]]].astype(np.int64), **arrays, "rare": rare}
+        arrays["rare"] = rare
+        arrays |= {name: pa.ListArray.from_arrays(end_bounds, sums[text_nos]) for name, sums in text_sums.items()}
+        return {"shard": shards[order[bounds[:-1]]].astype(np.int64), **arrays}
 
     return _by_block(corpus, deal, _TOKENS, block_bytes)
 
@@ -288,15 +317,30 @@ def _tokens_in(rows: pa.RecordBatch | pa.Table, overview: Overview) -> tuple[np.
     return grams.T.copy(), _flat(rows, "doc_id"), _flat(rows, "training")
 
 
-def _costs(grams: np.ndarray, doc_ids: np.ndarray, trie: NgramTrie, overview: Overview) -> dict:
+def _costs(
+    rows: pa.RecordBatch | pa.Table,
+    grams: np.ndarray,
+    doc_ids: np.ndarray,
+    trie: NgramTrie,
+    overview: Overview,
+    n_parts: int,
+) -> dict:
+    """These tokens' rows of ``_COSTS``. A row per document and shard would near one per token as shards multiply."""
     counts, steps = trie.look_up(grams)
     steps[counts == 0] = quantise(np.log10(overview.word_chances(0)))
-    base_scores = np.log10(overview.word_chances(counts))
-    terms = {"n_tokens": np.ones_like(counts), "n_unknown": counts == 0, "steps": -steps, "base_score": base_scores}
-    order = np.argsort(doc_ids, kind="stable")
-    firsts = np.flatnonzero(opens_run(doc_ids[order]))
-    sums = {name: np.add.reduceat(values[order], firsts) for name, values in terms.items()}
-    return {"doc_id": doc_ids[order[firsts]], **sums}
+    ends, rare = np.flatnonzero(grams[0] == END), np.flatnonzero(_flat(rows, "w") < 0)
+    n_tokens, base_scores = np.zeros(len(doc_ids), np.int32), np.zeros(len(doc_ids))
+    n_tokens[ends], base_scores[ends] = _flat(rows, "n_tokens"), _flat(rows, "base_score")
+    base_scores[rare] += np.log10(overview.word_chances(counts[rare]))
+    terms = {"n_tokens": n_tokens, "n_unknown": counts == 0, "steps": -steps, "base_score": base_scores}
+
+    # A text lies in one block, so its tokens arrive in a shard next to each other.
+    firsts = np.flatnonzero(opens_run(doc_ids))
+    parts = scramble((doc_ids[firsts] // _ID_RUN).view(np.uint64)) % np.uint64(n_parts)
+    order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
+    parts, ids = parts[order].view(np.int64), doc_ids[firsts[order]]
+    sums = {name: np.add.reduceat(values, firsts)[order] for name, values in terms.items()}
+    return _arrays_by("part", parts, id_gap=np.where(opens_run(parts), ids, np.diff(ids, prepend=0)), **sums)
 
 
 def _store_trie(encoded: pa.Buffer, uri: str, mounted: str | None, shard: int, keep: bool) -> pa.Buffer:

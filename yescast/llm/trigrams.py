@@ -83,6 +83,11 @@ class Overview:
             keys[settled] = endings[settled]
         return (keys % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
 
+    @cached_property
+    def base_scores(self) -> np.ndarray:
+        """The log10 chance of each frequent word by its rank, and 0 for the rank -1."""
+        return np.append(np.log10(self.word_chances(self.counts)), 0.0)
+
     @cached_property
     def _word_index(self) -> pd.Index:
         return pd.Index(self.words)
