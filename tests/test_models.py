@@ -157,6 +157,26 @@ def test_the_learning_rate_shrinks_every_tree_and_small_steps_add_up(spark):
         assert [tree["leaf_value"].max() for tree in model.trees] == pytest.approx([2 * rate, 2 * rate * (1 - rate)])
 
 
+@pytest.mark.parametrize("rate", [0.005, 0.1])
+def test_trees_that_instalments_push_out_of_a_block_are_not_fitted(spark, monkeypatch, rate):
+    label = "int(pmod(hash(id), 10) < if(id % 2 = 0, 7, 1) + id % 3) AS y"
+    data = TrainingSet.build(spark.range(2000).selectExpr("id", "id % 2 AS x", "id % 3 AS z", label), MADE_UP)
+    params, n_fitted = Hyperparameters(n_estimators=30, learning_rate=rate, max_depth=1, subsample=0.8), []
+
+    def counted(fitted, layout):
+        n_fitted.append(fitted.getNumTrees)
+        return convert_trees(fitted, layout)
+
+    monkeypatch.setattr("yescast.models.boosting.convert_trees", counted)
+    sparing = fit(data.layout, data.train, params)
+    assert sum(n_fitted) <= (2 if rate < 0.1 else 24)
+    monkeypatch.setattr("yescast.models.boosting._MANY_INSTALMENTS", math.inf)
+    whole = fit(data.layout, data.train, params)
+    assert n_fitted[-1] == len(sparing.trees) == 30
+    for ours, theirs in zip(sparing.trees, whole.trees, strict=True):
+        assert np.array(ours.tolist()) == pytest.approx(np.array(theirs.tolist()), abs=1e-12)
+
+
 @pytest.mark.parametrize("rows_per_slice", [1, 40, 100_000])
 def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions, monkeypatch, rows_per_slice):
     monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", rows_per_slice)
