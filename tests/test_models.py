@@ -177,6 +177,26 @@ def test_trees_that_instalments_push_out_of_a_block_are_not_fitted(spark, monkey
         assert np.array(ours.tolist()) == pytest.approx(np.array(theirs.tolist()), abs=1e-12)
 
 
+def test_large_trees_are_checkpointed_one_by_one_and_stay_the_same(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id", "id % 3 AS x", "id % 2 AS z", "int(pmod(hash(id), 6) <= id % 3) AS y")
+    data, intervals = TrainingSet.build(rows.coalesce(1), MADE_UP), []
+    params = Hyperparameters(n_estimators=3, max_depth=12, min_child_weight=0.1, subsample=0.8)
+
+    def noted(fitted, layout):
+        intervals.append(fitted.getCheckpointInterval())
+        return convert_trees(fitted, layout)
+
+    monkeypatch.setattr("yescast.models.boosting.convert_trees", noted)
+    often = fit(data.layout, data.train, params)
+    for change in ({"min_child_weight": 0}, {"max_depth": 4}, {"min_child_weight": 50}):
+        fit(data.layout, data.train, replace(params, n_estimators=1, **change))
+    monkeypatch.setattr("yescast.models.boosting._LEAVES_PER_CHECKPOINT", 10**9, raising=False)
+    seldom = fit(data.layout, data.train, params)
+    assert intervals == [1, 1, 10, 10, 10]
+    for ours, theirs in zip(often.trees, seldom.trees, strict=True):
+        assert np.array(ours.tolist()) == pytest.approx(np.array(theirs.tolist()), abs=1e-12)
+
+
 @pytest.mark.parametrize("rows_per_slice", [1, 40, 100_000])
 def test_validation_is_exact_however_the_scores_are_sliced(data, many_partitions, monkeypatch, rows_per_slice):
     monkeypatch.setattr("yescast.operators.curves.ROWS_PER_SLICE", rows_per_slice)
