@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 from yescast.functions.metrics import METRIC_NAMES, metrics
-from yescast.models import dataset
+from yescast.models import dataset, trees
 from yescast.models.boosting import TOO_LITTLE_WEIGHT, Hyperparameters, add_trees, convert_trees, fit, start_model
 from yescast.models.dataset import TrainingSet
 from yescast.models.fitting import GrowingFit, grow, judge
@@ -60,6 +60,26 @@ def test_small_and_large_trees_score_like_a_walk_over_the_input_vector(data, man
         assert rate == pytest.approx(brute_force.sigmoid(brute_force.margin(model, inputs)), abs=1e-12)
 
 
+def test_rows_are_sent_down_the_instalments_of_a_tree_once(data, monkeypatch):
+    model, descend, walks = random_model(data.layout, [8, 8, 8]), trees._descend, []
+    between, first, last = model.trees
+    instalment, other_way = first.copy(), first.copy()
+    instalment["leaf_value"] *= 0.9
+    other_way["missing_left"] ^= True
+    model = replace(model, trees=(first, instalment, between, instalment, other_way, last, last))
+
+    def counted(tree, inputs):
+        walks.append(tree)
+        return descend(tree, inputs)
+
+    monkeypatch.setattr(trees, "_descend", counted)
+    columns = map(F.expr, trees.feature_columns(data.rows, [model]))
+    rows = data.rows.select(*columns, data.layout.vector(data.rows).alias("inputs")).toArrow().combine_chunks()
+    *_, margins = trees.growing_margins(model.payload(), rows.to_batches()[0])
+    assert margins == pytest.approx([brute_force.margin(model, row) for row in rows["inputs"].to_pylist()], abs=1e-12)
+    assert len(walks) == 4
+
+
 def test_rows_without_any_of_the_models_features_score_as_zeros(spark, data):
     model, rows = random_model(data.layout, [3, 3]), spark.range(1)
     expected = brute_force.sigmoid(brute_force.margin(model, [0.0] * len(data.layout.inputs)))
