@@ -80,6 +80,20 @@ def test_rows_are_sent_down_the_instalments_of_a_tree_once(data, monkeypatch):
     assert len(walks) == 4
 
 
+def test_a_large_tree_is_descended_without_a_copy_of_a_node_for_each_row():
+    n_copied = []
+
+    class Watched(np.ndarray):
+        def __array_finalize__(self, _) -> None:
+            if self.dtype == NODE:
+                n_copied.append(self.size)
+
+    tree = np.array([(0, 1.0, 1, 2, True, 0.0), leaf(1), (1, 1.0, 3, 4, False, 0.0), leaf(2), leaf(3)], NODE)
+    inputs = np.tile([[0, np.nan, -np.inf, 1, np.inf, 2], [5, 5, 5, 0, 1, np.nan]], 100)
+    assert trees._descend(tree.view(Watched), inputs).tolist() == [1, 1, 1, 3, 4, 4] * 100
+    assert max(n_copied) == len(tree)
+
+
 def test_rows_without_any_of_the_models_features_score_as_zeros(spark, data):
     model, rows = random_model(data.layout, [3, 3]), spark.range(1)
     expected = brute_force.sigmoid(brute_force.margin(model, [0.0] * len(data.layout.inputs)))
